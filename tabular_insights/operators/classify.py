@@ -1,26 +1,25 @@
-"""Multinomial logistic regression on flower measures with Spark ML.
+"""The flower classifiers: multinomial logistic regression on the four measures.
 
 Two models are offered:
 
-* the project's model: an L1 penalty of 0.001 on standardised measures, at most 100 iterations;
+* the project's model: an L1 penalty of 0.001 on standardised measures, at most 100
+  iterations;
 * the prototype's model: a nearly unpenalised L2 fit on raw measures. A penalty of
   ``C * sum(loss) + |w|^2 / 2`` equals ``mean(loss) + (lambda / 2) |w|^2`` with
-  ``lambda = 1 / (C * n)``, so ``regParam`` is derived from ``C`` and the training row count.
+  ``lambda = 1 / (C * n)``, so the penalty follows from ``C`` and the training row count.
 
-Both train on all usable rows with Spark ML's distributed optimisers; the model state (a few
-weights per class) is all that reaches the driver.
+Both are fitted by :mod:`tabular_insights.operators.softmax` (a distributed Newton method) and
+score rows with plain column expressions, so scoring runs in whole-stage code generation and
+works unchanged on streaming DataFrames.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tabular_insights.operators.softmax import SoftmaxModel, fit_softmax
 from tabular_insights.sources.samples import MEASURES
 
 L1_REG = 0.001
@@ -28,44 +27,6 @@ L1_MAX_ITER = 100
 L2_C = 100_000.0
 
 
-def _pipeline(labels: list[str], features: list[str], label: str, estimator: LogisticRegression) -> Pipeline:
-    indexer = StringIndexerModel.from_labels(
-        labels, inputCol=label, outputCol="label_index", handleInvalid="error"
-    )
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[indexer, assembler, estimator])
-
-
-def l1_estimator(reg: float = L1_REG, max_iter: int = L1_MAX_ITER, tol: float = 1e-12) -> LogisticRegression:
-    """Multinomial logistic regression, L1 penalty on standardised features, intercepts free."""
-    return LogisticRegression(
-        featuresCol="features",
-        labelCol="label_index",
-        family="multinomial",
-        regParam=reg,
-        elasticNetParam=1.0,
-        standardization=True,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-    )
-
-
-def l2_estimator(c: float, n_rows: int, max_iter: int = 1000, tol: float = 1e-12) -> LogisticRegression:
-    """Multinomial logistic regression minimising ``mean(loss) + |w|^2 / (2 C n)`` on raw features."""
-    return LogisticRegression(
-        featuresCol="features",
-        labelCol="label_index",
-        family="multinomial",
-        regParam=1.0 / (c * n_rows),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-    )
-
-
 def fit_l1(
     df: DataFrame,
     labels: list[str],
@@ -73,17 +34,18 @@ def fit_l1(
     label: str = "label",
     reg: float = L1_REG,
     max_iter: int = L1_MAX_ITER,
-) -> PipelineModel:
+) -> SoftmaxModel:
     """Fit the project's L1 model on usable rows; ``labels`` fixes the label indices."""
-    return _pipeline(labels, features, label, l1_estimator(reg, max_iter)).fit(df)
+    return fit_softmax(df, labels, features, label, l1=reg, max_iter=max_iter)
 
 
 def fit_l2(
-    df: DataFrame, labels: list[str], features: list[str] = MEASURES, label: str = "label", c: float = L2_C
-) -> PipelineModel:
+    df: DataFrame, labels: list[str], features: list[str] = MEASURES, label: str = "label", c: float = L2_C,
+    max_iter: int = 100,
+) -> SoftmaxModel:
     """Fit the prototype's L2 model with inverse strength ``c`` on usable rows."""
     n_rows = df.count()
-    return _pipeline(labels, features, label, l2_estimator(c, n_rows)).fit(df)
+    return fit_softmax(df, labels, features, label, l2=1.0 / (c * n_rows), max_iter=max_iter)
 
 
 COEFFICIENTS_SCHEMA = StructType(
@@ -96,15 +58,12 @@ COEFFICIENTS_SCHEMA = StructType(
 )
 
 
-def coefficients(model: PipelineModel, spark: SparkSession, features: list[str] = MEASURES) -> DataFrame:
+def coefficients(model: SoftmaxModel, spark: SparkSession) -> DataFrame:
     """The fitted weights: one row per label and term (a measure name or ``intercept``)."""
-    indexer, lr = model.stages[0], model.stages[-1]
-    weights = lr.coefficientMatrix.toArray()
-    intercepts = lr.interceptVector.toArray()
     rows = []
-    for k, name in enumerate(indexer.labels):
-        rows += [(name, float(k), f, float(weights[k, j])) for j, f in enumerate(features)]
-        rows.append((name, float(k), "intercept", float(intercepts[k])))
+    for k, name in enumerate(model.labels):
+        rows += [(name, float(k), f, float(model.weights[k, j])) for j, f in enumerate(model.features)]
+        rows.append((name, float(k), "intercept", float(model.intercepts[k])))
     return spark.createDataFrame(rows, COEFFICIENTS_SCHEMA)
 
 
@@ -115,29 +74,19 @@ def _complete(features: list[str]) -> F.Column:
     return cond
 
 
-def predict(model: PipelineModel, df: DataFrame, features: list[str] = MEASURES) -> DataFrame:
-    """``df`` with ``prediction``, the label index as a double; null when a measure is null.
-
-    Runs the assembler and the classifier only (the label indexer needs no label here).
-    """
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    scored = model.stages[-1].transform(assembler.transform(df))
-    keep = [c for c in df.columns]
-    return scored.select(*keep, F.when(_complete(features), F.col("prediction")).alias("prediction"))
-
-
-def predict_with_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Score labelled rows: ``label_index``, ``probability`` (array, index order) and ``prediction``."""
+def predict(model: SoftmaxModel, df: DataFrame) -> DataFrame:
+    """``df`` with ``prediction``, the label index as a double; null when a measure is null."""
     scored = model.transform(df)
-    return scored.withColumn("probability", vector_to_array(F.col("probability"), "float64"))
+    return scored.withColumn("prediction", F.when(_complete(model.features), F.col("prediction")))
+
 
+def predict_with_probability(model: SoftmaxModel, df: DataFrame, label: str = "label") -> DataFrame:
+    """Score labelled rows: ``label_index``, ``probability`` (array, index order), ``prediction``."""
+    index = F.create_map(*[x for i, name in enumerate(model.labels) for x in (F.lit(name), F.lit(float(i)))])
+    return model.transform(df.withColumn("label_index", index[F.col(label)]), probability=True)
 
-def predict_names(model: PipelineModel, df: DataFrame, features: list[str] = MEASURES, out: str = "predicted_class") -> DataFrame:
-    """``df`` with the predicted label text, mapped back through the label dictionary.
 
-    The dictionary is the model's fitted state (one string per class), so it travels as a
-    literal array inside the expression; a null prediction stays null.
-    """
-    labels = F.array(*[F.lit(name) for name in model.stages[0].labels])
-    indexed = predict(model, df, features)
-    return indexed.withColumn(out, F.get(labels, F.col("prediction").cast("int")))
+def predict_names(model: SoftmaxModel, df: DataFrame, out: str = "predicted_class") -> DataFrame:
+    """``df`` with the predicted label text, mapped back through the label dictionary."""
+    indexed = predict(model, df)
+    return indexed.withColumn(out, model.label_of(F.col("prediction")))

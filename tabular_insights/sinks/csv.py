@@ -1,9 +1,29 @@
-"""CSV outputs with a header, written as a single file for one-row reports and predictions."""
+"""CSV outputs, such as one-row reports and predictions.
+
+Lines are formatted with column expressions and written with the text writer. Spark's CSV
+writer skips a row whose fields are all null, since it would be an empty line, and the reports
+need exactly one line per row, with an empty field for a null.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+
+def _field(df: DataFrame, name: str) -> Column:
+    col = F.col("`" + name.replace("`", "``") + "`")
+    text = col if isinstance(df.schema[name].dataType, StringType) else col.cast("string")
+    needs_quotes = text.rlike('[",\r\n]') | text.startswith(" ") | text.endswith(" ") | (text == "")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit(""))
+
+
+def csv_line(df: DataFrame) -> Column:
+    """One CSV line per row: fields joined by commas, a null as an empty field, text quoted
+    only when it holds a comma, a quote, a line break, edge spaces or nothing."""
+    return F.concat_ws(",", *[_field(df, c) for c in df.columns])
 
 
 def write_csv(
@@ -11,20 +31,29 @@ def write_csv(
 ) -> None:
     """Write CSV, replacing earlier output by default.
 
-    ``single_file`` repartitions to one partition right before the write, so the work before
-    it keeps its parallelism and only the final write is a single task. Values are written
-    untrimmed, and a null is an empty field.
+    With ``single_file`` the rows move to one partition right before the write, so the work
+    before it keeps its parallelism; the header line is sorted in front of the data lines with
+    a two-valued key (a linear radix sort). Without it every task writes its own part file,
+    and no header is written.
     """
-    out = df.repartition(1) if single_file else df
-    (
-        out.write.mode(mode)
-        .option("header", header)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    lines = df.select(F.lit(1).alias("_order"), csv_line(df).alias("value"))
+    if not single_file:
+        if header:
+            raise ValueError("a header needs a single-file output")
+        lines.select("value").write.mode(mode).text(path)
+        return
+    if header:
+        head = df.sparkSession.createDataFrame([(0, ",".join(df.columns))], "_order int, value string")
+        lines = head.unionByName(lines)
+    one = lines.repartition(1).sortWithinPartitions("_order")
+    one.select("value").write.mode(mode).text(path)
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
-    """Read a CSV output with a known schema."""
-    return spark.read.csv(path, schema=schema, header=header)
+    """Read a CSV output back, one row per data line (empty lines included)."""
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    lines = spark.read.text(path)
+    if header:
+        lines = lines.where(F.col("value") != ",".join(struct.fieldNames()))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in struct.fields)
+    return lines.select(F.from_csv(F.col("value"), ddl).alias("r")).select("r.*")

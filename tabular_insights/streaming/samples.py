@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from tabular_insights.operators.softmax import SoftmaxModel
 from pyspark.sql import DataFrame
 
 from tabular_insights.operators.classify import predict
 from tabular_insights.streaming.runner import drain
 
 
-def score_new_samples(model: PipelineModel, stream: DataFrame, table_dir: str, checkpoint_dir: str):
+def score_new_samples(model: SoftmaxModel, stream: DataFrame, table_dir: str, checkpoint_dir: str):
     """Append ``sample_id``, ``submitted_at`` and ``prediction`` for every arriving sample.
 
     The model is fitted once before the stream starts; the file sink and the checkpoint make
