@@ -14,7 +14,10 @@ from tabular_insights.functions import csv_fields, utc_date
 from tabular_insights.operators.ranking import global_rank, top_k, top_k_per_group
 from tabular_insights.sources.baskets import distinct_baskets, parse_basket_lines
 
-BY_FREQUENCY = [F.col("n").desc(), F.col("product").asc()]
+
+def by_frequency() -> list:
+    """Count descending, then product ascending in code-point order (UTF-8 byte order)."""
+    return [F.col("n").desc(), F.col("product").asc()]
 
 
 def explode_items(baskets: DataFrame, col: str = "items", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -65,12 +68,12 @@ def product_frequency(lines: DataFrame) -> DataFrame:
 
 def products_by_frequency(lines: DataFrame) -> DataFrame:
     """All products with ``rank``: by count descending, then product in code-point order."""
-    return global_rank(product_frequency(lines), BY_FREQUENCY)
+    return global_rank(product_frequency(lines), by_frequency())
 
 
 def top_products(lines: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most purchased products (``product``, ``n``, ``rank``)."""
-    return top_k(product_frequency(lines), BY_FREQUENCY, k)
+    return top_k(product_frequency(lines), by_frequency(), k)
 
 
 def top_products_by_store(lines: DataFrame, k: int = 5) -> DataFrame:
@@ -78,7 +81,7 @@ def top_products_by_store(lines: DataFrame, k: int = 5) -> DataFrame:
     counts = basket_products(lines, keep=("store_code",)).groupBy("store_code", "product").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return top_k_per_group(counts, ["store_code"], BY_FREQUENCY, k).select("store_code", "product", "n", "rank")
+    return top_k_per_group(counts, ["store_code"], by_frequency(), k).select("store_code", "product", "n", "rank")
 
 
 def distinct_products_by_store(lines: DataFrame) -> DataFrame:

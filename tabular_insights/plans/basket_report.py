@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabular_insights.config import reliable_checkpoint
-from tabular_insights.operators.baskets import BY_FREQUENCY, product_frequency
+from tabular_insights.operators.baskets import by_frequency, product_frequency
 from tabular_insights.operators.ranking import top_k
 from tabular_insights.sinks import write_lines, write_ranked, write_scalar
 
@@ -44,7 +44,7 @@ def basket_report(lines: DataFrame, outputs: BasketOutputs, k: int = 5) -> DataF
     write_lines(frequency, "product", outputs.products)
     count = frequency.agg(F.count(F.lit(1)).alias("n_products"))
     write_scalar(count, "n_products", outputs.count)
-    top = top_k(frequency, BY_FREQUENCY, k)
-    write_ranked(top, "product", "n", BY_FREQUENCY, outputs.top)
+    top = top_k(frequency, by_frequency(), k)
+    write_ranked(top, "product", "n", by_frequency(), outputs.top)
     log.info("basket report written to %s", outputs)
     return top.select("product", "n")

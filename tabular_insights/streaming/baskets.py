@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabular_insights.functions import csv_fields
-from tabular_insights.operators.baskets import BY_FREQUENCY
+from tabular_insights.operators.baskets import by_frequency
 from tabular_insights.operators.ranking import top_k
 from tabular_insights.sinks import write_lines
 from tabular_insights.streaming.runner import drain, snapshot_publisher
@@ -56,7 +56,7 @@ def product_frequency(stream: DataFrame, out_dir: str, checkpoint_dir: str, late
 def top_products(stream: DataFrame, out_dir: str, checkpoint_dir: str, k: int = 5, lateness: str = DEFAULT_LATENESS):
     """Publish the current top ``k`` products after each batch."""
     writer = running_frequency(stream, lateness).writeStream.outputMode("complete").foreachBatch(
-        snapshot_publisher(out_dir, lambda counts: top_k(counts, BY_FREQUENCY, k))
+        snapshot_publisher(out_dir, lambda counts: top_k(counts, by_frequency(), k))
     )
     return drain(writer, checkpoint_dir)
 
@@ -136,7 +136,7 @@ def basket_report(
             counts.agg(F.count(F.lit(1)).alias("n_products")).select(
                 F.concat(F.lit("Count:\n"), F.col("n_products").cast("string")).alias("value")
             ).coalesce(1).write.mode("overwrite").text(f"{out_dir}/product_count.txt")
-            top_k(counts, BY_FREQUENCY, k).write.mode("overwrite").parquet(f"{out_dir}/top_products")
+            top_k(counts, by_frequency(), k).write.mode("overwrite").parquet(f"{out_dir}/top_products")
         finally:
             counts.unpersist()
 
