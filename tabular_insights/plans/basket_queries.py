@@ -187,3 +187,17 @@ SELECT CAST(rank AS INTEGER) AS rank,
          ELSE '''' || replace(replace(product, '\\', '\\\\'), '''', '\\''') || '''' END
   || ', ' || CAST(n AS VARCHAR) || ')' AS value
 FROM top"""
+
+
+# What the streaming basket reports hold once their stream is drained.
+PRODUCT_FIRST_SEEN_SQL = f"WITH {ITEMS_CTE} SELECT product, min(received_at) AS first_seen FROM items GROUP BY product"
+
+DAILY_WINDOW_COUNTS_SQL = f"""WITH {ITEMS_CTE}
+SELECT CAST(CAST(timezone('UTC', bought_at) AS DATE) AS TIMESTAMP) AS window_start,
+  CAST(CAST(timezone('UTC', bought_at) AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY AS window_end,
+  product, CAST(count(*) AS BIGINT) AS n
+FROM items WHERE bought_at IS NOT NULL GROUP BY 1, 2, 3"""
+
+STORE_BASKETS_ITEMS_SQL = f"""WITH {BASKETS_CTE}
+SELECT store_code, CAST(count(*) AS BIGINT) AS n_baskets, CAST(sum(len(items)) AS BIGINT) AS n_items
+FROM baskets GROUP BY store_code"""

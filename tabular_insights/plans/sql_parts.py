@@ -44,7 +44,8 @@ BASKETS_CTE = f"""baskets AS (
 # Products of distinct baskets, one row per occurrence.
 ITEMS_CTE = BASKETS_CTE + """,
 items AS (
-  SELECT line_id, store_code, bought_at, generate_subscripts(items, 1) AS position, unnest(items) AS product
+  SELECT line_id, store_code, bought_at, received_at, generate_subscripts(items, 1) AS position,
+    unnest(items) AS product
   FROM baskets
 )"""
 
