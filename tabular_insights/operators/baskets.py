@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabular_insights.functions import csv_fields, utc_date
+from tabular_insights.functions import utc_date, with_csv_fields
 from tabular_insights.operators.ranking import global_rank, top_k, top_k_per_group
 from tabular_insights.sources.baskets import distinct_baskets, parse_basket_lines
 
@@ -23,16 +23,21 @@ def by_frequency() -> list:
 def explode_items(baskets: DataFrame, col: str = "items", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per product occurrence, with its 1-based ``position`` in the basket.
 
-    An empty basket gives no rows; a repeated product gives one row per occurrence.
+    An empty basket gives no rows; a repeated product gives one row per occurrence. (The outer
+    explode and filter avoid an inferred filter that would re-evaluate ``col``.)
     """
-    return baskets.select(*keep, F.posexplode(col).alias("position", "product")).withColumn(
-        "position", (F.col("position") + 1).cast("int")
-    )
+    exploded = baskets.select(*keep, F.posexplode_outer(col).alias("position", "product"))
+    return exploded.where(F.col("position").isNotNull()).withColumn("position", (F.col("position") + 1).cast("int"))
 
 
 def line_products(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Products of raw lines, copies included: for questions copies cannot change."""
-    return lines.select(*keep, F.explode(csv_fields(F.col(line_col))).alias("product"))
+    """Products of raw lines, copies included: for questions copies cannot change.
+
+    ``explode_outer`` plus a null filter gives the rows of ``explode``; plain ``explode`` would
+    make the optimiser add a ``size(items) > 0`` filter below the parse and run it twice.
+    """
+    items = with_csv_fields(lines.select(*keep, line_col), line_col, "_items", keep=keep)
+    return items.select(*keep, F.explode_outer("_items").alias("product")).where(F.col("product").isNotNull())
 
 
 def basket_products(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_insights.functions import csv_fields, strip_line_ending
+from tabular_insights.functions import strip_line_ending, with_csv_fields
 
 BASKET_KEY = "line_id"
 
@@ -22,7 +22,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_baskets(spark: SparkSession, path: str) -> DataFrame:
     """Read a ragged CSV text file into one basket (``items: array<string>``) per line."""
-    return read_lines(spark, path).select(csv_fields(F.col("value")).alias("items"))
+    return with_csv_fields(read_lines(spark, path), "value", "items", keep=[])
 
 
 def basket_text(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -44,7 +44,7 @@ def distinct_baskets(lines: DataFrame, key: str = BASKET_KEY) -> DataFrame:
 
 def parsed_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``items``, the parsed basket, dropping the raw line."""
-    return lines.withColumn("items", csv_fields(F.col(line_col))).drop(line_col)
+    return with_csv_fields(lines, line_col, "items")
 
 
 def parse_basket_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

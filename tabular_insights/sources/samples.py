@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tabular_insights.functions import csv_fields, plain_decimal, strip_line_ending
+from tabular_insights.functions import plain_decimal, strip_line_ending, with_csv_fields
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 SAMPLE_COLUMNS = MEASURES + ["class"]
@@ -34,7 +34,7 @@ def read_csv_inferred(spark: SparkSession, path: str, names: list[str] = SAMPLE_
 
 def _fields(lines: DataFrame, line_col: str) -> DataFrame:
     text = strip_line_ending(F.col(line_col))
-    return lines.where(text != "").select("line_id", csv_fields(text).alias("_f"))
+    return with_csv_fields(lines.where(text != ""), line_col, "_f", keep=["line_id"])
 
 
 def sample_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:

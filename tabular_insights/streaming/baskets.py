@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabular_insights.functions import csv_fields
+from tabular_insights.functions import with_csv_fields
 from tabular_insights.operators.baskets import by_frequency
 from tabular_insights.operators.ranking import top_k
 from tabular_insights.sinks import write_lines
@@ -28,13 +28,14 @@ def distinct_lines(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataF
 
 
 def _items(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    return lines.select(*keep, F.explode(csv_fields(F.col("line"))).alias("product"))
+    items = with_csv_fields(lines, "line", "_items", keep=keep)
+    return items.select(*keep, F.explode_outer("_items").alias("product")).where(F.col("product").isNotNull())
 
 
 def ingest_baskets(stream: DataFrame, table_dir: str, checkpoint_dir: str, lateness: str = DEFAULT_LATENESS):
     """Append each distinct line, parsed, to a Parquet basket table (exactly once)."""
-    baskets = distinct_lines(stream, lateness).select(
-        "line_id", "store_code", "bought_at", "received_at", csv_fields(F.col("line")).alias("items")
+    baskets = with_csv_fields(
+        distinct_lines(stream, lateness), "line", "items", keep=["line_id", "store_code", "bought_at", "received_at"]
     )
     writer = baskets.writeStream.format("parquet").outputMode("append").option("path", table_dir)
     return drain(writer, checkpoint_dir)
@@ -111,9 +112,9 @@ def hourly_product_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str
 
 def baskets_by_store(stream: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = DEFAULT_LATENESS):
     """Running distinct baskets and product occurrences per store."""
-    lines = distinct_lines(stream, lateness)
+    lines = with_csv_fields(distinct_lines(stream, lateness), "line", "items", keep=["store_code"])
     per_store = lines.groupBy("store_code").agg(
-        F.count(F.lit(1)).alias("n_baskets"), F.sum(F.size(csv_fields(F.col("line")))).cast("long").alias("n_items")
+        F.count(F.lit(1)).alias("n_baskets"), F.sum(F.size("items")).cast("long").alias("n_items")
     )
     writer = per_store.writeStream.outputMode("complete").foreachBatch(snapshot_publisher(out_dir))
     return drain(writer, checkpoint_dir)

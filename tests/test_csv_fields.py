@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabular_insights.functions import csv_fields
+from tabular_insights.functions import csv_fields, with_csv_fields
 
 
 def reference_fields(line: str) -> list[str]:
@@ -47,9 +47,12 @@ def reference_fields(line: str) -> list[str]:
 
 
 def parse_all(spark, lines):
+    """Parse with both forms of the parser and check they agree."""
     df = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
-    got = df.select("id", csv_fields(F.col("line")).alias("items")).collect()
-    return {r.id: r.items for r in got}
+    one = {r.id: r.items for r in df.select("id", csv_fields(F.col("line")).alias("items")).collect()}
+    staged = {r.id: r.items for r in with_csv_fields(df, "line", "items").collect()}
+    assert one == staged
+    return staged
 
 
 EDGE_LINES = ["a,b\r", "c ,d,e,a", "", '"x,y",z', "a,,a,", '"q ""r""",s']
@@ -75,6 +78,11 @@ def test_quote_corner_cases(spark):
         "a,": ["a", ""],
         '"x,': ["x,"],
         "a\r\r": ["a\r"],
+        '"a"\r\r': ["a\r"],
+        '"",a': ["", "a"],
+        '"a",,b': ["a", "", "b"],
+        '"a",': ["a", ""],
+        '"x,"': ["x,"],
         "crème,crème": ["crème", "crème"],
     }
     got = parse_all(spark, list(cases))
@@ -96,7 +104,7 @@ def test_long_line(spark):
 
 def test_random_lines_match_reference_and_csv_module(spark):
     rng = random.Random(7)
-    alphabet = ['a', 'b', ' ', '"', ',', 'é', '\r', '\\', "'"]
+    alphabet = ['a', 'b', ' ', '"', '"', ',', ',', 'é', '\r', '\\', "'"]
     lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(3000)]
     got = parse_all(spark, lines)
     for i, line in enumerate(lines):
