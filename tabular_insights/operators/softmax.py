@@ -14,6 +14,7 @@ reported on the raw scale.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class SoftmaxModel:
     """A fitted model: ``weights[k, j]`` and ``intercepts[k]`` on raw measures."""
@@ -64,14 +68,17 @@ class SoftmaxModel:
         return F.get(F.array(*[F.lit(x) for x in self.labels]), prediction.cast("int"))
 
 
-def _moments(df: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
+def _moments(df: DataFrame, features: list[str], n_classes: int) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
+    """Means, sample deviations, row count and rows per class, in one aggregate."""
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(c).alias(f"m{j}") for j, c in enumerate(features)]
     aggs += [F.stddev_samp(c).alias(f"s{j}") for j, c in enumerate(features)]
+    aggs += [F.count_if(F.col("label_index") == k).alias(f"c{k}") for k in range(n_classes)]
     row = df.agg(*aggs).first()
     mean = np.array([row[f"m{j}"] for j in range(len(features))], dtype=float)
     std = np.array([row[f"s{j}"] or 0.0 for j in range(len(features))], dtype=float)
-    return mean, np.where(std > 0, std, 1.0), int(row["n"])
+    counts = np.array([row[f"c{k}"] for k in range(n_classes)], dtype=float)
+    return mean, np.where(std > 0, std, 1.0), int(row["n"]), counts
 
 
 def _pass(
@@ -99,9 +106,12 @@ def _pass(
             r = p.copy()
             r[rows, y] -= 1.0
             grad += (r.T @ x).ravel()
-            a = -numpy.einsum("ik,il->ikl", p, p)
-            a[:, numpy.arange(n_classes), numpy.arange(n_classes)] += p
-            hess += numpy.einsum("ikl,ia,ib->kalb", a, x, x).reshape(size, size)
+            # Hessian = sum_i (diag(p_i) - p_i p_i^T) kron (x_i x_i^T): a block diagonal of
+            # probability-weighted Gram matrices minus Q^T Q with rows q_i = p_i kron x_i.
+            q = (p[:, :, None] * x[:, None, :]).reshape(len(x), size)
+            hess -= q.T @ q
+            for k in range(n_classes):
+                hess[k * d : (k + 1) * d, k * d : (k + 1) * d] += (x * p[:, k : k + 1]).T @ x
         values = numpy.concatenate([[loss], grad, hess.ravel()])
         yield pd.DataFrame({"pos": numpy.arange(len(values)), "v": values})
 
@@ -166,9 +176,13 @@ def fit_softmax(
     k, d = len(labels), len(features) + 1
     index = F.create_map(*[x for i, name in enumerate(labels) for x in (F.lit(name), F.lit(i))])
     rows = df.select(*[F.col(c).cast("double") for c in features], index[F.col(label_col)].alias("label_index"))
+    # The rows are read once per iteration, so spread them over all cores once, then keep them.
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
     rows = rows.persist()
     try:
-        mean, std, n = _moments(rows, features)
+        mean, std, n, counts = _moments(rows, features, k)
         penalised = np.array([(i % d) < d - 1 for i in range(k * d)])
         # Raw-scale L2 on W is a per-coordinate ridge of l2 / std^2 on standardised weights.
         ridge = np.array([l2 / std[i % d] ** 2 if penalised[i] else 0.0 for i in range(k * d)])
@@ -176,7 +190,9 @@ def fit_softmax(
         def objective(loss, theta):
             return loss + l1 * np.abs(theta[penalised]).sum() + 0.5 * (ridge * theta * theta).sum()
 
+        # Start from zero weights and the class log-priors, the best model without measures.
         theta = np.zeros(k * d)
+        theta[d - 1 :: d] = np.log(np.maximum(counts, 1.0) / n)
         loss, grad, hess = _pass(rows, features, mean, std, theta, k, n)
         converged, iterations = False, 0
         while iterations < max_iter:
@@ -191,6 +207,7 @@ def fit_softmax(
                 resid = np.where(zero, np.maximum(np.abs(g) - l1, 0.0), resid)
             else:
                 resid = np.abs(g)
+            log.debug("pass %d: objective %.15g, optimality residual %.3g", iterations, objective(loss, theta), resid.max())
             if resid.max() < tol:
                 converged = True
                 break
@@ -207,6 +224,7 @@ def fit_softmax(
                 t_loss, t_grad, t_hess = _pass(rows, features, mean, std, trial, k, n)
                 if objective(t_loss, trial) <= current + 1e-12 * abs(current) or step < 1e-6 or iterations >= max_iter:
                     break
+                log.debug("step %.3g rejected", step)
                 step /= 2
             theta, loss, grad, hess = trial, t_loss, t_grad, t_hess
     finally:
