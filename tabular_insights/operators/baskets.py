@@ -112,6 +112,28 @@ def daily_product_frequency(lines: DataFrame) -> DataFrame:
     )
 
 
+def basket_size_distribution(lines: DataFrame) -> DataFrame:
+    """Number of distinct baskets per basket size (``n_items``, ``n_baskets``), empty ones as 0.
+
+    Shows how the export is shaped: empty lines, ordinary baskets and the rare very long ones.
+    """
+    sizes = parse_basket_lines(lines).select(F.size("items").cast("int").alias("n_items"))
+    return sizes.groupBy("n_items").agg(F.count(F.lit(1)).alias("n_baskets"))
+
+
+def store_daily_baskets(lines: DataFrame) -> DataFrame:
+    """Distinct baskets per store and UTC purchase day, with how many arrived a day or more late.
+
+    ``n_late`` counts baskets received at least a day after they were paid for; a null purchase
+    time is a null day and never late. Reads three narrow columns, never the line text.
+    """
+    baskets = distinct_baskets(lines.select("line_id", "store_code", "bought_at", "received_at"))
+    late = F.col("received_at") >= F.col("bought_at") + F.expr("INTERVAL 1 DAY")
+    return baskets.groupBy("store_code", utc_date(F.col("bought_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_baskets"), F.count_if(late).alias("n_late")
+    )
+
+
 def preview_baskets(lines: DataFrame, n: int = 5) -> DataFrame:
     """Up to ``n`` different parsed baskets, in no stated order.
 

@@ -201,3 +201,24 @@ FROM items WHERE bought_at IS NOT NULL GROUP BY 1, 2, 3"""
 STORE_BASKETS_ITEMS_SQL = f"""WITH {BASKETS_CTE}
 SELECT store_code, CAST(count(*) AS BIGINT) AS n_baskets, CAST(sum(len(items)) AS BIGINT) AS n_items
 FROM baskets GROUP BY store_code"""
+
+
+def basket_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct baskets per basket size."""
+    return ops.basket_size_distribution(_lines(spark, tables_dir))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""WITH {BASKETS_CTE}
+SELECT CAST(len(items) AS INTEGER) AS n_items, CAST(count(*) AS BIGINT) AS n_baskets FROM baskets GROUP BY 1"""
+
+
+def store_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct baskets per store and purchase day, with late arrivals."""
+    return ops.store_daily_baskets(_lines(spark, tables_dir))
+
+
+STORE_DAILY_BASKETS_SQL = """SELECT store_code, CAST(timezone('UTC', bought_at) AS DATE) AS day,
+  CAST(count(*) AS BIGINT) AS n_baskets,
+  CAST(count(*) FILTER (WHERE received_at >= bought_at + INTERVAL 1 DAY) AS BIGINT) AS n_late
+FROM (SELECT DISTINCT line_id, store_code, bought_at, received_at FROM basket_lines)
+GROUP BY 1, 2"""
