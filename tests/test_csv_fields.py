@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabular_insights.functions import csv_fields, with_csv_fields
 
 
-def reference_fields(line: str) -> list[str]:
+def expected_fields(line: str) -> list[str]:
     """A character-by-character reading of the field rules, for comparison."""
     if line.endswith("\r"):
         line = line[:-1]
@@ -98,17 +98,17 @@ def test_null_line_stays_null(spark):
 def test_long_line(spark):
     line = ",".join(f'"item {i}, with comma"' if i % 3 == 0 else f"item {i}" for i in range(400))
     got = parse_all(spark, [line])[0]
-    assert got == reference_fields(line)
+    assert got == expected_fields(line)
     assert len(got) == 400
 
 
-def test_random_lines_match_reference_and_csv_module(spark):
+def test_random_lines_match_the_rules_and_csv_module(spark):
     rng = random.Random(7)
     alphabet = ['a', 'b', ' ', '"', '"', ',', ',', 'é', '\r', '\\', "'"]
     lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(3000)]
     got = parse_all(spark, lines)
     for i, line in enumerate(lines):
-        expected = reference_fields(line)
+        expected = expected_fields(line)
         assert got[i] == expected, repr(line)
         body = line[:-1] if line.endswith("\r") else line
         if body and "\r" not in body:
