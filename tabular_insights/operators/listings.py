@@ -122,7 +122,7 @@ def summary_from_partials(groups: DataFrame, rating_col: str = "review_scores_ra
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.sum("n_priced").cast("long").alias("row_count"),
-        (F.sum("premium_bathrooms_sum") / F.sum("premium_bathrooms_n")).alias("avg_bathrooms"),
-        (F.sum("premium_bedrooms_sum") / F.sum("premium_bedrooms_n")).alias("avg_bedrooms"),
+        F.try_divide(F.sum("premium_bathrooms_sum"), F.sum("premium_bathrooms_n")).alias("avg_bathrooms"),
+        F.try_divide(F.sum("premium_bedrooms_sum"), F.sum("premium_bedrooms_n")).alias("avg_bedrooms"),
         F.min_by("capacity", first_key).alias("capacity"),
     )

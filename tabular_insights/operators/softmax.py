@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -67,6 +67,31 @@ class SoftmaxModel:
         """The label text of a predicted index."""
         return F.get(F.array(*[F.lit(x) for x in self.labels]), prediction.cast("int"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a small Parquet table of (label, label_index, term, coefficient)."""
+        rows = []
+        for k, name in enumerate(self.labels):
+            rows += [(name, float(k), f, float(self.weights[k, j])) for j, f in enumerate(self.features)]
+            rows.append((name, float(k), "intercept", float(self.intercepts[k])))
+        schema = "label string, label_index double, term string, coefficient double"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SoftmaxModel":
+        """Read a model written by :meth:`save`."""
+        rows = spark.read.parquet(path).collect()
+        labels = [name for _, name in sorted({(r.label_index, r.label) for r in rows})]
+        features = list(dict.fromkeys(r.term for r in rows if r.term != "intercept"))
+        weights = np.zeros((len(labels), len(features)))
+        intercepts = np.zeros(len(labels))
+        for r in rows:
+            k = int(r.label_index)
+            if r.term == "intercept":
+                intercepts[k] = r.coefficient
+            else:
+                weights[k, features.index(r.term)] = r.coefficient
+        return cls(labels, features, weights, intercepts, converged=True)
+
 
 def _moments(df: DataFrame, features: list[str], n_classes: int) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
     """Means, sample deviations, row count and rows per class, in one aggregate."""
