@@ -60,11 +60,7 @@ COEFFICIENTS_SCHEMA = StructType(
 
 def coefficients(model: SoftmaxModel, spark: SparkSession) -> DataFrame:
     """The fitted weights: one row per label and term (a measure name or ``intercept``)."""
-    rows = []
-    for k, name in enumerate(model.labels):
-        rows += [(name, float(k), f, float(model.weights[k, j])) for j, f in enumerate(model.features)]
-        rows.append((name, float(k), "intercept", float(model.intercepts[k])))
-    return spark.createDataFrame(rows, COEFFICIENTS_SCHEMA)
+    return spark.createDataFrame(model.coefficient_rows(), COEFFICIENTS_SCHEMA)
 
 
 def _complete(features: list[str]) -> F.Column:

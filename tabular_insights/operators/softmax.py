@@ -67,14 +67,18 @@ class SoftmaxModel:
         """The label text of a predicted index."""
         return F.get(F.array(*[F.lit(x) for x in self.labels]), prediction.cast("int"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a small Parquet table of (label, label_index, term, coefficient)."""
+    def coefficient_rows(self) -> list[tuple[str, float, str, float]]:
+        """(label, label_index, term, coefficient), term being a measure or ``intercept``."""
         rows = []
         for k, name in enumerate(self.labels):
             rows += [(name, float(k), f, float(self.weights[k, j])) for j, f in enumerate(self.features)]
             rows.append((name, float(k), "intercept", float(self.intercepts[k])))
+        return rows
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a small Parquet table of its coefficient rows."""
         schema = "label string, label_index double, term string, coefficient double"
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+        spark.createDataFrame(self.coefficient_rows(), schema).coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SoftmaxModel":

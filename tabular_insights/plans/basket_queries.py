@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tabular_insights.config import fresh_dir, read_table
 from tabular_insights.operators import baskets as ops
 from tabular_insights.operators import sketches
-from tabular_insights.operators.ranking import top_k
 from tabular_insights.plans.basket_report import BasketOutputs, basket_report
 from tabular_insights.plans.sql_parts import BASKETS_CTE, FREQUENCY_CTE, ITEMS_CTE, strip_cr_sql
 from tabular_insights.sinks import read_lines_back, write_lines, write_ranked, write_scalar

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabular_insights.config import fresh_dir, read_table
 from tabular_insights.operators import classify, profiling
 from tabular_insights.operators import samples as ops
+from tabular_insights.operators.softmax import SoftmaxModel
 from tabular_insights.plans.flower_classifier import flower_classifier, prototype_classifier
 from tabular_insights.plans.sql_parts import SAMPLES_CTE
 from tabular_insights.sinks import read_csv_back, write_csv
@@ -137,11 +138,12 @@ def _labels(rows: DataFrame) -> list[str]:
     return ops.ordered_labels(ops.label_dictionary(rows))
 
 
-def _fit(spark: SparkSession, tables_dir: str, kind: str):
+def fit_sample_model(spark: SparkSession, tables_dir: str, penalty: str = "l1") -> SoftmaxModel:
+    """Fit the L1 model (``penalty="l1"``) or the L2 model on all usable sample rows."""
     rows = _labelled(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         labels = _labels(rows)
-        model = classify.fit_l1(rows, labels) if kind == "l1" else classify.fit_l2(rows, labels)
+        model = classify.fit_l1(rows, labels) if penalty == "l1" else classify.fit_l2(rows, labels)
     finally:
         rows.unpersist()
     return model
@@ -149,12 +151,12 @@ def _fit(spark: SparkSession, tables_dir: str, kind: str):
 
 def l1_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the L1 model fitted on all usable rows."""
-    return classify.coefficients(_fit(spark, tables_dir, "l1"), spark)
+    return classify.coefficients(fit_sample_model(spark, tables_dir, "l1"), spark)
 
 
 def l2_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the nearly unpenalised L2 model fitted on all usable rows."""
-    return classify.coefficients(_fit(spark, tables_dir, "l2"), spark)
+    return classify.coefficients(fit_sample_model(spark, tables_dir, "l2"), spark)
 
 
 def holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,19 +171,19 @@ def holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_index_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New samples with the L1 model's predicted label index."""
-    model = _fit(spark, tables_dir, "l1")
+    model = fit_sample_model(spark, tables_dir, "l1")
     return classify.predict(model, _new_samples(spark, tables_dir)).select("sample_id", *MEASURES, "prediction")
 
 
 def class_name_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New samples with the L1 model's predicted label text."""
-    model = _fit(spark, tables_dir, "l1")
+    model = fit_sample_model(spark, tables_dir, "l1")
     return classify.predict_names(model, _new_samples(spark, tables_dir)).select("sample_id", "predicted_class")
 
 
 def probe_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two probe samples scored by the L1 model fitted on all usable rows."""
-    model = _fit(spark, tables_dir, "l1")
+    model = fit_sample_model(spark, tables_dir, "l1")
     probes = spark.createDataFrame(PROBE_SAMPLES, ", ".join(f"{c} double" for c in MEASURES))
     return classify.predict(model, probes).withColumnRenamed("prediction", "Class")
 
@@ -189,7 +191,7 @@ def probe_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predictions_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the predicted class indices as one CSV file with the header Class; read it back."""
     path = fresh_dir(spark, "predictions")
-    model = _fit(spark, tables_dir, "l1")
+    model = fit_sample_model(spark, tables_dir, "l1")
     write_csv(classify.predict(model, _new_samples(spark, tables_dir)).select(F.col("prediction").alias("Class")), path)
     return read_csv_back(spark, path, "Class double")
 
