@@ -1,11 +1,14 @@
 """Streaming basket reports.
 
-Re-delivered lines are dropped with ``dropDuplicatesWithinWatermark`` on ``line_id``, with the
-watermark on ``received_at``. Lines land in arrival order and a copy carries the same
-``received_at`` as its original, so a copy either meets the original in the deduplication
-state or is older than the watermark and is discarded as late; an original is never late. The
-state therefore holds only the line ids of the last ``lateness`` window instead of every id
-ever seen.
+Re-delivered lines are dropped by ``line_id`` with streaming deduplication, whose state keeps
+one entry per line id, so a copy is recognised however late it lands and in whatever order the
+lines arrive. On a large deployment this state belongs in the RocksDB state store.
+
+Where an export is known to land in arrival order, ``lateness`` (for example ``"1 day"``)
+bounds the state instead: deduplication then runs within a watermark on ``received_at``. A copy
+carries its original's ``received_at``, so it either meets the original in the state or is
+older than the watermark and is discarded as late. An original line that lands later than the
+allowance would be discarded too, which is why this is not the default.
 """
 
 from __future__ import annotations
@@ -19,11 +22,10 @@ from tabular_insights.operators.ranking import top_k
 from tabular_insights.sinks import write_lines
 from tabular_insights.streaming.runner import drain, snapshot_publisher
 
-DEFAULT_LATENESS = "1 day"
-
-
-def distinct_lines(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Drop re-delivered copies of a line, with bounded state."""
+def distinct_lines(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Drop re-delivered copies of a line: exactly, or within ``lateness`` of arrival time."""
+    if lateness is None:
+        return stream.dropDuplicates(["line_id"])
     return stream.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["line_id"])
 
 
@@ -32,7 +34,7 @@ def _items(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return items.select(*keep, F.explode_outer("_items").alias("product")).where(F.col("product").isNotNull())
 
 
-def ingest_baskets(stream: DataFrame, table_dir: str, checkpoint_dir: str, lateness: str = DEFAULT_LATENESS):
+def ingest_baskets(stream: DataFrame, table_dir: str, checkpoint_dir: str, lateness: str | None = None):
     """Append each distinct line, parsed, to a Parquet basket table (exactly once)."""
     baskets = with_csv_fields(
         distinct_lines(stream, lateness), "line", "items", keep=["line_id", "store_code", "bought_at", "received_at"]
@@ -41,12 +43,12 @@ def ingest_baskets(stream: DataFrame, table_dir: str, checkpoint_dir: str, laten
     return drain(writer, checkpoint_dir)
 
 
-def running_frequency(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def running_frequency(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Running occurrences per product over distinct lines."""
     return _items(distinct_lines(stream, lateness)).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
 
 
-def product_frequency(stream: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = DEFAULT_LATENESS):
+def product_frequency(stream: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str | None = None):
     """Publish running product counts after each batch."""
     writer = running_frequency(stream, lateness).writeStream.outputMode("complete").foreachBatch(
         snapshot_publisher(out_dir)
@@ -54,7 +56,7 @@ def product_frequency(stream: DataFrame, out_dir: str, checkpoint_dir: str, late
     return drain(writer, checkpoint_dir)
 
 
-def top_products(stream: DataFrame, out_dir: str, checkpoint_dir: str, k: int = 5, lateness: str = DEFAULT_LATENESS):
+def top_products(stream: DataFrame, out_dir: str, checkpoint_dir: str, k: int = 5, lateness: str | None = None):
     """Publish the current top ``k`` products after each batch."""
     writer = running_frequency(stream, lateness).writeStream.outputMode("complete").foreachBatch(
         snapshot_publisher(out_dir, lambda counts: top_k(counts, by_frequency(), k))
@@ -72,7 +74,7 @@ def distinct_products(stream: DataFrame, out_dir: str, checkpoint_dir: str):
     return drain(writer, checkpoint_dir)
 
 
-def daily_product_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = DEFAULT_LATENESS):
+def daily_product_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str | None = None):
     """Counts per UTC day of purchase and product; late lines update their own day.
 
     There is no watermark on the purchase time, so no line is dropped for lateness; the state
@@ -110,7 +112,7 @@ def hourly_product_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str
     return drain(writer, checkpoint_dir)
 
 
-def baskets_by_store(stream: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = DEFAULT_LATENESS):
+def baskets_by_store(stream: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str | None = None):
     """Running distinct baskets and product occurrences per store."""
     lines = with_csv_fields(distinct_lines(stream, lateness), "line", "items", keep=["store_code"])
     per_store = lines.groupBy("store_code").agg(
@@ -121,7 +123,7 @@ def baskets_by_store(stream: DataFrame, out_dir: str, checkpoint_dir: str, laten
 
 
 def basket_report(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, k: int = 5, lateness: str = DEFAULT_LATENESS
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, k: int = 5, lateness: str | None = None
 ):
     """The basket report refreshed after every batch: product list, count and top ``k``.
 

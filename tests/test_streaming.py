@@ -105,3 +105,19 @@ def test_listing_streams(spark, tmp_path):
     sl.capacity_by_price_rating(read_landing(spark, folder + "/*", schema), str(tmp_path / "g"), str(tmp_path / "cg"))
     groups = {(r.price, r.review_scores_rating): r.capacity for r in read_snapshot(spark, str(tmp_path / "g")).collect()}
     assert groups == {(10.0, 90.0): 2.0, (None, 80.0): 3.0}
+
+
+def test_copies_are_dropped_in_any_arrival_order(spark, landing, tmp_path):
+    # Made-up batches where an original lands long after lines received later than it.
+    batches = [
+        [(10, "S1", ts(5), ts(5, 1), "x")],
+        [(11, "S1", ts(9), ts(9, 1), "y")],
+        [(12, "S1", ts(1), ts(1, 1), "z"), (10, "S1", ts(5), ts(5, 1), "x")],
+    ]
+    land(spark, landing, batches)
+    sb.product_frequency(files_stream(spark, landing), str(tmp_path / "exact"), str(tmp_path / "c1"))
+    exact = {r["product"]: r.n for r in read_snapshot(spark, str(tmp_path / "exact")).collect()}
+    assert exact == {"x": 1, "y": 1, "z": 1}
+    sb.product_frequency(files_stream(spark, landing), str(tmp_path / "bounded"), str(tmp_path / "c2"), lateness="1 day")
+    bounded = {r["product"]: r.n for r in read_snapshot(spark, str(tmp_path / "bounded")).collect()}
+    assert bounded == {"x": 1, "y": 1}
