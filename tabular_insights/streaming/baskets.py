@@ -34,13 +34,19 @@ def _items(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return items.select(*keep, F.explode_outer("_items").alias("product")).where(F.col("product").isNotNull())
 
 
-def ingest_baskets(stream: DataFrame, table_dir: str, checkpoint_dir: str, lateness: str | None = None):
-    """Append each distinct line, parsed, to a Parquet basket table (exactly once)."""
+def ingest_baskets(
+    stream: DataFrame, table_dir: str, checkpoint_dir: str, lateness: str | None = None, until_idle: bool = True
+):
+    """Append each distinct line, parsed, to a Parquet basket table (exactly once).
+
+    With ``until_idle`` the query drains what has landed and stops; otherwise it keeps running
+    and the caller owns the returned query.
+    """
     baskets = with_csv_fields(
         distinct_lines(stream, lateness), "line", "items", keep=["line_id", "store_code", "bought_at", "received_at"]
     )
     writer = baskets.writeStream.format("parquet").outputMode("append").option("path", table_dir)
-    return drain(writer, checkpoint_dir)
+    return drain(writer, checkpoint_dir, until_idle)
 
 
 def running_frequency(stream: DataFrame, lateness: str | None = None) -> DataFrame:
