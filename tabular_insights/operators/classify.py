@@ -34,9 +34,14 @@ def fit_l1(
     label: str = "label",
     reg: float = L1_REG,
     max_iter: int = L1_MAX_ITER,
+    start: SoftmaxModel | None = None,
 ) -> SoftmaxModel:
-    """Fit the project's L1 model on usable rows; ``labels`` fixes the label indices."""
-    return fit_softmax(df, labels, features, label, l1=reg, max_iter=max_iter)
+    """Fit the project's L1 model on usable rows; ``labels`` fixes the label indices.
+
+    ``start`` (for example the trial model fitted on the training split) only changes where
+    the iterations begin, not the optimum.
+    """
+    return fit_softmax(df, labels, features, label, l1=reg, max_iter=max_iter, start=start)
 
 
 def fit_l2(

@@ -194,13 +194,15 @@ def fit_softmax(
     l2: float = 0.0,
     max_iter: int = 100,
     tol: float = 1e-10,
+    start: SoftmaxModel | None = None,
 ) -> SoftmaxModel:
     """Fit ``mean(log loss) + l1 * sum |W std| + (l2 / 2) * sum W^2`` with free intercepts.
 
     ``l1`` applies to weights on standardised measures (the usual standardised lasso), ``l2``
     to weights on raw measures. ``df`` must hold only usable rows; ``labels`` fixes the class
     order. ``max_iter`` caps the Newton iterations (data passes for the step, plus a pass per
-    halving when a step has to be shortened).
+    halving when a step has to be shortened). ``start``, a model over the same labels and
+    measures (such as one fitted on a sample of the rows), is where the iterations begin.
     """
     k, d = len(labels), len(features) + 1
     index = F.create_map(*[x for i, name in enumerate(labels) for x in (F.lit(name), F.lit(i))])
@@ -222,6 +224,9 @@ def fit_softmax(
         # Start from zero weights and the class log-priors, the best model without measures.
         theta = np.zeros(k * d)
         theta[d - 1 :: d] = np.log(np.maximum(counts, 1.0) / n)
+        if start is not None and start.labels == list(labels) and start.features == list(features):
+            w_std = start.weights * std
+            theta = np.hstack([w_std, (start.intercepts + start.weights @ mean)[:, None]]).ravel()
         loss, grad, hess = _pass(rows, features, mean, std, theta, k, n)
         converged, iterations = False, 0
         while iterations < max_iter:

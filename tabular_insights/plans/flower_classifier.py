@@ -68,7 +68,8 @@ def flower_classifier(
         run.test_accuracy = hits["acc"]
         log.info("trial model accuracy on test rows: %s", run.test_accuracy)
 
-        final = fit_l1(rows, run.labels)
+        final = fit_l1(rows, run.labels, start=trial)
+        log.info("final model: %d passes (trial model: %d)", final.iterations, trial.iterations)
     finally:
         rows.unpersist()
 
