@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "tabular_insights.output.dir"
@@ -58,10 +59,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     Used where later steps depend on a fixed partition layout, so that a recomputation after a
-    lost executor cannot see different partitions.
+    lost executor cannot see different partitions, and where several outputs read one result.
+    Writing a checkpoint runs its own job over the data; the rows are persisted (memory, then
+    disk) for the length of that write so it does not compute them a second time.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
