@@ -100,8 +100,11 @@ def daily_product_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str, l
 def hourly_product_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str, lateness: str = "2 hours"):
     """Hourly counts by purchase time, each hour written once the lateness allowance has passed.
 
-    The watermark is on ``bought_at``: copies within the allowance are dropped by the
-    deduplication state, and lines older than the watermark are discarded.
+    The watermark trails the latest purchase time seen by ``lateness``. An hour is written, once,
+    in the micro-batch at whose end the watermark passes the hour's end; a line for an hour that
+    was already written is discarded. (Spark judges lateness by the watermark reached at the end
+    of the previous batch, so a line arriving in the very batch that closes its hour still
+    counts.) Copies within the allowance are dropped by the deduplication state.
     """
     lines = (
         stream.where(F.col("bought_at").isNotNull())

@@ -121,3 +121,34 @@ def test_copies_are_dropped_in_any_arrival_order(spark, landing, tmp_path):
     sb.product_frequency(files_stream(spark, landing), str(tmp_path / "bounded"), str(tmp_path / "c2"), lateness="1 day")
     bounded = {r["product"]: r.n for r in read_snapshot(spark, str(tmp_path / "bounded")).collect()}
     assert bounded == {"x": 1, "y": 1}
+
+
+def test_hourly_counts_finalise_behind_the_watermark(spark, landing, tmp_path):
+    # Made-up batches. The watermark trails the latest purchase time by two hours; a batch
+    # judges lateness by the watermark reached at the end of the batch before it. The hour from
+    # 01:00 closes at the end of the third batch, so the 01:40 line in the fourth is dropped.
+    def at(h, m):
+        return dt.datetime(2026, 1, 3, h, m, tzinfo=dt.timezone.utc)
+
+    batches = [
+        [(1, "S1", at(1, 10), at(1, 11), "a"), (2, "S1", at(1, 20), at(1, 21), "b")],
+        [(3, "S1", at(5, 30), at(5, 31), "y")],
+        [(5, "S1", at(4, 10), at(6, 1), "x")],
+        [(4, "S1", at(1, 40), at(6, 5), "a"), (6, "S1", at(9, 0), at(9, 1), "z")],
+    ]
+    land(spark, landing, batches)
+    out = str(tmp_path / "hourly")
+    sb.hourly_product_counts(files_stream(spark, landing), out, str(tmp_path / "ckpt"))
+    got = {(r.window_start.hour, r["product"]): r.n for r in read_snapshot(spark, out).collect()}
+    assert got == {(1, "a"): 1, (1, "b"): 1, (4, "x"): 1, (5, "y"): 1}
+
+
+def test_stream_basket_report_outputs(spark, landing, tmp_path):
+    land(spark, landing, BATCHES)
+    out = str(tmp_path / "report")
+    sb.basket_report(files_stream(spark, landing), out, str(tmp_path / "ckpt"), k=2)
+    products = sorted(r.value for r in spark.read.text(f"{out}/products.txt").collect())
+    assert products == sorted(["a", "b", "b,c", "", "c", "d"])
+    assert [r.value for r in spark.read.text(f"{out}/product_count.txt").collect()] == ["Count:", "6"]
+    top = read_snapshot(spark, f"{out}/top_products").orderBy("rank").collect()
+    assert [(r["product"], r.n) for r in top] == [("a", 3), ("", 1)]
