@@ -41,9 +41,13 @@ CHEAPEST_BEST_RATED_SQL = f"""WITH {CAPACITY_CTE}
 SELECT price, review_scores_rating, capacity FROM capacity_groups
 ORDER BY price ASC NULLS FIRST, review_scores_rating DESC NULLS LAST LIMIT 1"""
 
-LISTING_REPORT_SQL = f"""WITH p AS ({PRICE_SUMMARY_SQL}), a AS ({PREMIUM_AVERAGES_SQL}), c AS ({CHEAPEST_BEST_RATED_SQL})
-SELECT p.min_price, p.max_price, p.row_count, a.avg_bathrooms, a.avg_bedrooms, c.capacity
-FROM p, a LEFT JOIN c ON true"""
+LISTING_REPORT_SQL = f"""SELECT
+  (SELECT min_price FROM ({PRICE_SUMMARY_SQL})) AS min_price,
+  (SELECT max_price FROM ({PRICE_SUMMARY_SQL})) AS max_price,
+  (SELECT row_count FROM ({PRICE_SUMMARY_SQL})) AS row_count,
+  (SELECT avg_bathrooms FROM ({PREMIUM_AVERAGES_SQL})) AS avg_bathrooms,
+  (SELECT avg_bedrooms FROM ({PREMIUM_AVERAGES_SQL})) AS avg_bedrooms,
+  (SELECT capacity FROM ({CHEAPEST_BEST_RATED_SQL})) AS capacity"""
 
 
 def all_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
