@@ -129,9 +129,11 @@ def _pass(
             z = x @ w.T
             z -= z.max(axis=1, keepdims=True)
             p = numpy.exp(z)
-            p /= p.sum(axis=1, keepdims=True)
+            total = p.sum(axis=1, keepdims=True)
+            p /= total
             rows = numpy.arange(len(y))
-            loss -= numpy.log(p[rows, y]).sum()
+            # log p_y = z_y - log(sum exp z): finite even when p_y underflows to zero.
+            loss -= (z[rows, y] - numpy.log(total[:, 0])).sum()
             r = p.copy()
             r[rows, y] -= 1.0
             grad += (r.T @ x).ravel()
@@ -185,6 +187,40 @@ def _l1_step(theta, grad, hess, penalised, l1, sweeps=500, tol=1e-15):
     return delta
 
 
+def _start(start, labels, features, mean, std, counts, n, d) -> np.ndarray:
+    """Initial standardised parameters: zero weights and class log-priors, or ``start``."""
+    k = len(labels)
+    prior = np.log(np.maximum(counts, 1.0) / n)
+    theta = np.zeros((k, d))
+    theta[:, -1] = prior
+    if start is not None and start.labels == list(labels) and start.features == list(features):
+        warm = np.hstack([start.weights * std, (start.intercepts + start.weights @ mean)[:, None]])
+        # A start that gave some label no chance at all is far from this optimum; begin afresh.
+        if np.all(np.isfinite(warm)):
+            theta = warm
+    return theta.ravel()
+
+
+def _residual(theta: np.ndarray, g: np.ndarray, penalised: np.ndarray, l1: float) -> float:
+    """Largest violation of the optimality conditions: a zero gradient for smooth coordinates,
+    ``g + l1 sign(theta) = 0`` for nonzero penalised ones and ``|g| <= l1`` for zero ones."""
+    resid = np.abs(g)
+    if l1 > 0:
+        nonzero = penalised & (theta != 0)
+        zero = penalised & (theta == 0)
+        resid = np.where(nonzero, np.abs(g + l1 * np.sign(theta)), resid)
+        resid = np.where(zero, np.maximum(np.abs(g) - l1, 0.0), resid)
+    return float(resid.max()) if len(resid) else 0.0
+
+
+def _newton_step(theta, g, h, penalised, l1, damping):
+    """Minimiser of the local quadratic model (plus the L1 penalty), with optional damping."""
+    h = h + damping * np.eye(len(theta))
+    if l1 > 0:
+        return _l1_step(theta, g, h, penalised, l1)
+    return -np.linalg.lstsq(h, g, rcond=None)[0]
+
+
 def fit_softmax(
     df: DataFrame,
     labels: list[str],
@@ -200,8 +236,8 @@ def fit_softmax(
 
     ``l1`` applies to weights on standardised measures (the usual standardised lasso), ``l2``
     to weights on raw measures. ``df`` must hold only usable rows; ``labels`` fixes the class
-    order. ``max_iter`` caps the Newton iterations (data passes for the step, plus a pass per
-    halving when a step has to be shortened). ``start``, a model over the same labels and
+    order. ``max_iter`` caps the data passes (one per Newton step, plus one per retry when a
+    step does not lower the objective and is damped or shortened). ``start``, a model over the same labels and
     measures (such as one fitted on a sample of the rows), is where the iterations begin.
     """
     k, d = len(labels), len(features) + 1
@@ -217,49 +253,47 @@ def fit_softmax(
         penalised = np.array([(i % d) < d - 1 for i in range(k * d)])
         # Raw-scale L2 on W is a per-coordinate ridge of l2 / std^2 on standardised weights.
         ridge = np.array([l2 / std[i % d] ** 2 if penalised[i] else 0.0 for i in range(k * d)])
+        # A label without rows here (possible in a training split) has no finite optimum: its
+        # probability goes to zero. It is held at weights 0 and intercept -inf, outside the solve.
+        absent = np.repeat(counts == 0, d)
+        free = ~absent
 
         def objective(loss, theta):
-            return loss + l1 * np.abs(theta[penalised]).sum() + 0.5 * (ridge * theta * theta).sum()
-
-        # Start from zero weights and the class log-priors, the best model without measures.
-        theta = np.zeros(k * d)
-        theta[d - 1 :: d] = np.log(np.maximum(counts, 1.0) / n)
-        if start is not None and start.labels == list(labels) and start.features == list(features):
-            w_std = start.weights * std
-            theta = np.hstack([w_std, (start.intercepts + start.weights @ mean)[:, None]]).ravel()
+            w = theta[penalised & free]
+            return loss + l1 * np.abs(w).sum() + 0.5 * (ridge[penalised & free] * w * w).sum()
+
+        theta = _start(start, labels, features, mean, std, counts, n, d)
+        theta[absent] = 0.0
+        theta[absent & ~penalised] = -np.inf
         loss, grad, hess = _pass(rows, features, mean, std, theta, k, n)
         converged, iterations = False, 0
         while iterations < max_iter:
-            g = grad + ridge * theta
-            # Optimality: intercepts and smooth coordinates have zero gradient; penalised
-            # coordinates satisfy the subgradient condition.
-            resid = np.where(~penalised, np.abs(g), 0.0)
-            if l1 > 0:
-                nz = penalised & (theta != 0)
-                zero = penalised & (theta == 0)
-                resid = np.where(nz, np.abs(g + l1 * np.sign(theta)), resid)
-                resid = np.where(zero, np.maximum(np.abs(g) - l1, 0.0), resid)
-            else:
-                resid = np.abs(g)
-            log.debug("pass %d: objective %.15g, optimality residual %.3g", iterations, objective(loss, theta), resid.max())
-            if resid.max() < tol:
+            g = np.where(free, grad + np.where(penalised, ridge * np.where(free, theta, 0.0), 0.0), 0.0)
+            resid = _residual(theta, g, penalised & free, l1)
+            current = objective(loss, theta)
+            log.debug("pass %d: objective %.15g, optimality residual %.3g", iterations, current, resid)
+            if resid < tol:
                 converged = True
                 break
-            h = hess + np.diag(ridge)
-            if l1 > 0:
-                delta = _l1_step(theta, g, h, penalised, l1)
-            else:
-                delta = -np.linalg.lstsq(h, g, rcond=None)[0]
-            current = objective(loss, theta)
-            step = 1.0
+            h = (hess + np.diag(ridge))[np.ix_(free, free)]
+            scale = max(float(np.mean(np.diag(h))), 1e-12)
+            damping, step = 0.0, 1.0
             while True:
+                delta = np.zeros_like(theta)
+                delta[free] = _newton_step(theta[free], g[free], h, penalised[free], l1, damping)
                 iterations += 1
                 trial = theta + step * delta
                 t_loss, t_grad, t_hess = _pass(rows, features, mean, std, trial, k, n)
-                if objective(t_loss, trial) <= current + 1e-12 * abs(current) or step < 1e-6 or iterations >= max_iter:
+                accepted = objective(t_loss, trial) <= current + 1e-12 * abs(current)
+                if accepted or step < 1e-6 or iterations >= max_iter:
                     break
-                log.debug("step %.3g rejected", step)
-                step /= 2
+                # Shorten the step by damping the Newton model (towards a proximal gradient
+                # step) and, once damping is large, by halving.
+                log.debug("step rejected (damping %.3g, step %.3g)", damping, step)
+                if damping < 1e3 * scale:
+                    damping = max(10 * damping, 1e-2 * scale)
+                else:
+                    step /= 2
             theta, loss, grad, hess = trial, t_loss, t_grad, t_hess
     finally:
         rows.unpersist()
@@ -267,5 +301,6 @@ def fit_softmax(
     weights = w_std[:, :-1] / std
     intercepts = w_std[:, -1] - weights @ mean
     # Adding one constant to every intercept changes no probability; report them centred.
-    intercepts = intercepts - intercepts.mean()
+    finite = np.isfinite(intercepts)
+    intercepts[finite] = intercepts[finite] - intercepts[finite].mean()
     return SoftmaxModel(list(labels), list(features), weights, intercepts, iterations, converged)

@@ -63,3 +63,17 @@ def test_predictions_follow_the_model(spark, labelled):
     named = classify.predict_names(model, probes).collect()
     assert named[0].prediction is None and named[0].predicted_class is None
     assert named[1].predicted_class == labels[int(named[1].prediction)]
+
+
+def test_label_without_rows_gets_no_probability(spark, labelled):
+    rows, labels, x, y = labelled
+    ghost = labels + ["ghost"]
+    model = classify.fit_l1(rows, ghost)
+    assert model.converged and model.iterations <= 100
+    assert model.intercepts[-1] == -np.inf and np.all(model.weights[-1] == 0)
+    assert np.all(np.isfinite(model.intercepts[:-1]))
+    scored = classify.predict_with_probability(model, rows).select("probability", "prediction").collect()
+    assert all(r.probability[-1] == 0.0 for r in scored)
+    assert all(r.prediction < len(labels) for r in scored)
+    warm = classify.fit_l1(rows, ghost, start=model)
+    assert warm.converged and np.allclose(warm.weights[:-1], model.weights[:-1], atol=1e-8)
