@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tabular_insights.sinks.text import read_lines_back
+
 
 def _field(df: DataFrame, name: str) -> Column:
     col = F.col("`" + name.replace("`", "``") + "`")
@@ -50,10 +52,15 @@ def write_csv(
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
-    """Read a CSV output back, one row per data line (empty lines included)."""
+    """Read a CSV output back, one row per data line (empty lines included).
+
+    With ``header`` the output is a single file whose first line is the header.
+    """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    lines = spark.read.text(path)
     if header:
-        lines = lines.where(F.col("value") != ",".join(struct.fieldNames()))
+        lines = read_lines_back(spark, path, numbered=True).where(F.col("line_no") > 1).select("value")
+    else:
+        lines = spark.read.text(path)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in struct.fields)
-    return lines.select(F.from_csv(F.col("value"), ddl).alias("r")).select("r.*")
+    # Quotes inside quoted fields are doubled, as written by write_csv.
+    return lines.select(F.from_csv(F.col("value"), ddl, {"escape": '"'}).alias("r")).select("r.*")
