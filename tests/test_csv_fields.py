@@ -55,6 +55,8 @@ def parse_all(spark, lines):
     return staged
 
 
+# Made-up basket lines: CRLF ending, a wider row, a blank line, quoted comma, empty fields,
+# doubled quotes.
 EDGE_LINES = ["a,b\r", "c ,d,e,a", "", '"x,y",z', "a,,a,", '"q ""r""",s']
 EDGE_BASKETS = [["a", "b"], ["c ", "d", "e", "a"], [], ["x,y", "z"], ["a", "", "a", ""], ['q "r"', "s"]]
 
@@ -65,6 +67,7 @@ def test_edge_fixture(spark):
 
 
 def test_quote_corner_cases(spark):
+    # Made-up malformed and borderline lines, with the fields the rules give.
     cases = {
         '"a"b"c,d': ['ab"c', "d"],
         '"a"",b': ['a",b'],
