@@ -10,9 +10,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,25 +31,35 @@ def misra_gries(products: DataFrame, counters: int = 2000, col: str = "product")
     """Per-task Misra-Gries summaries of ``col`` as rows (``product``, ``n``).
 
     Summing ``n`` per product over all tasks gives a lower-bound estimate whose error is at most
-    T / (counters + 1). Memory per task is ``counters`` plus one Arrow batch. The summary
+    T / (counters + 1). Each Arrow batch is counted by Arrow's C++ kernels; only its distinct
+    values become Python objects. Memory per task is ``counters`` plus one batch. The summary
     function is self-contained so it ships to Python workers by value.
     """
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches):
         import pandas
+        import pyarrow
+        import pyarrow.compute as pc
 
         summary = pandas.Series(dtype="int64")
         for batch in batches:
-            counts = batch[col].value_counts(sort=False, dropna=True)
+            counted = pc.value_counts(batch.column(0))
+            counts = pandas.Series(
+                counted.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
+                index=counted.field("values").to_pylist(),
+            )
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
                 # Subtract the (counters + 1)-th largest count and keep what stays positive.
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary - cut
                 summary = summary[summary > 0]
-        yield pandas.DataFrame({"product": summary.index.astype(object), "n": summary.to_numpy(dtype="int64")})
+        yield pyarrow.RecordBatch.from_arrays(
+            [pyarrow.array(list(summary.index), pyarrow.string()), pyarrow.array(summary.to_numpy(), pyarrow.int64())],
+            names=["product", "n"],
+        )
 
-    return products.select(F.col(col)).mapInPandas(summarise, "product string, n long")
+    return products.select(F.col(col)).mapInArrow(summarise, "product string, n long")
 
 
 def approx_top_products(lines: DataFrame, k: int = 5, counters: int = 2000) -> DataFrame:
