@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabular_insights.operators.classify import fit_l1, fit_l2, predict, predict_names, predict_with_probability
-from tabular_insights.operators.samples import keyed_split, label_dictionary, ordered_labels, sample_count, usable
+from tabular_insights.operators.samples import (
+    keyed_split,
+    label_dictionary,
+    ordered_labels,
+    sample_count,
+    split_sizes,
+    usable,
+)
 from tabular_insights.sinks import write_csv
 
 log = logging.getLogger(__name__)
@@ -58,8 +65,8 @@ def flower_classifier(
     try:
         run.labels = ordered_labels(label_dictionary(rows))
         flagged = keyed_split(rows, seed=seed, train_percent=train_percent)
-        sizes = flagged.agg(F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test")).first()
-        run.n_train, run.n_test = sizes["train"], sizes["test"]
+        sizes = split_sizes(flagged).first()
+        run.n_train, run.n_test = sizes["n_train"], sizes["n_test"]
         log.info("split: %d training rows, %d test rows", run.n_train, run.n_test)
 
         trial = fit_l1(flagged.where("is_train"), run.labels)
