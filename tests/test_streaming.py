@@ -152,3 +152,33 @@ def test_stream_basket_report_outputs(spark, landing, tmp_path):
     assert [r.value for r in spark.read.text(f"{out}/product_count.txt").collect()] == ["Count:", "6"]
     top = read_snapshot(spark, f"{out}/top_products").orderBy("rank").collect()
     assert [(r["product"], r.n) for r in top] == [("a", 3), ("", 1)]
+
+
+def test_scoring_stream_scores_each_sample_once_across_restarts(spark, tmp_path):
+    import numpy as np
+
+    from tabular_insights.operators.softmax import SoftmaxModel
+    from tabular_insights.streaming import samples as ss
+
+    # A made-up two-class model on two measures and made-up submissions, one with a missing measure.
+    model = SoftmaxModel(["low", "high"], ["a", "b"], np.array([[-1.0, 0.0], [1.0, 0.0]]), np.array([0.0, 0.0]))
+    schema = "sample_id long, a double, b double, submitted_at timestamp"
+    folder = str(tmp_path / "samples")
+    batches = [[(1, -2.0, 0.0, ts(1)), (2, 3.0, 1.0, ts(1))], [(3, None, 1.0, ts(2))], [(4, 5.0, 0.0, ts(3))]]
+
+    def land_samples(rows, i):
+        path = f"{folder}/b{i}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (time.time() - 1000 + i,) * 2)
+
+    stream_schema = spark.createDataFrame([], schema).schema
+    out, ckpt = str(tmp_path / "scored"), str(tmp_path / "ckpt")
+    for i, rows in enumerate(batches[:2]):
+        land_samples(rows, i)
+    ss.score_new_samples(model, read_landing(spark, folder + "/*", stream_schema), out, ckpt)
+    land_samples(batches[2], 2)
+    ss.score_new_samples(model, read_landing(spark, folder + "/*", stream_schema), out, ckpt)
+    got = {r.sample_id: r.prediction for r in read_snapshot(spark, out).collect()}
+    assert read_snapshot(spark, out).count() == 4
+    assert got == {1: 0.0, 2: 1.0, 3: None, 4: 1.0}
