@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# The Newton system is dense: (labels x (measures + 1)) squared numbers per pass reach the
+# driver, and the label dictionary travels inside the scoring expressions.
+MAX_PARAMETERS = 2000
+
 
 @dataclass
 class SoftmaxModel:
@@ -241,6 +245,11 @@ def fit_softmax(
     measures (such as one fitted on a sample of the rows), is where the iterations begin.
     """
     k, d = len(labels), len(features) + 1
+    if k * d > MAX_PARAMETERS:
+        raise ValueError(
+            f"{k} labels and {d - 1} measures make {k * d} parameters; the Newton system is limited "
+            f"to {MAX_PARAMETERS}. Check that the label column holds classes."
+        )
     index = F.create_map(*[x for i, name in enumerate(labels) for x in (F.lit(name), F.lit(i))])
     rows = df.select(*[F.col(c).cast("double") for c in features], index[F.col(label_col)].alias("label_index"))
     # The rows are read once per iteration, so spread them over all cores once, then keep them.

@@ -77,3 +77,9 @@ def test_label_without_rows_gets_no_probability(spark, labelled):
     assert all(r.prediction < len(labels) for r in scored)
     warm = classify.fit_l1(rows, ghost, start=model)
     assert warm.converged and np.allclose(warm.weights[:-1], model.weights[:-1], atol=1e-8)
+
+
+def test_too_many_labels_are_refused(spark):
+    df = spark.createDataFrame([(1.0, "a")], "x double, label string")
+    with pytest.raises(ValueError):
+        classify.fit_l1(df, [f"c{i}" for i in range(1000)], features=["x"])
