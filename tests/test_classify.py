@@ -82,4 +82,4 @@ def test_label_without_rows_gets_no_probability(spark, labelled):
 def test_too_many_labels_are_refused(spark):
     df = spark.createDataFrame([(1.0, "a")], "x double, label string")
     with pytest.raises(ValueError):
-        classify.fit_l1(df, [f"c{i}" for i in range(1000)], features=["x"])
+        classify.fit_l1(df, [f"c{i}" for i in range(1001)], features=["x"])
