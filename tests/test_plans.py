@@ -49,3 +49,13 @@ def test_global_rank_has_no_single_partition_window(spark, tables):
     assert "SinglePartition" not in text.split("Scan ExistingRDD")[0]
     ranks = [r["rank"] for r in df.orderBy("rank").collect()]
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_parse_runs_once_and_explode_stays_in_generated_code(spark, tables):
+    df = baskets.product_frequency(read_table(spark, tables, "basket_lines"))
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    generate = [line for line in text.splitlines() if "Generate explode" in line]
+    assert generate and all("*(" in line for line in generate)
+    assert text.count("regexp_extract_all") == 1
+    assert "size(" not in text
