@@ -57,5 +57,5 @@ def test_parse_runs_once_and_explode_stays_in_generated_code(spark, tables):
     text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     generate = [line for line in text.splitlines() if "Generate explode" in line]
     assert generate and all("*(" in line for line in generate)
-    assert text.count("regexp_extract_all") == 1
+    assert text.count("transform(") == 1
     assert "size(" not in text
