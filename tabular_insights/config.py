@@ -76,7 +76,8 @@ def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 *
 
     Shuffle partitions are sized so each holds about ``partition_bytes`` of the largest input
     (but at least two per core), adaptive execution coalesces small partitions and splits skewed
-    ones at run time, and streaming state lives in RocksDB on local disk instead of the heap.
+    ones at run time, streaming state lives in RocksDB on local disk instead of the heap, and
+    checkpoint files are cleaned up once unreferenced.
     Pass the result to ``SparkSession.builder.config(map=...)``.
     """
     partitions = max(2 * cores, -(-input_bytes // partition_bytes))
@@ -90,4 +91,6 @@ def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 *
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        # Remove a checkpoint's files once nothing refers to its data any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
