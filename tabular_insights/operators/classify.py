@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tabular_insights.operators.samples import all_present
 from tabular_insights.operators.softmax import SoftmaxModel, fit_softmax
 from tabular_insights.sources.samples import MEASURES
 
@@ -68,17 +69,10 @@ def coefficients(model: SoftmaxModel, spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(model.coefficient_rows(), COEFFICIENTS_SCHEMA)
 
 
-def _complete(features: list[str]) -> F.Column:
-    cond = F.lit(True)
-    for c in features:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def predict(model: SoftmaxModel, df: DataFrame) -> DataFrame:
     """``df`` with ``prediction``, the label index as a double; null when a measure is null."""
     scored = model.transform(df)
-    return scored.withColumn("prediction", F.when(_complete(model.features), F.col("prediction")))
+    return scored.withColumn("prediction", F.when(all_present(model.features), F.col("prediction")))
 
 
 def predict_with_probability(model: SoftmaxModel, df: DataFrame, label: str = "label") -> DataFrame:

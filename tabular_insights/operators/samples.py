@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from tabular_insights.sources.samples import MEASURES
 
 
+def all_present(cols: list[str]) -> F.Column:
+    """True when none of ``cols`` is null."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def usable(df: DataFrame, features: list[str] = MEASURES, label: str = "class") -> DataFrame:
     """Rows with every measure and the label present: the rows a model can learn from."""
-    cond = F.col(label).isNotNull()
-    for c in features:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return df.where(all_present([*features, label]))
 
 
 def sample_count(df: DataFrame, features: list[str] = MEASURES, label: str = "class") -> DataFrame:
     """``n_rows`` read and ``n_usable`` complete rows, in one pass."""
-    complete = F.col(label).isNotNull()
-    for c in features:
-        complete = complete & F.col(c).isNotNull()
-    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(complete).alias("n_usable"))
+    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(all_present([*features, label])).alias("n_usable"))
 
 
 def label_dictionary(df: DataFrame, label: str = "label") -> DataFrame:
