@@ -37,14 +37,17 @@ class BasketOutputs:
 def basket_report(lines: DataFrame, outputs: BasketOutputs, k: int = 5) -> DataFrame:
     """Run the basket job over raw basket lines and return the top ``k`` (``product``, ``n``).
 
-    Writes the product list and the top list, replacing earlier ones, and the count, which
-    refuses to replace an earlier count output.
+    Writes the product list and the top list, replacing earlier ones, and then the count,
+    which refuses to replace an earlier count output: a rerun over the same outputs refreshes
+    the list and the top five and then fails on the count, leaving it unchanged.
     """
     frequency = reliable_checkpoint(product_frequency(lines))
     write_lines(frequency, "product", outputs.products)
-    count = frequency.agg(F.count(F.lit(1)).alias("n_products"))
-    write_scalar(count, "n_products", outputs.count)
     top = top_k(frequency, by_frequency(), k)
     write_ranked(top, "product", "n", by_frequency(), outputs.top)
+    # Last, so that a rerun still replaces the list and the top five before the existing count
+    # output makes it stop.
+    count = frequency.agg(F.count(F.lit(1)).alias("n_products"))
+    write_scalar(count, "n_products", outputs.count)
     log.info("basket report written to %s", outputs)
     return top.select("product", "n")

@@ -128,3 +128,18 @@ def test_text_sinks(spark, lines, out_dir):
     write_ranked(ops.top_products(lines, 3), "product", "n", [F.col("rank")], top)
     write_ranked(ops.top_products(lines, 3), "product", "n", [F.col("rank")], top)
     assert [r.value for r in read_lines_back(spark, top, numbered=True).collect()] == ["('a', 4)", "('', 2)", f"('{DECOMPOSED}', 1)"]
+
+
+def test_basket_report_rerun_replaces_lists_and_keeps_the_count(spark, lines, out_dir):
+    from tabular_insights.plans.basket_report import BasketOutputs, basket_report
+
+    outputs = BasketOutputs.under(out_dir)
+    top = basket_report(lines, outputs, k=2).collect()
+    assert [(r["product"], r.n) for r in top] == [("a", 4), ("", 2)]
+    assert [r.value for r in read_lines_back(spark, outputs.count).collect()] == ["Count:", "12"]
+    fewer = lines.where("line_id <> 5")
+    with pytest.raises(Exception):
+        basket_report(fewer, outputs, k=2)
+    assert [r.value for r in read_lines_back(spark, outputs.top, numbered=True).collect()] == ["('a', 2)", f"('{DECOMPOSED}', 1)"]
+    assert "" not in [r.value for r in read_lines_back(spark, outputs.products).collect()]
+    assert [r.value for r in read_lines_back(spark, outputs.count).collect()] == ["Count:", "12"]
