@@ -5,6 +5,7 @@
     python -m tabular_insights flower-classifier --tables /data/tables --out /data/reports/flowers
     python -m tabular_insights ingest-baskets --landing /data/landing --out /data/baskets \\
         --checkpoint /data/checkpoints/ingest [--continuous]
+    python -m tabular_insights query top_products --tables /data/tables --out /data/results/top
 
 The session takes its settings from the environment (``PYSPARK_SUBMIT_ARGS``, or the cluster's
 defaults when the package is shipped with ``--py-files``); ``spark.checkpoint.dir`` should name a
@@ -21,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from tabular_insights.config import read_table
 from tabular_insights.plans.basket_report import BasketOutputs, basket_report
+from tabular_insights.plans.catalog import QUERIES
 from tabular_insights.plans.flower_classifier import flower_classifier
 from tabular_insights.plans.listing_report import ListingOutputs, listing_report
 from tabular_insights.sources import sample_rows
@@ -35,6 +37,10 @@ def main(argv: list[str] | None = None) -> None:
         job = jobs.add_parser(name)
         job.add_argument("--tables", required=True, help="folder holding <table>.parquet")
         job.add_argument("--out", required=True, help="folder for the job's outputs")
+    query = jobs.add_parser("query", help="run one batch query and write its result as Parquet")
+    query.add_argument("name", choices=sorted(QUERIES))
+    query.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    query.add_argument("--out", required=True, help="Parquet output, replaced if present")
     ingest = jobs.add_parser("ingest-baskets")
     ingest.add_argument("--landing", required=True, help="folder where basket line files land")
     ingest.add_argument("--out", required=True, help="parsed basket table")
@@ -54,6 +60,9 @@ def main(argv: list[str] | None = None) -> None:
         samples = sample_rows(read_table(spark, args.tables, "sample_lines"))
         _, run = flower_classifier(samples, read_table(spark, args.tables, "new_samples"), f"{args.out}/predictions")
         print(json.dumps({k: v for k, v in vars(run).items()}))
+    elif args.job == "query":
+        QUERIES[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        print(json.dumps({"query": args.name, "rows": spark.read.parquet(args.out).count(), "out": args.out}))
     else:
         schema = "line_id long, store_code string, bought_at timestamp, received_at timestamp, line string"
         stream = read_landing(spark, args.landing, spark.createDataFrame([], schema).schema)

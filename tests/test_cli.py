@@ -22,3 +22,11 @@ def test_flower_classifier_from_the_command_line(spark, data_dir, tmp_path, caps
     with open(os.path.join(out, "predictions", part[0])) as fh:
         lines = fh.read().splitlines()
     assert lines[0] == "Class" and len(lines) == 1 + spark.read.parquet(os.path.join(data_dir, "sf0.001", "new_samples.parquet")).count()
+
+
+def test_any_batch_query_from_the_command_line(spark, data_dir, tmp_path, capsys):
+    out = str(tmp_path / "top")
+    main(["query", "top_products", "--tables", os.path.join(data_dir, "sf0.001"), "--out", out])
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert report["rows"] == 5
+    assert [r["rank"] for r in spark.read.parquet(out).orderBy("rank").collect()] == [1, 2, 3, 4, 5]
