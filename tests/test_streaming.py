@@ -182,3 +182,16 @@ def test_scoring_stream_scores_each_sample_once_across_restarts(spark, tmp_path)
     got = {r.sample_id: r.prediction for r in read_snapshot(spark, out).collect()}
     assert read_snapshot(spark, out).count() == 4
     assert got == {1: 0.0, 2: 1.0, 3: None, 4: 1.0}
+
+
+def test_listing_summary_resumes_without_recounting(spark, tmp_path):
+    # Made-up listing batches; listing 1 is stored again after the restart.
+    folder = str(tmp_path / "listings")
+    schema = spark.createDataFrame([], LISTING_SCHEMA).schema
+    out, ckpt = str(tmp_path / "summary"), str(tmp_path / "ckpt")
+    spark.createDataFrame([(1, 10.0, 90.0, 2.0), (2, 30.0, 80.0, 3.0)], LISTING_SCHEMA).coalesce(1).write.parquet(f"{folder}/b0")
+    sl.price_summary(read_landing(spark, folder + "/*", schema), out, ckpt)
+    spark.createDataFrame([(1, 10.0, 90.0, 2.0), (3, None, 70.0, 1.0)], LISTING_SCHEMA).coalesce(1).write.parquet(f"{folder}/b1")
+    sl.price_summary(read_landing(spark, folder + "/*", schema), out, ckpt)
+    row = read_snapshot(spark, out).first()
+    assert (row.min_price, row.max_price, row.row_count) == (10.0, 30.0, 2)
