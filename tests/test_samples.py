@@ -64,3 +64,12 @@ def test_random_split_is_complete_and_seeded(spark):
     assert len(a) == 5000 and a == b
     share = sum(r.is_train for r in a) / 5000
     assert abs(share - 0.8) <= 4 * (0.16 / 5000) ** 0.5
+
+
+def test_label_dictionary_refuses_a_non_class_column(spark):
+    import pytest
+
+    df = spark.range(0, 50).selectExpr("CAST(id AS STRING) AS label")
+    assert len(ops.ordered_labels(ops.label_dictionary(df), max_labels=50)) == 50
+    with pytest.raises(ValueError):
+        ops.ordered_labels(ops.label_dictionary(df), max_labels=49)
