@@ -134,6 +134,28 @@ def store_daily_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
+def late_line_report(lines: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Per store: distinct baskets, those received ``late_after_hours`` or more after purchase,
+    their share, and the longest delay in hours (null when no basket has a purchase time).
+
+    A check on till connectivity. Reads four narrow columns, never the line text.
+    """
+    baskets = distinct_baskets(lines.select("line_id", "store_code", "bought_at", "received_at"))
+    delay_hours = (F.unix_micros("received_at") - F.unix_micros("bought_at")) / F.lit(3_600_000_000.0)
+    per_store = baskets.groupBy("store_code").agg(
+        F.count(F.lit(1)).alias("n_baskets"),
+        F.count_if(delay_hours >= late_after_hours).alias("n_late"),
+        F.max(delay_hours).alias("max_delay_hours"),
+    )
+    return per_store.select(
+        "store_code",
+        "n_baskets",
+        "n_late",
+        (F.col("n_late") / F.col("n_baskets")).alias("late_share"),
+        "max_delay_hours",
+    )
+
+
 def preview_baskets(lines: DataFrame, n: int = 5) -> DataFrame:
     """Up to ``n`` different parsed baskets, in no stated order.
 

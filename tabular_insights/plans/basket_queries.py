@@ -221,3 +221,17 @@ STORE_DAILY_BASKETS_SQL = """SELECT store_code, CAST(timezone('UTC', bought_at)
   CAST(count(*) FILTER (WHERE received_at >= bought_at + INTERVAL 1 DAY) AS BIGINT) AS n_late
 FROM (SELECT DISTINCT line_id, store_code, bought_at, received_at FROM basket_lines)
 GROUP BY 1, 2"""
+
+
+def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: baskets received a day or more after purchase, and the longest delay."""
+    return ops.late_line_report(_lines(spark, tables_dir))
+
+
+LATE_LINE_REPORT_SQL = """WITH b AS (SELECT DISTINCT line_id, store_code, bought_at, received_at FROM basket_lines),
+d AS (SELECT store_code, (epoch_us(received_at) - epoch_us(bought_at)) / 3600000000.0 AS delay FROM b)
+SELECT store_code, CAST(count(*) AS BIGINT) AS n_baskets,
+  CAST(count(*) FILTER (WHERE delay >= 24) AS BIGINT) AS n_late,
+  CAST(count(*) FILTER (WHERE delay >= 24) AS DOUBLE) / count(*) AS late_share,
+  max(delay) AS max_delay_hours
+FROM d GROUP BY store_code"""

@@ -30,6 +30,7 @@ QUERIES = {
     "approx_top_products": basket_queries.estimate_top_products,
     "basket_size_distribution": basket_queries.basket_sizes,
     "store_daily_baskets": basket_queries.store_days,
+    "late_line_report": basket_queries.late_lines,
     "read_sample_csv": sample_queries.read_samples,
     "read_sample_csv_inferred": sample_queries.read_samples_inferred,
     "sample_count": sample_queries.count_samples,

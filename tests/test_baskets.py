@@ -143,3 +143,14 @@ def test_basket_report_rerun_replaces_lists_and_keeps_the_count(spark, lines, ou
     assert [r.value for r in read_lines_back(spark, outputs.top, numbered=True).collect()] == ["('a', 2)", f"('{DECOMPOSED}', 1)"]
     assert "" not in [r.value for r in read_lines_back(spark, outputs.products).collect()]
     assert [r.value for r in read_lines_back(spark, outputs.count).collect()] == ["Count:", "12"]
+
+
+def test_late_line_report(spark, lines):
+    report = {r.store_code: (r.n_baskets, r.n_late, r.late_share, r.max_delay_hours) for r in ops.late_line_report(lines).collect()}
+    assert report["ST1"] == (2, 0, 0.0, 0.0)
+    assert report["ST4"] == (1, 0, 0.0, None)
+    # Made-up late line: paid on 1 March, received three days later.
+    late = spark.createDataFrame([(9, "ST9", T0, T0 + dt.timedelta(days=3), "x")], SCHEMA)
+    assert ops.late_line_report(late).first().asDict() == {
+        "store_code": "ST9", "n_baskets": 1, "n_late": 1, "late_share": 1.0, "max_delay_hours": 72.0
+    }

@@ -27,6 +27,7 @@ CASES = [
     (bq.daily_frequency, bq.DAILY_PRODUCT_FREQUENCY_SQL),
     (bq.basket_sizes, bq.BASKET_SIZE_DISTRIBUTION_SQL),
     (bq.store_days, bq.STORE_DAILY_BASKETS_SQL),
+    (bq.late_lines, bq.LATE_LINE_REPORT_SQL),
     (bq.product_list_file, bq.PRODUCT_LIST_SQL),
     (bq.product_count_file, bq.PRODUCT_COUNT_FILE_SQL),
     (bq.top_products_file, bq.TOP_PRODUCTS_FILE_SQL),
