@@ -159,6 +159,19 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     )
 
 
+def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
+    """Add ``n_tokens`` and the decoded ``text`` to the rows that ``encode_documents`` returns."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(x, dtype="<u4") for x in batch["ids"].to_pylist()]
+            texts = pa.array([join_by_id(x, token_bytes(ranks)).decode() for x in ids], pa.string())
+            counts = pa.array([len(x) for x in ids], pa.int64())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts, "ids": batch["ids"], "text": texts})
+
+    return encoded.mapInArrow(decode, "doc_id bigint, n_tokens bigint, ids binary, text string")
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
     """Ids and texts of consecutive documents of about ``BLOCK_CHARS`` characters together."""
     doc_ids, texts, size = [], [], 0

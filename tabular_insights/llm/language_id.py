@@ -171,3 +171,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = docs.select("doc_id", whole_text().alias("text"))
     rows = rows.withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
     return rows.mapInArrow(answer, docs.select("doc_id").schema.add("lang_pred", "string").add("score", "double"))
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.52) -> DataFrame:
+    """The rows of ``docs`` whose language is clear, with all their columns.
+
+    Texts that are null or have no letter go, as do those with a score below ``min_score``, which
+    are about equally close to two languages. A model without languages keeps every row with a
+    letter.
+    """
+    schema = docs.schema
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(predict(batch["text"], model)[1] >= min_score))
+
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.mapInArrow(keep, schema) if model.languages else docs

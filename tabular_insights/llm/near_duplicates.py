@@ -129,6 +129,16 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with one document of each near-duplicate class, and all columns.
+
+    The document with the smallest doc_id stays; of several rows with one doc_id, one does. Rows
+    with a null doc_id can't be named and all stay.
+    """
+    kept = near_duplicate_classes(docs, shingle_words, percent).where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+
+
 def _key(column: str) -> Column:
     """The id as text, with a value of its own for null."""
     return F.coalesce(F.col(column).cast("string"), F.lit("null"))

@@ -108,3 +108,15 @@ def mix_sources(
         .join(takes, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
         .select("doc_id", "size", "source_size", "target", (rounds * F.col("size") + last).cast("bigint").alias("taken"))
     )
+
+
+def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix``, made by ``mix_sources(docs)``, takes them.
+
+    A document that the mix takes in part is used whole if at least half of it is taken. Rows
+    with a null doc_id, or without words, are never taken. Of a doc_id with several rows, all are
+    used as often as the one taken most.
+    """
+    copies = mix.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("copies"))
+    copies = copies.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return docs.join(copies.select("doc_id"), "doc_id").select(docs.columns)
