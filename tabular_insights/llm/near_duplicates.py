@@ -2,8 +2,8 @@
 
 Documents are sets of word shingles. A tree sends every set down a path of tokens that a random
 order puts first in the set, so that similar sets tend to meet in the same node. Small nodes are
-compared exhaustively. Large nodes are compared in parts; where that doesn't yet tie all their
-sets together, the node branches by further tokens. Several independent trees bring the share of
+compared exhaustively. Large nodes are compared in parts. If that ties nearly all their sets
+together, the few others are compared with every part; if not, the node branches by further tokens. Several independent trees bring the share of
 links that none of them finds below a target.
 """
 
@@ -23,10 +23,14 @@ from tabular_insights.llm.text_runs import mix, shingle_sets
 #: With two tokens on the first branch, a pair of similarity s meets in a tree with probability
 #: s^2. At 0.75, twelve trees miss 0.00005 of the pairs.
 TREES = 12
+#: These trees go first.
+FIRST_TREES = 3
 #: Large nodes branch twice at every step, which keeps at least 0.89 of such pairs together.
 BRANCHES = 2
 #: Nodes are compared exhaustively up to so many sets and shingles, but always up to FEW_SETS.
 NODE_SETS, NODE_SHINGLES, FEW_SETS = 256, 4_000_000, 8
+#: So many sets outside of a node's largest component are compared with each of its parts.
+OUTSIDE_SETS = 1024
 _FACTORS = mix(np.arange(2 * TREES, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -110,7 +114,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.first("nodes").alias("nodes")
     )
-    members = reliable_checkpoint(_occupied(sets.select("set_id", "n_shingles", F.explode("nodes").alias("node"))))
+    members = reliable_checkpoint(_occupied(sets.select("set_id", "n_shingles", F.posexplode("nodes").alias("tree", "node"))))
     # Only documents that meet another one are read again; one stands for all with its set.
     wanted = members.select("set_id").distinct().join(sets, "set_id").select(_key("first_id").alias("doc_key")).distinct()
     held = reliable_checkpoint(
@@ -157,21 +161,48 @@ def _branch(i: int) -> Column:
     return F.xxhash64("node", F.lit(i), F.array_min(F.transform("shingles", lambda x: F.xxhash64(x, "node", F.lit(i)))))
 
 
+def _open(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of nodes whose sets aren't all in one component yet.
+
+    ``outside`` tells whether a set is outside of the node's largest component, and ``few_outside``
+    whether so few sets are that each of them can be compared with the whole node.
+    """
+    tied = members.join(roots, F.col("set_id") == F.col("member"), "left").withColumn("root", F.coalesce("root", "set_id")).drop("member")
+    components = tied.groupBy("node", "root").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("weight"))
+    nodes = components.groupBy("node").agg(
+        F.max(F.struct("n_sets", "weight", "root")).alias("main"), F.sum("n_sets").alias("n_sets"), F.sum("weight").alias("weight")
+    ).where("n_sets > main.n_sets")
+    few = (F.col("n_sets") - F.col("main.n_sets") <= OUTSIDE_SETS) & (F.col("weight") - F.col("main.weight") <= NODE_SHINGLES)
+    nodes = nodes.select("node", F.col("main.root").alias("main"), few.alias("few_outside"))
+    return tied.join(nodes, "node").withColumn("outside", F.col("root") != F.col("main")).drop("root", "main")
+
+
+def _in_parts(members: DataFrame) -> DataFrame:
+    """Deal each node's sets to its parts."""
+    return members.withColumn("part", F.pmod(F.xxhash64("set_id", "node"), "parts").cast("int"))
+
+
 def _link_all(members: DataFrame, held: DataFrame, percent: int) -> DataFrame:
-    """Follow all trees to their ends; returns the component of every linked set."""
-    links = None
-    while True:
-        part = F.pmod(F.xxhash64("set_id", "node"), "parts").cast("int")
-        groups = members.select("node", "set_id", part.alias("part")).join(held, "set_id")
-        found = groups.groupBy("node", "part").applyInArrow(lambda g: _links(g, percent), "a bigint, b bigint").distinct()
-        roots = connected_components(found if links is None else links.unionByName(found))
-        links = roots.select(F.col("member").alias("a"), F.col("root").alias("b"))
-        # A large node is done once all its sets are in one component.
-        large = members.where("parts > 1").join(roots, F.col("set_id") == F.col("member"), "left")
-        large = large.withColumn("root", F.coalesce("root", "set_id"))
-        undone = large.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        going_on = large.join(undone, "node", "left_semi").join(held, "set_id")
-        branches = F.explode(F.array(*[_branch(i) for i in range(BRANCHES)]))
-        members = reliable_checkpoint(_occupied(going_on.select("set_id", "n_shingles", branches.alias("node"))))
-        if members.isEmpty():
-            return roots
+    """Follow all trees to their ends; returns the component of every linked set.
+
+    The first trees find most links, so that the others need to look only at nodes that these
+    left open. An open node with few sets outside of its largest component ends when these have
+    been compared with all its parts. Any other large node branches.
+    """
+    roots = members.sparkSession.createDataFrame([], "member bigint, root bigint")
+    columns = ["node", "part", "parts", "set_id", "n_shingles", "ends"]
+    for wave in (F.col("tree") < FIRST_TREES, F.col("tree") >= FIRST_TREES):
+        nodes = _in_parts(_open(members.where(wave), roots)).withColumn("ends", F.col("parts") == 1)
+        nodes = reliable_checkpoint(nodes.select(columns))
+        while not nodes.isEmpty():
+            groups = nodes.select("node", "part", "set_id").join(held, "set_id").groupBy("node", "part")
+            found = reliable_checkpoint(groups.applyInArrow(lambda g: _links(g, percent), "a bigint, b bigint").distinct())
+            roots = connected_components(roots.toDF("a", "b").unionByName(found))
+            left = reliable_checkpoint(_open(nodes.where(~F.col("ends")), roots))
+            everywhere = F.when(F.col("outside"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+            last = left.where("few_outside").withColumn("part", F.explode(everywhere)).withColumn("ends", F.lit(True))
+            branches = F.explode(F.array(*[_branch(i) for i in range(BRANCHES)]))
+            deeper = left.where("not few_outside").join(held, "set_id").select("set_id", "n_shingles", branches.alias("node"))
+            deeper = _in_parts(_occupied(deeper)).withColumn("ends", F.col("parts") == 1)
+            nodes = reliable_checkpoint(last.select(columns).unionByName(deeper.select(columns)))
+    return roots
