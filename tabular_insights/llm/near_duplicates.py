@@ -198,6 +198,8 @@ def _link_all(members: DataFrame, held: DataFrame, percent: int) -> DataFrame:
             groups = nodes.select("node", "part", "set_id").join(held, "set_id").groupBy("node", "part")
             found = reliable_checkpoint(groups.applyInArrow(lambda g: _links(g, percent), "a bigint, b bigint").distinct())
             roots = connected_components(roots.toDF("a", "b").unionByName(found))
+            if nodes.where(~F.col("ends")).isEmpty():
+                break
             left = reliable_checkpoint(_open(nodes.where(~F.col("ends")), roots))
             everywhere = F.when(F.col("outside"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
             last = left.where("few_outside").withColumn("part", F.explode(everywhere)).withColumn("ends", F.lit(True))
