@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with at most one decimal point.
 # Exponents, "NaN", "Infinity" and hexadecimal forms are deliberately not numbers here.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def plain_decimal(text: Column) -> Column:

@@ -128,7 +128,7 @@ def store_daily_baskets(lines: DataFrame) -> DataFrame:
     time is a null day and never late. Reads three narrow columns, never the line text.
     """
     baskets = distinct_baskets(lines.select("line_id", "store_code", "bought_at", "received_at"))
-    late = F.col("received_at") >= F.col("bought_at") + F.expr("INTERVAL 1 DAY")
+    late = F.unix_micros("received_at") - F.unix_micros("bought_at") >= 86_400_000_000
     return baskets.groupBy("store_code", utc_date(F.col("bought_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_baskets"), F.count_if(late).alias("n_late")
     )

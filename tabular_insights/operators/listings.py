@@ -116,6 +116,7 @@ def summary_from_partials(groups: DataFrame, rating_col: str = "review_scores_ra
         F.col("price").isNotNull(),
         F.col("price"),
         F.col(rating_col).isNull(),
+        ~F.isnan(rating_col),  # Spark sorts NaN above all numbers, and so does its negation
         -F.col(rating_col),
     )
     return groups.agg(

@@ -1,4 +1,4 @@
-"""Table profiles: row counts, null counts, schema and previews."""
+"""Table profiles: null counts, schema and previews."""
 
 from __future__ import annotations
 
@@ -11,11 +11,6 @@ def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """``n_rows``: all rows."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))
-
-
 def null_counts(df: DataFrame) -> DataFrame:
     """One row, one ``bigint`` per column: rows where that column is null, in one pass.
 

@@ -41,17 +41,8 @@ def label_dictionary(df: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
-MAX_LABELS = 400
-
-
-def ordered_labels(dictionary: DataFrame, label: str = "label", max_labels: int = MAX_LABELS) -> list[str]:
-    """The labels in index order: the fitted state of the label indexer (a few strings).
-
-    Refuses, before collecting anything, a dictionary of more than ``max_labels`` labels: such
-    a column does not hold classes.
-    """
-    if dictionary.limit(max_labels + 1).count() > max_labels:
-        raise ValueError(f"more than {max_labels} distinct labels; check that the label column holds classes")
+def ordered_labels(dictionary: DataFrame, label: str = "label") -> list[str]:
+    """The labels in index order: the fitted state of the label indexer, one string per class."""
     return [r[label] for r in dictionary.orderBy("label_index").select(label).collect()]
 
 

@@ -26,11 +26,6 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# The Newton system is dense: (labels x (measures + 1)) squared numbers per pass reach the
-# driver, and the label dictionary travels inside the scoring expressions.
-MAX_PARAMETERS = 2000
-
-
 @dataclass
 class SoftmaxModel:
     """A fitted model: ``weights[k, j]`` and ``intercepts[k]`` on raw measures."""
@@ -55,17 +50,15 @@ class SoftmaxModel:
     def transform(self, df: DataFrame, probability: bool = False) -> DataFrame:
         """``df`` with ``prediction`` (label index as a double; null if a measure is null) and,
         optionally, ``probability`` as an array in label-index order."""
-        scores = self.scores()
-        top = F.greatest(*scores)
-        prediction = (F.array_position(F.array(*scores), top) - 1).cast("double")
-        out = df.withColumn("prediction", prediction)
+        # The scores stand in a column of their own, so that no expression repeats them.
+        scores = F.col("_class_scores")
+        out = df.withColumn("_class_scores", F.array(*self.scores())).withColumn("_top_score", F.array_max(scores))
+        out = out.withColumn("prediction", (F.array_position(scores, F.col("_top_score")) - 1).cast("double"))
         if probability:
-            exps = [F.exp(s - top) for s in scores]
-            total = exps[0]
-            for e in exps[1:]:
-                total = total + e
-            out = out.withColumn("probability", F.array(*[e / total for e in exps]))
-        return out
+            out = out.withColumn("_class_scores", F.transform(scores, lambda s: F.exp(s - F.col("_top_score"))))
+            out = out.withColumn("_top_score", F.aggregate(scores, F.lit(0.0), lambda a, b: a + b))
+            out = out.withColumn("probability", F.transform(scores, lambda s: s / F.col("_top_score")))
+        return out.drop("_class_scores", "_top_score")
 
     def label_of(self, prediction: Column) -> Column:
         """The label text of a predicted index."""
@@ -148,18 +141,15 @@ def _pass(
             for k in range(n_classes):
                 hess[k * d : (k + 1) * d, k * d : (k + 1) * d] += (x * p[:, k : k + 1]).T @ x
         values = numpy.concatenate([[loss], grad, hess.ravel()])
-        yield pd.DataFrame({"pos": numpy.arange(len(values)), "v": values})
-
-    sums = (
-        df.select(*features, "label_index")
-        .mapInPandas(partial, "pos int, v double")
-        .groupBy("pos")
-        .agg(F.sum("v").alias("v"))
-        .collect()
-    )
-    values = np.zeros(1 + size + size * size)
-    for row in sums:
-        values[row["pos"]] = row["v"]
+        yield pd.DataFrame({"sums": [values.tobytes()]})
+
+    def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(np.frombuffer(x) for part in parts for x in part["sums"])
+        yield pd.DataFrame({"sums": [np.asarray(total, dtype=float).tobytes()]})
+
+    # One array per task, added up by one task; the driver receives a single array.
+    sums = df.select(*features, "label_index").mapInPandas(partial, "sums binary")
+    values = np.frombuffer(sums.repartition(1).mapInPandas(add, "sums binary").first()["sums"])
     return values[0] / n, values[1 : 1 + size] / n, values[1 + size :].reshape(size, size) / n
 
 
@@ -245,11 +235,6 @@ def fit_softmax(
     measures (such as one fitted on a sample of the rows), is where the iterations begin.
     """
     k, d = len(labels), len(features) + 1
-    if k * d > MAX_PARAMETERS:
-        raise ValueError(
-            f"{k} labels and {d - 1} measures make {k * d} parameters; the Newton system is limited "
-            f"to {MAX_PARAMETERS}. Check that the label column holds classes."
-        )
     index = F.create_map(*[x for i, name in enumerate(labels) for x in (F.lit(name), F.lit(i))])
     rows = df.select(*[F.col(c).cast("double") for c in features], index[F.col(label_col)].alias("label_index"))
     # The rows are read once per iteration, so spread them over all cores once, then keep them.
@@ -306,6 +291,8 @@ def fit_softmax(
             theta, loss, grad, hess = trial, t_loss, t_grad, t_hess
     finally:
         rows.unpersist()
+    if not converged:
+        log.warning("the fit stopped after %d passes without reaching its tolerance", iterations)
     w_std = theta.reshape(k, d)
     weights = w_std[:, :-1] / std
     intercepts = w_std[:, -1] - weights @ mean

@@ -41,7 +41,7 @@ def read_lines_back(spark: SparkSession, path: str, numbered: bool = False) -> D
 
     Numbering follows the file's line order and is meant for single-file outputs.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     if not numbered:
         return lines
     one = lines.coalesce(1).withColumn("line_no", (F.monotonically_increasing_id() + 1).cast("int"))

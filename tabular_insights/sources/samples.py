@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tabular_insights.functions import plain_decimal, strip_line_ending, with_csv_fields
+from tabular_insights.functions.numbers import PLAIN_DECIMAL
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 SAMPLE_COLUMNS = MEASURES + ["class"]
@@ -60,7 +61,7 @@ def sample_rows_inferred(lines: DataFrame, line_col: str = "line", names: list[s
         "line_id", *[F.nullif(F.get(F.col("_f"), i), F.lit("")).alias(c) for i, c in enumerate(names)]
     )
     numeric_flags = raw.agg(
-        *[F.bool_and(F.col(c).isNull() | F.trim(F.col(c)).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")).alias(c) for c in names]
+        *[F.bool_and(F.col(c).isNull() | F.trim(F.col(c)).rlike(PLAIN_DECIMAL)).alias(c) for c in names]
     ).first()
     typed = [
         (plain_decimal(F.col(c)) if numeric_flags[c] else F.col(c)).alias(c) for c in names

@@ -6,6 +6,7 @@ import pytest
 from tabular_insights.config import read_table
 from tabular_insights.operators import classify
 from tabular_insights.operators import samples as ops
+from tabular_insights.operators.softmax import SoftmaxModel
 from tabular_insights.sources import sample_rows
 from tabular_insights.sources.samples import MEASURES
 
@@ -79,7 +80,10 @@ def test_label_without_rows_gets_no_probability(spark, labelled):
     assert warm.converged and np.allclose(warm.weights[:-1], model.weights[:-1], atol=1e-8)
 
 
-def test_too_many_labels_are_refused(spark):
-    df = spark.createDataFrame([(1.0, "a")], "x double, label string")
-    with pytest.raises(ValueError):
-        classify.fit_l1(df, [f"c{i}" for i in range(1001)], features=["x"])
+def test_scoring_five_hundred_labels(spark):
+    rng = np.random.default_rng(4)
+    model = SoftmaxModel([f"label {i}" for i in range(500)], ["a", "b"], rng.normal(size=(500, 2)), rng.normal(size=500))
+    rows = model.transform(spark.createDataFrame([(0.5, 2.0), (-1.0, 0.1)], "a double, b double"), probability=True).collect()
+    for r in rows:
+        z = np.exp(model.weights @ [r.a, r.b] + model.intercepts)
+        assert np.allclose(r.probability, z / z.sum()) and r.prediction == z.argmax()

@@ -66,10 +66,7 @@ def test_random_split_is_complete_and_seeded(spark):
     assert abs(share - 0.8) <= 4 * (0.16 / 5000) ** 0.5
 
 
-def test_label_dictionary_refuses_a_non_class_column(spark):
-    import pytest
-
-    df = spark.range(0, 50).selectExpr("CAST(id AS STRING) AS label")
-    assert len(ops.ordered_labels(ops.label_dictionary(df), max_labels=50)) == 50
-    with pytest.raises(ValueError):
-        ops.ordered_labels(ops.label_dictionary(df), max_labels=49)
+def test_a_line_break_makes_a_measure_no_number(spark):
+    lines = spark.createDataFrame([(1, "5.1\r,3.5,1.4,0.2,x")], "line_id bigint, line string")
+    row = sample_rows(lines).first()
+    assert row.sepal_length is None and row.sepal_width == 3.5
