@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import re
-import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -19,18 +18,15 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tabular_insights.config import reliable_checkpoint
 from tabular_insights.llm.common import whole_text
 
 #: The split pattern that byte-level rank files are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A block's documents hold about this many characters together.
-BLOCK_CHARS = 24_000_000
-#: Stands for the part number in a block's row of documents; it sorts before the parts.
-DOCUMENTS = -1
+BLOCK_CHARS = 16_000_000
 #: A space starts a word only between characters that aren't white space.
 _WIDE_GAP = re.compile(r"\s | \s")
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
@@ -77,7 +73,7 @@ def _pack(**columns: pa.Array | np.ndarray) -> bytes:
     """Named arrays of any lengths as one compressed value."""
     lists = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for k, v in columns.items()}
     batch, out = pa.record_batch(lists), pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))) as writer:
         writer.write_batch(batch)
     return out.getvalue().to_pybytes()
 
@@ -87,38 +83,59 @@ def _unpack(payload: bytes, *names: str) -> list[pa.Array]:
     return [batch[name].flatten() for name in names]
 
 
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """All lowest bytes of 32-bit numbers, then all second bytes, and so on, which compress better."""
+    return numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T.ravel()
+
+
+def _numbers(planes: pa.Array) -> np.ndarray:
+    """The numbers whose bytes ``_planes`` has sorted."""
+    return np.ascontiguousarray(np.asarray(planes).reshape(4, -1).T).view("<u4").ravel()
+
+
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) for every row of ``docs``.
 
     Ids are those of the tiktoken library for the rank file. A null text is empty and has no ids.
     Repeated rows and null or repeated doc_ids each keep a row of their own; other columns are
     ignored.
+
+    ``docs`` should come from stored files or a checkpoint: a task that runs again after a lost
+    executor must see the same rows in the same order, because blocks are numbered by them.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = "block bigint, part int, payload binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in _blocks(batches):
-            block = uuid.uuid4().int >> 65
+        task = TaskContext.get().partitionId()
+        for n, (doc_ids, texts) in enumerate(_blocks(batches)):
             codes: dict[str, int] = {}
             positions = [np.array([codes.setdefault(w, len(codes)) for w in words_of(t)], dtype="<u4") for t in texts]
-            # Words go to their parts in order, so a word's place in that order finds its ids later.
-            homes = np.array([zlib.crc32(w.encode()) % parts for w in codes])
-            order = np.argsort(homes, kind="stable")
-            places = np.empty(len(order), dtype="<u4")
-            places[order] = np.arange(len(order), dtype="<u4")
+            sizes = [len(p) for p in positions]
+            found = np.concatenate(positions)
+            counts = np.bincount(found)
+            # Words are numbered from 1 by frequency. Those that occur once come last, in the order
+            # of the text, and all go by 0.
+            order = np.argsort(-counts, kind="stable")
+            number = np.empty(len(order), dtype="<u4")
+            number[order] = np.arange(1, len(order) + 1)
+            number[counts == 1] = 0
+            words = pa.array(codes, pa.large_string()).take(pa.array(order))
+            homes = np.array([zlib.crc32(w.encode()) % parts for w in codes])[order]
             packed = [_pack(
                 doc_id=pa.array(doc_ids, pa.int64()),
-                size=np.array([len(p) for p in positions], dtype="<u4"),
-                word=places[np.concatenate(positions)],
+                size=np.array(sizes, dtype="<u4"),
+                home=_planes(homes),
+                word=_planes(number[found]),
             )]
-            words = pa.array(codes, pa.large_string()).take(pa.array(order))
-            used, firsts = np.unique(homes[order], return_index=True)
-            for first, last in zip(firsts, [*firsts[1:], len(order)]):
-                packed.append(_pack(word=words[first:last]))
+            by_home = np.argsort(homes, kind="stable")
+            used, firsts = np.unique(homes[by_home], return_index=True)
+            for own in np.split(by_home, firsts[1:]):
+                packed.append(_pack(word=words.take(pa.array(own))))
             yield pa.record_batch({
-                "block": np.full(len(packed), block),
-                "part": np.concatenate(([DOCUMENTS], used)).astype(np.int32),
+                "block": np.full(len(packed), task << 32 | n),
+                # Documents have no part; a negative number spreads them and sorts before the parts.
+                "part": np.concatenate(([-1 - (task + n) % parts], used)).astype(np.int32),
                 "payload": pa.array(packed, pa.binary()),
             })
 
@@ -127,7 +144,10 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
         encoding = rank_encoding(ranks)
         for batch in batches:
             answers = []
-            for payload in batch["payload"].to_pylist():
+            for part, payload in zip(batch["part"].to_pylist(), batch["payload"].to_pylist()):
+                if part < 0:
+                    answers.append(payload)
+                    continue
                 words = _unpack(payload, "word")[0].to_pylist()
                 for word in words:
                     if word not in known:
@@ -139,24 +159,28 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
 
     def assemble(group: pa.Table) -> pa.Table:
         packed = [x.as_py() for x in group.sort_by("part")["payload"]]
-        doc_ids, doc_sizes, words = _unpack(packed[0], "doc_id", "size", "word")
+        doc_ids, doc_sizes, homes, words = _unpack(packed[0], "doc_id", "size", "home", "word")
         answers = [_unpack(payload, "size", "id") for payload in packed[1:]]
         sizes = np.concatenate([size for size, _ in answers]).astype(np.int64)
         ids = np.concatenate([own for _, own in answers])
         starts = np.cumsum(sizes) - sizes
+        by_home = np.argsort(_numbers(homes), kind="stable")
+        places = np.empty(len(by_home), dtype="<u4")
+        places[by_home] = np.arange(len(by_home))
+        numbers = _numbers(words)
+        once = np.flatnonzero(numbers == 0)
+        numbers[once] = np.arange(len(places) - len(once), len(places)) + 1
+        words = places[numbers - 1]
         ends = np.cumsum(doc_sizes, dtype=np.int64)
         out = []
-        for own in np.split(np.asarray(words), ends[:-1]):
+        for own in np.split(words, ends[:-1]):
             out.append(ids[_ranges(starts[own], sizes[own])].tobytes())
         return pa.table({"doc_id": doc_ids, "ids": pa.array(out, pa.binary())})
 
-    cut_up = reliable_checkpoint(docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, schema))
-    words = cut_up.where(F.col("part") != DOCUMENTS).repartition(parts, "part")
-    answers = words.mapInArrow(encode, schema)
-    return (
-        cut_up.where(F.col("part") == DOCUMENTS).unionByName(answers)
-        .groupBy("block").applyInArrow(assemble, "doc_id bigint, ids binary")
-    )
+    # Documents pass through the words' shuffle, so that texts are cut once and nothing is stored.
+    cut_up = docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, schema)
+    answers = cut_up.repartition(parts, "part").mapInArrow(encode, schema)
+    return answers.groupBy("block").applyInArrow(assemble, "doc_id bigint, ids binary")
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
