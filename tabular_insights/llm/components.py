@@ -16,8 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars are left. Counts of rounds grow with the logarithm of a component's size.
     """
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    seen = None
-    while True:
+    while not _only_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.min("b").alias("least"))
         nearest = nearest.select("a", F.least("a", "least").alias("least"))
@@ -29,7 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             .unionByName(nearest.select("a", F.col("least").alias("b")))
             .distinct()
         )
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return links.select(F.col("a").alias("member"), F.col("b").alias("root"))
-        seen = state
+    return links.select(F.col("a").alias("member"), F.col("b").alias("root"))
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every value is tied to one smaller value at most, and to none if others are tied to it."""
+    ends = links.select(F.col("a").alias("value"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("value"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("value").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
