@@ -69,28 +69,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         return held.checkpoint(eager=True)
     finally:
         held.unpersist()
-
-
-def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
-    """Session settings for running the jobs over ``input_bytes`` of tables on ``cores`` cores.
-
-    Shuffle partitions are sized so each holds about ``partition_bytes`` of the largest input
-    (but at least two per core), adaptive execution coalesces small partitions and splits skewed
-    ones at run time, streaming state lives in RocksDB on local disk instead of the heap, and
-    checkpoint files are cleaned up once unreferenced.
-    Pass the result to ``SparkSession.builder.config(map=...)``.
-    """
-    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
-        # Remove a checkpoint's files once nothing refers to its data any more.
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }

@@ -29,9 +29,31 @@ SCHEMA_PROFILE = StructType(
 )
 
 
-def describe_schema(df: DataFrame) -> DataFrame:
-    """The columns of ``df``: 1-based position, name, SQL type and nullability. Reads no rows."""
-    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]
+def required_columns(table: DataFrame) -> set[str]:
+    """Columns that a stored Parquet table declares as never null.
+
+    Spark's reader marks every column as nullable, so the footer of the table's first file is asked.
+    """
+    spark = table.sparkSession
+    jvm, parquet = spark._jvm, spark._jvm.org.apache.parquet.hadoop
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(table.inputFiles()[0]))
+    file = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration()))
+    try:
+        fields = file.getFooter().getFileMetaData().getSchema().getFields()
+        return {f.getName() for f in fields if f.getRepetition().name() == "REQUIRED"}
+    finally:
+        file.close()
+
+
+def describe_schema(df: DataFrame, required: set[str] = frozenset()) -> DataFrame:
+    """The columns of ``df``: 1-based position, name, SQL type and nullability. Reads no rows.
+
+    Columns in ``required`` are never null, whatever ``df`` says.
+    """
+    rows = [
+        (i + 1, f.name, f.dataType.simpleString(), f.nullable and f.name not in required)
+        for i, f in enumerate(df.schema.fields)
+    ]
     return df.sparkSession.createDataFrame(rows, SCHEMA_PROFILE)
 
 

@@ -2,10 +2,9 @@
 
 * Distinct products: HyperLogLog++ (``approx_count_distinct``), a fixed-size register array
   merged across tasks; no shuffle of product names at all.
-* Top products: Misra-Gries frequent-item summaries. Each task keeps at most ``counters``
-  products; merging summaries adds counts and trims back to ``counters``. A product's estimate
-  undercounts it by at most T / (counters + 1), T being the number of occurrences, so with
-  2,000 counters the error is below 0.05% of T and every product above that share survives.
+* Top products: a frequent-items sketch (``approx_top_k``) that tracks a fixed number of products
+  per task and is merged across tasks. With 10,000 tracked products an estimate is off by less
+  than 0.03% of all occurrences.
 """
 
 from __future__ import annotations
@@ -27,44 +26,8 @@ def approx_distinct_product_count(lines: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def misra_gries(products: DataFrame, counters: int = 2000, col: str = "product") -> DataFrame:
-    """Per-task Misra-Gries summaries of ``col`` as rows (``product``, ``n``).
-
-    Summing ``n`` per product over all tasks gives a lower-bound estimate whose error is at most
-    T / (counters + 1). Each Arrow batch is counted by Arrow's C++ kernels; only its distinct
-    values become Python objects. Memory per task is ``counters`` plus one batch. The summary
-    function is self-contained so it ships to Python workers by value.
-    """
-
-    def summarise(batches):
-        import pandas
-        import pyarrow
-        import pyarrow.compute as pc
-
-        summary = pandas.Series(dtype="int64")
-        for batch in batches:
-            counted = pc.value_counts(batch.column(0))
-            counts = pandas.Series(
-                counted.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                index=counted.field("values").to_pylist(),
-            )
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtract the (counters + 1)-th largest count and keep what stays positive.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pyarrow.RecordBatch.from_arrays(
-            [pyarrow.array(list(summary.index), pyarrow.string()), pyarrow.array(summary.to_numpy(), pyarrow.int64())],
-            names=["product", "n"],
-        )
-
-    return products.select(F.col(col)).mapInArrow(summarise, "product string, n long")
-
-
-def approx_top_products(lines: DataFrame, k: int = 5, counters: int = 2000) -> DataFrame:
+def approx_top_products(lines: DataFrame, k: int = 5, tracked: int = 10_000) -> DataFrame:
     """Estimated ``k`` most purchased products (``product``, ``n_estimate``, ``rank``)."""
-    merged = misra_gries(basket_products(lines), counters).groupBy("product").agg(
-        F.sum("n").cast("long").alias("n_estimate")
-    )
-    return top_k(merged, [F.col("n_estimate").desc(), F.col("product").asc()], k)
+    top = basket_products(lines).agg(F.expr(f"approx_top_k(product, {k}, {tracked})").alias("top"))
+    estimates = top.select(F.inline("top").alias("product", "n_estimate"))
+    return top_k(estimates, [F.col("n_estimate").desc(), F.col("product").asc()], k)

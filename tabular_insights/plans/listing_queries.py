@@ -69,7 +69,8 @@ FROM listings"""
 
 def listing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored schema of the listings table, without reading rows."""
-    return profiling.describe_schema(_listings(spark, tables_dir))
+    listings = _listings(spark, tables_dir)
+    return profiling.describe_schema(listings, profiling.required_columns(listings))
 
 
 LISTING_SCHEMA_SQL = """SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name AS name,

@@ -9,8 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def read_landing(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over Parquet files landing in a folder, oldest file first."""
+def read_landing(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """A stream over Parquet files landing in a folder, oldest file first.
+
+    A batch takes up to ``files_per_batch`` files, so that a full landing folder needs few batches.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)

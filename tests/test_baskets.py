@@ -89,19 +89,21 @@ def test_preview_gives_distinct_baskets(lines):
 
 def test_approximate_answers(lines):
     assert sketches.approx_distinct_product_count(lines).first().n_products_estimate == pytest.approx(12, rel=0.05)
-    top = sketches.approx_top_products(lines, 2, counters=4).orderBy("rank").collect()
+    top = sketches.approx_top_products(lines, 2).orderBy("rank").collect()
     assert top[0]["product"] == "a"
 
 
-def test_misra_gries_error_bound(spark):
-    # Made-up skewed product stream: product i appears 1000 // (i + 1) times.
-    rows = [(f"p{i}",) for i in range(200) for _ in range(1000 // (i + 1))]
-    df = spark.createDataFrame(rows, "product string").repartition(4)
-    total = len(rows)
-    est = {r["product"]: r.n for r in sketches.misra_gries(df, counters=50).groupBy("product").agg(F.sum("n").alias("n")).collect()}
-    for i in range(200):
-        true = 1000 // (i + 1)
-        assert true - total / 51 <= est.get(f"p{i}", 0) <= true
+def test_top_products_estimates_stay_in_bounds(spark, capsys):
+    # Made-up skewed lines: product i appears 3000 // (i + 1) times, beside 30,000 that appear once.
+    names = [f"p{i}" for i in range(200) for _ in range(3000 // (i + 1))] + [f"rare{i}" for i in range(30_000)]
+    lines = spark.createDataFrame(list(enumerate(names)), "line_id long, line string").repartition(4)
+    estimates = sketches.approx_top_products(lines, 5)
+    rows = estimates.orderBy("rank").collect()
+    assert [r["product"] for r in rows] == ["p0", "p1", "p2", "p3", "p4"]
+    assert all(abs(r.n_estimate - 3000 // (i + 1)) <= 0.001 * len(names) for i, r in enumerate(rows))
+    estimates.explain()
+    assert "Python" not in (plan := capsys.readouterr().out) and "InArrow" not in plan
+    assert sketches.approx_top_products(lines.limit(0), 5).collect() == []
 
 
 def test_tuple_text(spark):

@@ -1,10 +1,13 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tabular_insights.operators import listings as ops
 from tabular_insights.operators import profiling
+from tabular_insights.plans.listing_queries import listing_columns
 from tabular_insights.plans.listing_report import ListingOutputs, listing_report
 from tabular_insights.sinks import read_csv_back
 
@@ -104,3 +107,10 @@ def test_schema_profile_reads_no_rows(spark, listings):
     assert [(r.position, r.name, r.type) for r in rows][:2] == [(1, "listing_id", "bigint"), (2, "price", "double")]
     arr = spark.createDataFrame([([SCRAPED.isoformat()],)], "a array<string>")
     assert profiling.describe_schema(arr).first().type == "array<string>"
+
+
+def test_schema_tells_which_columns_are_required(spark, tmp_path):
+    fields = [pa.field("listing_id", pa.int64(), nullable=False), pa.field("price", pa.float64())]
+    pq.write_table(pa.table([[1], [2.5]], schema=pa.schema(fields)), tmp_path / "listings.parquet")
+    rows = listing_columns(spark, str(tmp_path)).orderBy("position").collect()
+    assert [tuple(r) for r in rows] == [(1, "listing_id", "bigint", False), (2, "price", "double", True)]

@@ -44,7 +44,7 @@ def landing(spark, tmp_path):
 
 
 def files_stream(spark, folder):
-    return read_landing(spark, folder + "/*", spark.createDataFrame([], SCHEMA).schema)
+    return read_landing(spark, folder + "/*", spark.createDataFrame([], SCHEMA).schema, files_per_batch=1)
 
 
 def test_product_frequency_survives_restart(spark, landing, tmp_path):
@@ -99,10 +99,10 @@ def test_listing_streams(spark, tmp_path):
     for i, batch in enumerate(rows):
         spark.createDataFrame(batch, LISTING_SCHEMA).coalesce(1).write.parquet(f"{folder}/b{i}")
     schema = spark.createDataFrame([], LISTING_SCHEMA).schema
-    sl.price_summary(read_landing(spark, folder + "/*", schema), str(tmp_path / "p"), str(tmp_path / "cp"))
+    sl.price_summary(read_landing(spark, folder + "/*", schema, files_per_batch=1), str(tmp_path / "p"), str(tmp_path / "cp"))
     p = read_snapshot(spark, str(tmp_path / "p")).first()
     assert (p.min_price, p.max_price, p.row_count) == (10.0, 10.0, 2)
-    sl.capacity_by_price_rating(read_landing(spark, folder + "/*", schema), str(tmp_path / "g"), str(tmp_path / "cg"))
+    sl.capacity_by_price_rating(read_landing(spark, folder + "/*", schema, files_per_batch=1), str(tmp_path / "g"), str(tmp_path / "cg"))
     groups = {(r.price, r.review_scores_rating): r.capacity for r in read_snapshot(spark, str(tmp_path / "g")).collect()}
     assert groups == {(10.0, 90.0): 2.0, (None, 80.0): 3.0}
 
@@ -176,9 +176,9 @@ def test_scoring_stream_scores_each_sample_once_across_restarts(spark, tmp_path)
     out, ckpt = str(tmp_path / "scored"), str(tmp_path / "ckpt")
     for i, rows in enumerate(batches[:2]):
         land_samples(rows, i)
-    ss.score_new_samples(model, read_landing(spark, folder + "/*", stream_schema), out, ckpt)
+    ss.score_new_samples(model, read_landing(spark, folder + "/*", stream_schema, files_per_batch=1), out, ckpt)
     land_samples(batches[2], 2)
-    ss.score_new_samples(model, read_landing(spark, folder + "/*", stream_schema), out, ckpt)
+    ss.score_new_samples(model, read_landing(spark, folder + "/*", stream_schema, files_per_batch=1), out, ckpt)
     got = {r.sample_id: r.prediction for r in read_snapshot(spark, out).collect()}
     assert read_snapshot(spark, out).count() == 4
     assert got == {1: 0.0, 2: 1.0, 3: None, 4: 1.0}
@@ -190,8 +190,8 @@ def test_listing_summary_resumes_without_recounting(spark, tmp_path):
     schema = spark.createDataFrame([], LISTING_SCHEMA).schema
     out, ckpt = str(tmp_path / "summary"), str(tmp_path / "ckpt")
     spark.createDataFrame([(1, 10.0, 90.0, 2.0), (2, 30.0, 80.0, 3.0)], LISTING_SCHEMA).coalesce(1).write.parquet(f"{folder}/b0")
-    sl.price_summary(read_landing(spark, folder + "/*", schema), out, ckpt)
+    sl.price_summary(read_landing(spark, folder + "/*", schema, files_per_batch=1), out, ckpt)
     spark.createDataFrame([(1, 10.0, 90.0, 2.0), (3, None, 70.0, 1.0)], LISTING_SCHEMA).coalesce(1).write.parquet(f"{folder}/b1")
-    sl.price_summary(read_landing(spark, folder + "/*", schema), out, ckpt)
+    sl.price_summary(read_landing(spark, folder + "/*", schema, files_per_batch=1), out, ckpt)
     row = read_snapshot(spark, out).first()
     assert (row.min_price, row.max_price, row.row_count) == (10.0, 30.0, 2)
