@@ -196,7 +196,7 @@ def _link_all(members: DataFrame, held: DataFrame, percent: int) -> DataFrame:
         nodes = reliable_checkpoint(nodes.select(columns))
         while not nodes.isEmpty():
             groups = nodes.select("node", "part", "set_id").join(held, "set_id").groupBy("node", "part")
-            found = reliable_checkpoint(groups.applyInArrow(lambda g: _links(g, percent), "a bigint, b bigint").distinct())
+            found = groups.applyInArrow(lambda g: _links(g, percent), "a bigint, b bigint")
             roots = connected_components(roots.toDF("a", "b").unionByName(found))
             if nodes.where(~F.col("ends")).isEmpty():
                 break
