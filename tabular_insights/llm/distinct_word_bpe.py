@@ -108,9 +108,7 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for n, (doc_ids, texts) in enumerate(_blocks(batches)):
-            codes: dict[str, int] = {}
-            positions = [np.array([codes.setdefault(w, len(codes)) for w in words_of(t)], dtype="<u4") for t in texts]
+        for n, (doc_ids, positions, codes) in enumerate(_blocks(batches)):
             sizes = [len(p) for p in positions]
             found = np.concatenate(positions)
             counts = np.bincount(found)
@@ -196,16 +194,20 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     return encoded.mapInArrow(decode, "doc_id bigint, n_tokens bigint, ids binary, text string")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
-    """Ids and texts of consecutive documents of about ``BLOCK_CHARS`` characters together."""
-    doc_ids, texts, size = [], [], 0
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray], dict[str, int]]]:
+    """Consecutive documents of about ``BLOCK_CHARS`` characters together.
+
+    Yields their ids, the codes of each one's words in order, and the code of every word.
+    """
+    doc_ids, positions, codes, size = [], [], {}, 0
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            doc_ids.append(doc_id)
-            texts.append(text)
+        for doc_id, value in zip(batch["doc_id"], batch["text"]):
+            text = value.as_py()
+            doc_ids.append(doc_id.as_py())
+            positions.append(np.array([codes.setdefault(w, len(codes)) for w in words_of(text)], dtype="<u4"))
             size += len(text)
             if size >= BLOCK_CHARS:
-                yield doc_ids, texts
-                doc_ids, texts, size = [], [], 0
-    if texts:
-        yield doc_ids, texts
+                yield doc_ids, positions, codes
+                doc_ids, positions, codes, size = [], [], {}, 0
+    if positions:
+        yield doc_ids, positions, codes

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in runs of about this many bytes, which bounds the memory of the work arrays.
-RUN_BYTES = 2_000_000
+RUN_BYTES = 500_000
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
