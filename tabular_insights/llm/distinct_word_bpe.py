@@ -25,7 +25,7 @@ from tabular_insights.llm.common import whole_text
 
 #: The split pattern that byte-level rank files are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A block's documents hold about this many characters together.
+#: By default, a block's documents hold about this many characters together.
 BLOCK_CHARS = 16_000_000
 #: A space starts a word only between characters that aren't white space.
 _WIDE_GAP = re.compile(r"\s | \s")
@@ -93,12 +93,13 @@ def _numbers(planes: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(np.asarray(planes).reshape(4, -1).T).view("<u4").ravel()
 
 
-def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) for every row of ``docs``.
 
     Ids are those of the tiktoken library for the rank file. A null text is empty and has no ids.
     Repeated rows and null or repeated doc_ids each keep a row of their own; other columns are
-    ignored.
+    ignored. Smaller blocks need less memory in a task and shuffle more, as each block asks for its
+    own distinct words.
 
     ``docs`` should come from stored files or a checkpoint: a task that runs again after a lost
     executor must see the same rows in the same order, because blocks are numbered by them.
@@ -108,7 +109,7 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for n, (doc_ids, positions, codes) in enumerate(_blocks(batches)):
+        for n, (doc_ids, positions, codes) in enumerate(_blocks(batches, block_chars)):
             sizes = [len(p) for p in positions]
             found = np.concatenate(positions)
             counts = np.bincount(found)
@@ -119,7 +120,7 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
             number[order] = np.arange(1, len(order) + 1)
             number[counts == 1] = 0
             words = pa.array(codes, pa.large_string()).take(pa.array(order))
-            homes = np.array([zlib.crc32(w.encode()) % parts for w in codes])[order]
+            homes = np.fromiter((zlib.crc32(w.encode()) % parts for w in codes), np.int64, len(codes))[order]
             packed = [_pack(
                 doc_id=pa.array(doc_ids, pa.int64()),
                 size=np.array(sizes, dtype="<u4"),
@@ -185,7 +186,7 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """Add ``n_tokens`` and the decoded ``text`` to the rows that ``encode_documents`` returns."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(first, 1000) for b in batches for first in range(0, len(b), 1000)):
             ids = [np.frombuffer(x, dtype="<u4") for x in batch["ids"].to_pylist()]
             texts = pa.array([join_by_id(x, token_bytes(ranks)).decode() for x in ids], pa.string())
             counts = pa.array([len(x) for x in ids], pa.int64())
@@ -194,8 +195,8 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     return encoded.mapInArrow(decode, "doc_id bigint, n_tokens bigint, ids binary, text string")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray], dict[str, int]]]:
-    """Consecutive documents of about ``BLOCK_CHARS`` characters together.
+def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[tuple[list, list[np.ndarray], dict[str, int]]]:
+    """Consecutive documents of about ``block_chars`` characters together.
 
     Yields their ids, the codes of each one's words in order, and the code of every word.
     """
@@ -206,7 +207,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.n
             doc_ids.append(doc_id.as_py())
             positions.append(np.array([codes.setdefault(w, len(codes)) for w in words_of(text)], dtype="<u4"))
             size += len(text)
-            if size >= BLOCK_CHARS:
+            if size >= block_chars:
                 yield doc_ids, positions, codes
                 doc_ids, positions, codes, size = [], [], {}, 0
     if positions:
