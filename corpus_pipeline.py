@@ -18,6 +18,9 @@ from tabular_insights.llm.near_duplicates import drop_near_duplicates
 from tabular_insights.llm.private_data import sanitise
 from tabular_insights.llm.source_mix import mix_sources, take_mix
 
+#: Python workers keep much of the memory that they once took. Small blocks leave it to other stages.
+BLOCK_CHARS = 4_000_000
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents whose language is clear."""
@@ -43,7 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the texts by byte-level BPE: doc_id, n_tokens, ids and the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return decode_documents(encode_documents(docs, ranks), ranks)
+    return decode_documents(encode_documents(docs, ranks, BLOCK_CHARS), ranks)
 
 
 STAGES = [
