@@ -7,12 +7,14 @@ product; queries that count occurrences remove copies first.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tabular_insights.functions import utc_date, with_csv_fields
 from tabular_insights.operators.ranking import global_rank, top_k, top_k_per_group
-from tabular_insights.sources.baskets import distinct_baskets, parse_basket_lines
+from tabular_insights.sources.baskets import distinct_baskets, parse_basket_lines, parsed_items
 
 
 def by_frequency() -> list:
@@ -159,10 +161,27 @@ def late_line_report(lines: DataFrame, late_after_hours: float = 24.0) -> DataFr
 def preview_baskets(lines: DataFrame, n: int = 5) -> DataFrame:
     """Up to ``n`` different parsed baskets, in no stated order.
 
-    Reads only the first few stored lines; the whole export is deduplicated only when those
-    few lines are mostly copies of one another.
+    Only the ``n`` lines shown are parsed.
     """
-    head = parse_basket_lines(lines.limit(4 * n)).select("line_id", "items").limit(n)
-    if head.count() == n:
-        return head
-    return parse_basket_lines(lines).select("line_id", "items").limit(n)
+    return parsed_items(distinct_baskets(lines.select("line_id", "line")).limit(n)).select("line_id", "items")
+
+
+@F.pandas_udf(StringType())
+def _composed(names: pd.Series) -> pd.Series:
+    """Names in composed Unicode form (NFC), which Spark has no function for."""
+    return names.str.normalize("NFC")
+
+
+def merged_spellings(lines: DataFrame) -> DataFrame:
+    """Products merged over spellings that differ only in case, outer spaces or Unicode form.
+
+    ``product`` is the most purchased spelling (ties: first in code-point order), ``spellings``
+    lists all of them in order, and ``n`` counts the purchases under any. Only distinct names
+    reach Python.
+    """
+    names = product_frequency(lines).withColumn("name", F.trim(F.lower(_composed("product"))))
+    return names.groupBy("name").agg(
+        F.min_by("product", F.struct(-F.col("n"), "product")).alias("product"),
+        F.array_sort(F.collect_list("product")).alias("spellings"),
+        F.sum("n").alias("n"),
+    ).drop("name")

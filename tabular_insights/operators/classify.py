@@ -85,3 +85,23 @@ def predict_names(model: SoftmaxModel, df: DataFrame, out: str = "predicted_clas
     """``df`` with the predicted label text, mapped back through the label dictionary."""
     indexed = predict(model, df)
     return indexed.withColumn(out, model.label_of(F.col("prediction")))
+
+
+def class_metrics(scored: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of every label in ``dictionary``, with the counts behind them.
+
+    ``scored`` holds ``label_index`` and ``prediction`` of test rows. A ratio is null where its
+    denominator is zero.
+    """
+    actual = scored.groupBy("label_index").agg(
+        F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("prediction") == F.col("label_index")).alias("n_correct")
+    )
+    predicted = scored.groupBy(F.col("prediction").alias("label_index")).agg(F.count(F.lit(1)).alias("n_predicted"))
+    counts = ["n_test", "n_predicted", "n_correct"]
+    rows = dictionary.select("label", "label_index").join(actual, "label_index", "left").join(predicted, "label_index", "left")
+    return rows.fillna(0, counts).select(
+        "label", "label_index", *counts,
+        F.try_divide("n_correct", "n_predicted").alias("precision"),
+        F.try_divide("n_correct", "n_test").alias("recall"),
+        F.try_divide(2 * F.col("n_correct"), F.col("n_test") + F.col("n_predicted")).alias("f1"),
+    )

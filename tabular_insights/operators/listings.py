@@ -127,3 +127,18 @@ def summary_from_partials(groups: DataFrame, rating_col: str = "review_scores_ra
         F.try_divide(F.sum("premium_bedrooms_sum"), F.sum("premium_bedrooms_n")).alias("avg_bedrooms"),
         F.min_by("capacity", first_key).alias("capacity"),
     )
+
+
+def area_prices(listings: DataFrame) -> DataFrame:
+    """Listings, priced listings and exact price quartiles per area and room type.
+
+    Areas are compared without case and outer spaces; a missing area is one of its own. Quartiles
+    interpolate between neighbouring prices and are null where no listing shows a price.
+    """
+    rows = listings.select("listing_id", "neighbourhood", "room_type", "price").dropDuplicates(["listing_id"])
+    quartiles = F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    groups = rows.groupBy(F.trim(F.lower("neighbourhood")).alias("area"), "room_type").agg(
+        F.count(F.lit(1)).alias("n_listings"), F.count("price").alias("n_priced"), quartiles.alias("quartiles")
+    )
+    names = ["price_q1", "price_median", "price_q3"]
+    return groups.select("area", "room_type", "n_listings", "n_priced", *[F.get("quartiles", F.lit(i)).alias(c) for i, c in enumerate(names)])

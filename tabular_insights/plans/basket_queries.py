@@ -25,6 +25,16 @@ def run_basket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basket_report(_lines(spark, tables_dir), outputs)
 
 
+def product_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products merged over their spellings, to clean the catalogue."""
+    return ops.merged_spellings(_lines(spark, tables_dir))
+
+
+MERGED_SPELLINGS_SQL = f"""WITH {FREQUENCY_CTE}
+SELECT arg_min(product, (-n, product)) AS product, list_sort(list(product)) AS spellings, CAST(sum(n) AS BIGINT) AS n
+FROM frequency GROUP BY trim(lower(nfc_normalize(product)), ' ')"""
+
+
 def parsed_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One parsed basket per distinct line."""
     return parse_basket_lines(_lines(spark, tables_dir))

@@ -31,6 +31,9 @@ QUERIES = {
     "basket_size_distribution": basket_queries.basket_sizes,
     "store_daily_baskets": basket_queries.store_days,
     "late_line_report": basket_queries.late_lines,
+    "merged_product_spellings": basket_queries.product_spellings,
+    "area_price_report": listing_queries.prices_by_area,
+    "evaluate_classifier": sample_queries.holdout_metrics,
     "read_sample_csv": sample_queries.read_samples,
     "read_sample_csv_inferred": sample_queries.read_samples_inferred,
     "sample_count": sample_queries.count_samples,

@@ -22,6 +22,7 @@ from tabular_insights.operators.samples import (
     keyed_split,
     label_dictionary,
     ordered_labels,
+    random_split,
     sample_count,
     split_sizes,
     usable,
@@ -52,7 +53,8 @@ def flower_classifier(
 ) -> tuple[DataFrame, ClassifierRun]:
     """Run the project's classifier job; returns (``sample_id``, ``Class``) and a run report.
 
-    ``samples`` are typed sample rows (see :func:`tabular_insights.sources.sample_rows`).
+    ``samples`` are typed sample rows (see :func:`tabular_insights.sources.sample_rows`). Rows with
+    a ``line_id`` are split by it; rows read from plain files have none and are split at random.
     Usable rows feed the label count, the trial fit and the final fit, so they are persisted
     for the length of the job.
     """
@@ -64,7 +66,10 @@ def flower_classifier(
     rows = _labelled(samples).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run.labels = ordered_labels(label_dictionary(rows))
-        flagged = keyed_split(rows, seed=seed, train_percent=train_percent)
+        if "line_id" in rows.columns:
+            flagged = keyed_split(rows, seed=seed, train_percent=train_percent)
+        else:
+            flagged = random_split(rows, train_percent / 100, seed)
         sizes = split_sizes(flagged).first()
         run.n_train, run.n_test = sizes["n_train"], sizes["n_test"]
         log.info("split: %d training rows, %d test rows", run.n_train, run.n_test)

@@ -177,3 +177,14 @@ def capacity_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SELECT_CAPACITY_COLUMNS_SQL = "SELECT accommodates, price, review_scores_rating FROM listings"
+
+
+def prices_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price quartiles per area and room type, however hosts typed the area."""
+    return ops.area_prices(_listings(spark, tables_dir))
+
+
+AREA_PRICES_SQL = """SELECT trim(lower(neighbourhood), ' ') AS area, room_type, CAST(count(*) AS BIGINT) AS n_listings,
+  CAST(count(price) AS BIGINT) AS n_priced, quantile_cont(price, 0.25) AS price_q1,
+  quantile_cont(price, 0.5) AS price_median, quantile_cont(price, 0.75) AS price_q3
+FROM (SELECT DISTINCT ON (listing_id) * FROM listings) GROUP BY ALL"""

@@ -169,6 +169,11 @@ def holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("line_id", "label_index", "probability", "prediction")
 
 
+def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the trial model does on the test rows, per class."""
+    return classify.class_metrics(holdout_scores(spark, tables_dir), ops.label_dictionary(_labelled(spark, tables_dir)))
+
+
 def class_index_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New samples with the L1 model's predicted label index."""
     model = fit_sample_model(spark, tables_dir, "l1")

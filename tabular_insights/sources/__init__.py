@@ -12,6 +12,7 @@ from tabular_insights.sources.samples import (
     SAMPLE_COLUMNS,
     read_csv,
     read_csv_inferred,
+    read_samples,
     sample_rows,
     sample_rows_inferred,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "read_csv_inferred",
     "read_lines",
     "read_parquet",
+    "read_samples",
     "sample_rows",
     "sample_rows_inferred",
 ]

@@ -33,21 +33,26 @@ def read_csv_inferred(spark: SparkSession, path: str, names: list[str] = SAMPLE_
     return spark.read.csv(path, header=False, inferSchema=True).toDF(*names)
 
 
-def _fields(lines: DataFrame, line_col: str) -> DataFrame:
+def read_samples(spark: SparkSession, path: str) -> DataFrame:
+    """Read headerless sample CSV files by the rules of :func:`sample_rows`; the rows have no ``line_id``."""
+    return sample_rows(spark.read.text(path), "value", keep=[])
+
+
+def _fields(lines: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     text = strip_line_ending(F.col(line_col))
-    return with_csv_fields(lines.where(text != ""), line_col, "_f", keep=["line_id"])
+    return with_csv_fields(lines.where(text != ""), line_col, "_f", keep=keep)
 
 
-def sample_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Typed samples from CSV lines: ``line_id``, four double measures and ``class``.
+def sample_rows(lines: DataFrame, line_col: str = "line", keep: list[str] = ["line_id"]) -> DataFrame:
+    """Typed samples from CSV lines: the columns ``keep``, four double measures and ``class``.
 
     A measure that is not a plain decimal number is null; an empty class is null; the class is
     otherwise kept exactly as written.
     """
-    fields = _fields(lines, line_col)
+    fields = _fields(lines, line_col, keep)
     measures = [plain_decimal(F.get(F.col("_f"), i)).alias(c) for i, c in enumerate(MEASURES)]
     label = F.nullif(F.get(F.col("_f"), len(MEASURES)), F.lit("")).alias("class")
-    return fields.select("line_id", *measures, label)
+    return fields.select(*keep, *measures, label)
 
 
 def sample_rows_inferred(lines: DataFrame, line_col: str = "line", names: list[str] = SAMPLE_COLUMNS) -> DataFrame:
@@ -56,7 +61,7 @@ def sample_rows_inferred(lines: DataFrame, line_col: str = "line", names: list[s
     One aggregate pass decides, per column, whether every non-empty value is a plain decimal
     number (then the column is double) or not (then it stays string). Empty fields are null.
     """
-    fields = _fields(lines, line_col)
+    fields = _fields(lines, line_col, ["line_id"])
     raw = fields.select(
         "line_id", *[F.nullif(F.get(F.col("_f"), i), F.lit("")).alias(c) for i, c in enumerate(names)]
     )

@@ -28,6 +28,7 @@ CASES = [
     (bq.basket_sizes, bq.BASKET_SIZE_DISTRIBUTION_SQL),
     (bq.store_days, bq.STORE_DAILY_BASKETS_SQL),
     (bq.late_lines, bq.LATE_LINE_REPORT_SQL),
+    (bq.product_spellings, bq.MERGED_SPELLINGS_SQL),
     (bq.product_list_file, bq.PRODUCT_LIST_SQL),
     (bq.product_count_file, bq.PRODUCT_COUNT_FILE_SQL),
     (bq.top_products_file, bq.TOP_PRODUCTS_FILE_SQL),
@@ -46,6 +47,7 @@ CASES = [
     (lq.price_summary_file, lq.PRICE_SUMMARY_SQL),
     (lq.premium_averages_file, lq.PREMIUM_AVERAGES_SQL),
     (lq.capacity_file, lq.CAPACITY_FILE_SQL),
+    (lq.prices_by_area, lq.AREA_PRICES_SQL),
     (lq.capacity_columns, lq.SELECT_CAPACITY_COLUMNS_SQL),
     (sq.read_samples, sq.READ_SAMPLE_CSV_SQL),
     (sq.count_samples, sq.SAMPLE_COUNT_SQL),
