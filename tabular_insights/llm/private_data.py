@@ -1,8 +1,8 @@
 """Find and remove personal data, and the terms that would give it away.
 
-Addresses, card and phone numbers are found by pattern. A value that several different texts hold
-is a protected entity, and the corpus tells how strongly a term reveals it: the pointwise mutual
-information of term and entity, as a share of the entity's own information content. In documents
+Addresses, card and phone numbers are found by pattern. Each value is a protected entity, and the
+corpus tells how strongly a term reveals it: the pointwise mutual information of term and entity,
+less a discount for few texts, as a share of the entity's own information content. In documents
 with the entity, terms above one threshold are replaced by a general word, and those above a
 higher one are removed. Everything is done with DataFrame functions.
 """
@@ -108,30 +108,39 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     return reliable_checkpoint(rows.select("doc_id", F.xxhash64("text").alias("text_id"), base.alias("base")))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, generalise: float = 0.75, remove: float = 0.95, min_texts: int = 5) -> DataFrame:
+def revealing_terms(docs: DataFrame, found: DataFrame, generalise: float = 0.75, remove: float = 0.95) -> DataFrame:
     """Terms that reveal an entity of their document: doc_id, text_id, term and ``removed``.
 
-    ``found`` comes from ``find_private_data(docs)``. Entities and terms need ``min_texts``
-    documents together, and the entity as many different texts, since fewer are no evidence.
-    Counts cover every document. Terms are runs of letters and digits in lower case.
+    ``found`` comes from ``find_private_data(docs)``. Every entity takes part. A term that ``t``
+    different texts share with it counts for 1 / t² nats less: one text alone is weak evidence,
+    and from about five on the discount hardly matters. Counts cover every document. Terms are
+    runs of letters and digits in lower case.
     """
-    entities = found.where(F.size("base") > 0).select("doc_id", "text_id", F.explode(F.array_distinct(F.transform("base", _entity))).alias("entity"))
-    known = entities.groupBy("entity", "text_id").count().groupBy("entity").agg(
-        F.sum("count").alias("entity_docs"), F.count("*").alias("n_texts")
-    ).where(F.col("n_texts") >= min_texts)
-    holders = reliable_checkpoint(entities.join(known, "entity").select("doc_id", "text_id", "entity", "entity_docs"))
+    holding = found.where(F.size("base") > 0)
+    # Copies of a text have the same terms and entities, so one of them stands for all.
+    texts = holding.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("base").alias("base"))
+    entities = texts.select("doc_id", "text_id", "copies", F.explode(F.array_distinct(F.transform("base", _entity))).alias("entity"))
+    # Entities of the same texts are revealed by the same terms, and are taken as one.
+    known = entities.groupBy("entity").agg(
+        F.sum("copies").alias("entity_docs"), F.sum(F.col("text_id").cast("decimal(20,0)")).alias("group")
+    )
+    holders = reliable_checkpoint(entities.join(known, "entity").select("doc_id", "text_id", "copies", "group", "entity_docs").distinct())
     rows = docs.select("doc_id", whole_text().alias("text")).withColumn("terms", F.array_distinct(F.split(F.lower("text"), _GAP)))
     own = (
         rows.join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select("doc_id", F.xxhash64("text").alias("text_id"), F.explode("terms").alias("term")).where("term != ''")
+        .select("doc_id", F.xxhash64("text").alias("text_id"), "terms").distinct()
+        .select("doc_id", "text_id", F.explode("terms").alias("term")).where("term != ''")
     )
     together = own.join(holders, ["doc_id", "text_id"])
-    joint = together.groupBy("entity", "entity_docs", "term").agg(F.count("*").alias("joint")).where(F.col("joint") >= min_texts)
+    joint = together.groupBy("group", "entity_docs", "term").agg(F.sum("copies").alias("joint"), F.count("*").alias("n_texts"))
     spread = rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
     n = F.lit(found.count())
-    shown = F.log(n * F.col("joint") / (F.col("entity_docs") * F.col("term_docs"))) / F.log(n / F.col("entity_docs"))
-    revealing = joint.join(spread, "term").withColumn("shown", shown).where(F.col("shown") >= generalise).select("entity", "term", "shown")
-    return together.join(revealing, ["entity", "term"]).groupBy("doc_id", "text_id", "term").agg((F.max("shown") >= remove).alias("removed"))
+    shared = F.log(n * F.col("joint") / (F.col("entity_docs") * F.col("term_docs"))) - 1 / (F.col("n_texts") * F.col("n_texts"))
+    # Nothing reveals an entity that all documents hold: its information content is zero.
+    shown = F.try_divide(shared, F.log(n / F.col("entity_docs")))
+    revealing = joint.join(spread, "term").withColumn("shown", shown).where(F.col("shown") >= generalise).select("group", "term", "shown")
+    by_text = together.join(revealing, ["group", "term"]).groupBy("text_id", "term").agg((F.max("shown") >= remove).alias("removed"))
+    return holding.select("doc_id", "text_id").distinct().join(by_text, "text_id").select("doc_id", "text_id", "term", "removed")
 
 
 def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:

@@ -102,6 +102,20 @@ def test_terms_that_reveal_an_entity(spark):
     assert "Zebulon" not in " ".join(r.text for r in sanitise(documents(spark, *about, *other)).collect())
 
 
+def test_terms_that_reveal_an_entity_of_few_texts(spark):
+    # Made-up people, each beside an address that one to four texts hold, and one in exact copies.
+    names = {1: "Anselma", 2: "Bertrada", 3: "Clothilde", 4: "Dagobert"}
+    about = [f"note {i} from {name}: p{n}@mail.example" for n, name in names.items() for i in range(n)]
+    about += ["note 1 from Ermentrud: e@mail.example"] * 3
+    docs = documents(spark, *about, *[f"note {i % 20} from anyone, number {i % 9}" for i in range(400)])
+    rows = {r.doc_id: r for r in private_spans(docs).collect()}
+    hidden = [[text[t.start : t.end] for t in rows[i].terms] for i, text in enumerate(about)]
+    assert hidden == [[name] for n, name in names.items() for _ in range(n)] + [["Ermentrud"]] * 3
+    assert not any(rows[i].terms for i in range(len(about), len(rows)))
+    # Where every document holds the address, no term can reveal it.
+    assert [r.terms for r in private_spans(documents(spark, "Anselma a@mail.example")).collect()] == [[]]
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = read_table(spark, f"{data_dir}/sf0.01", "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
