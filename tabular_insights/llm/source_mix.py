@@ -1,9 +1,9 @@
 """Mix documents of several sources to target weights.
 
 Each source has a target size in words. Its documents are dealt to shards and put in line there
-by a seeded hash. The mix is counted in blocks of equally many words; the Sainte-Laguë method
-gives every shard of every source a whole number of blocks, and these are taken from the front
-of the shard's line, starting again at its end.
+by a seeded hash. A source's target is counted in blocks of equally many words; the Sainte-Laguë
+method deals them to the source's shards, and the last block is cut so that the target is met to
+the word. What a shard gives is taken from the front of its line, starting again at its end.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tabular_insights.config import reliable_checkpoint
 from tabular_insights.llm.common import WORD, whole_text
 
-#: The mix is divided into about this many blocks.
-BLOCKS = 100_000
+#: A source's target is divided into about this many blocks for each of its shards.
+SHARD_BLOCKS = 100
 #: A shard holds about this many words, and there are about ``MAX_SHARDS`` shards at most.
 SHARD_WORDS, MAX_SHARDS = 200_000, 4096
 
@@ -63,6 +63,23 @@ def sainte_lague(votes: list[float], seats: int, limits: list[int]) -> list[int]
     return held
 
 
+def shard_quotas(target: int, sizes: list[int], max_repeats: int) -> list[int]:
+    """Share a source's target among its shards by size: whole blocks, and the exact rest.
+
+    No shard gives more than ``max_repeats`` times its size; the target must not ask for more.
+    """
+    block = max(1, target // (SHARD_BLOCKS * max(1, len(sizes))))
+    limits = [max_repeats * size for size in sizes]
+    held = sainte_lague(sizes, target // block, [-(-limit // block) for limit in limits])
+    quotas = [min(blocks * block, limit) for blocks, limit in zip(held, limits)]
+    rest = target - sum(quotas)
+    for i, limit in enumerate(limits):
+        more = min(rest, limit - quotas[i])
+        quotas[i] += more
+        rest -= more
+    return quotas
+
+
 def mix_sources(
     docs: DataFrame,
     weigh: Callable[[list[str | None]], dict[str | None, float]] = cycled_weights,
@@ -73,9 +90,9 @@ def mix_sources(
     """How many words of each row of ``docs`` (doc_id, text, source) the mix takes.
 
     Returns doc_id, size, source_size, target and taken, where ``taken`` counts repeats. The mix
-    has ``share`` times the words of all documents. Only the last document that a shard gives is
-    taken in part. Null texts have no words; a null source is a source. Rows with a null doc_id
-    or repeated rows are mixed like any others. One row per source and shard, at most
+    has ``share`` times the words of all documents, and each source its target, rounded to whole
+    words. Only the last document that a shard gives is taken in part. Null texts have no words; a
+    null source is a source. Rows with a null doc_id or repeated rows are mixed like any others. One row per source and shard, at most
     ``MAX_SHARDS`` and one more per source, is gathered to deal the blocks.
     """
     spark = docs.sparkSession
@@ -91,14 +108,15 @@ def mix_sources(
     )
     dealt = rows.join(sources, rows["source"].eqNullSafe(sources["source"])).drop(sources["source"])
     dealt = dealt.withColumn("place", place).withColumn("shard", F.pmod("place", "shards").cast("int"))
-    shards = dealt.groupBy("source", "shard").agg(F.sum("size").alias("size")).collect()
-    block = max(1, round(share * total / BLOCKS))
-    votes = [targets[r["source"]] * r["size"] / max(1, sizes[r["source"]]) for r in shards]
-    quotas = sainte_lague(votes, round(sum(votes) / block), [-(-max_repeats * r["size"] // block) for r in shards])
-    takes = spark.createDataFrame(
-        [(r["source"], r["shard"], r["size"], min(q * block, max_repeats * r["size"])) for r, q in zip(shards, quotas)],
-        "of_source string, of_shard int, shard_size bigint, quota bigint",
-    )
+    shards: dict = {s: [] for s in sizes}
+    for r in dealt.groupBy("source", "shard").agg(F.sum("size").alias("size")).collect():
+        shards[r["source"]].append((r["shard"], r["size"]))
+    quotas = []
+    for source, own in shards.items():
+        own.sort()
+        shares = shard_quotas(round(targets[source]), [size for _, size in own], max_repeats)
+        quotas += [(source, shard, size, quota) for (shard, size), quota in zip(own, shares)]
+    takes = spark.createDataFrame(quotas, "of_source string, of_shard int, shard_size bigint, quota bigint")
     line = Window.partitionBy("source", "shard").orderBy("place", "doc_id", "size")
     begin = F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     rounds = F.expr("quota div greatest(shard_size, 1)")

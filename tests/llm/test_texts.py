@@ -9,7 +9,7 @@ from tabular_insights.llm.language_id import fit_languages, identify_languages,
 from tabular_insights.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tabular_insights.llm.private_data import private_spans, sanitise
 from tabular_insights.llm.quality import score_quality
-from tabular_insights.llm.source_mix import mix_sources, sainte_lague, take_mix, target_sizes
+from tabular_insights.llm.source_mix import mix_sources, sainte_lague, shard_quotas, take_mix, target_sizes
 
 DOCS = "doc_id bigint, text string, source string, component_id int, nodes string"
 
@@ -146,6 +146,15 @@ def test_mix_meets_targets(spark, data_dir):
     assert sorted(mix.collect()) == sorted(mix_sources(docs).collect())
 
 
+def test_mix_keeps_a_small_source_beside_a_large_one(spark):
+    large = spark.range(200).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 50_000).alias("text"), F.lit("large").alias("source"))
+    docs = large.union(spark.createDataFrame([(1000 + i, "a b c d", "small") for i in range(3)], large.schema))
+    mix = mix_sources(docs)
+    assert [r.taken for r in mix.where("doc_id >= 1000").collect()] == [12, 12, 12]
+    assert mix.agg(F.sum("taken")).first()[0] == 200 * 50_000 + 12
+    assert take_mix(docs, mix).where("source = 'small'").count() == 9
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d", None), (1, "a b c d", None), (2, None, "x"), (None, "e f", "y")], "doc_id bigint, text string, source string")
     mix = mix_sources(docs)
@@ -155,6 +164,8 @@ def test_mix_of_odd_rows(spark):
 
 
 def test_apportionment():
+    assert shard_quotas(1_000_003, [400_000, 100_000], 3) == [800_003, 200_000]
+    assert shard_quotas(14, [4, 1, 0], 3) == [11, 3, 0] and shard_quotas(0, [4], 3) == [0]
     assert sainte_lague([53, 24, 23], 7, [9, 9, 9]) == [3, 2, 2]
     assert sainte_lague([53, 24, 23], 7, [1, 9, 9]) == [1, 3, 3]
     assert target_sizes({"a": 10, "b": 100}, {"a": 5, "b": 1}, 110, 3) == {"a": 30.0, "b": 80.0}
