@@ -80,14 +80,9 @@ def find_spans(text: Column, kind: str) -> Column:
     return F.when(_holds(text, kind), F.filter(spans, lambda s: is_valid(kind, s["value"]))).otherwise(empty)
 
 
-def mask(text: Column, kind: str) -> Column:
-    """The text with every valid match of a kind replaced by the kind's name in brackets."""
-    around, matches = _cut(text, PATTERNS[kind])
-
-    def rejoin(before: Column, value: Column) -> Column:
-        return F.concat(before, F.when(value.isNull(), "").when(is_valid(kind, value), f"[{kind.upper()}]").otherwise(value))
-
-    return F.when(_holds(text, kind), F.array_join(F.zip_with(around, matches, rejoin), "")).otherwise(text)
+def base_spans(text: Column) -> Column:
+    """Matches of all kinds in the order of the text, as ``find_spans`` gives them."""
+    return F.array_sort(F.concat(*[find_spans(text, kind) for kind in KINDS]))
 
 
 def _entity(span: Column) -> Column:
@@ -104,8 +99,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     One row for every row of ``docs`` (doc_id, text); a null text is empty.
     """
     rows = docs.select("doc_id", whole_text().alias("text"))
-    base = F.array_sort(F.concat(*[find_spans(F.col("text"), kind) for kind in KINDS]))
-    return reliable_checkpoint(rows.select("doc_id", F.xxhash64("text").alias("text_id"), base.alias("base")))
+    return reliable_checkpoint(rows.select("doc_id", F.xxhash64("text").alias("text_id"), base_spans(F.col("text")).alias("base")))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, generalise: float = 0.75, remove: float = 0.95) -> DataFrame:
@@ -173,7 +167,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and revealing terms taken out of ``text``; other columns stay.
 
-    Personal data becomes the name of its kind in brackets. A revealing term becomes ``[TERM]``,
+    Personal data becomes the name of its kind in brackets, and matches that overlap become one. A revealing term becomes ``[TERM]``,
     or nothing if it says as much as the entity itself. A null text stays null.
     """
     terms = revealing_terms(docs, find_private_data(docs))
@@ -181,10 +175,33 @@ def sanitise(docs: DataFrame) -> DataFrame:
     by_doc = terms.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_id").alias("of_text")).agg(F.collect_list(word).alias("hidden_terms"))
     hidden = (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text"))
     # One step after the other, so that no step's expression is repeated inside the next.
-    result = docs.join(by_doc, hidden, "left")
-    for kind in ("card", "phone", "ip", "email"):
-        result = result.withColumn("text", mask(F.col("text"), kind))
-    return result.withColumn("text", _without_terms(F.col("text"))).select(docs.columns)
+    result = docs.join(by_doc, hidden, "left").withColumn("base_spans", base_spans(F.col("text")))
+    result = result.withColumn("text_pieces", _pieces(F.col("text"), F.col("base_spans")))
+    clean = F.transform("text_pieces", lambda p: F.concat(_without_terms(p["before"]), p["mark"]))
+    changed = (F.size("base_spans") > 0) | F.col("hidden_terms").isNotNull()
+    return result.withColumn("text", F.when(changed, F.array_join(clean, "")).otherwise(F.col("text"))).select(docs.columns)
+
+
+def _pieces(text: Column, spans: Column) -> Column:
+    """The text as an array of (before, mark), where marks stand for the spans, given in order.
+
+    Spans that overlap become one, named after the first. The last piece has an empty mark.
+    """
+    marks = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
+    none = F.array().cast("array<struct<before:string,mark:string>>")
+
+    def piece(before: Column, mark: Column) -> Column:
+        return F.array(F.struct(before.alias("before"), mark.alias("mark")))
+
+    def add(state: Column, span: Column) -> Column:
+        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        new = F.when(span["start"] >= state["at"], piece(before, marks[span["kind_no"]])).otherwise(none)
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["pieces"], new).alias("pieces"))
+
+    def close(state: Column) -> Column:
+        return F.concat(state["pieces"], piece(F.substring(text, state["at"] + 1, F.length(text)), F.lit("")))
+
+    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), none.alias("pieces")), add, close)
 
 
 def _without_terms(text: Column) -> Column:

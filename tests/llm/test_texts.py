@@ -92,6 +92,13 @@ def test_private_data_by_pattern(spark):
     assert clean[2].text == "call [PHONE]." and clean[6].text == texts[6]
 
 
+def test_overlapping_private_data_is_masked_as_a_whole(spark):
+    # All addresses and numbers are made up.
+    texts = ["to max+491701234567@mail.example, é user@10.0.0.1 or +491701234567.", "a@b.example c@d.e_x@y.z", "none", None]
+    clean = sanitise(documents(spark, *texts)).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == ["to [EMAIL], é [EMAIL] or [PHONE].", "[EMAIL] [EMAIL][EMAIL]", "none", None]
+
+
 def test_terms_that_reveal_an_entity(spark):
     # A made-up person whose name stands next to one made-up address only.
     about = [f"note {i} from Zebulon: z@mail.example" for i in range(6)]
