@@ -2,7 +2,7 @@
 
 Every tree halves the vectors again and again by the direction between two of them. A query
 opens the leaves of all trees in one order, nearest to its side of the splits first, until they
-hold a given share of all rows; the vectors in them are then compared exactly.
+hold a given share of all rows and enough different ones; these are then compared exactly.
 """
 
 from __future__ import annotations
@@ -39,20 +39,22 @@ class Forest(NamedTuple):
             out[:, t] = node - inner
         return out
 
-    def search_order(self, q: np.ndarray, held: np.ndarray, budget: float) -> list[tuple[int, int]]:
+    def search_order(self, q: np.ndarray, held: np.ndarray, budget: float, k: int) -> list[tuple[int, int]]:
         """Leaves to open for one query: the best of all trees first, until they hold the budget.
 
         A leaf is as good as the worst margin on the way to it, and one queue serves all trees.
+        Whatever the budget, one tree's leaves hold more than ``k`` rows in the end, if there are
+        as many: a tree has each row once, so these are ``k`` others than the query.
         """
         trees, inner, _ = self.direction.shape
         margins = self.direction @ q - self.threshold
-        queue, opened, rows = [(-np.inf, t, 0) for t in range(trees)], [], 0
-        while queue and rows < budget:
+        queue, opened, rows = [(-np.inf, t, 0) for t in range(trees)], [], np.zeros(trees, dtype=np.int64)
+        while queue and (rows.sum() < budget or rows.max() <= k):
             cost, t, node = heapq.heappop(queue)
             if node >= inner:
                 if held[t, node - inner]:
                     opened.append((t, node - inner))
-                    rows += held[t, node - inner]
+                    rows[t] += held[t, node - inner]
                 continue
             margin = margins[t, node]
             heapq.heappush(queue, (max(cost, margin), t, 2 * node + 1))
@@ -103,8 +105,8 @@ def nearest_by_cosine(
 
     Returns query_id, rank, vec_id and the exact cosine as ``score``, largest first, ties to the
     smaller vec_id. ``is_query`` is a condition on vec_id. Leaves are opened until they hold
-    ``search_share`` times all rows, counting a vector once for each tree that offers it: lower it
-    for vectors with few directions, which need less. Splits are fitted on about ``sample_rows``
+    ``search_share`` times all rows, counting a vector once for each tree that offers it, and are
+    sure to hold ``k`` others: lower it for vectors with few directions, which need less. Splits are fitted on about ``sample_rows``
     vectors; every vector is indexed. Vectors that ``usable_vectors`` leaves out, and zero
     vectors, take no part.
     """
@@ -134,7 +136,7 @@ def nearest_by_cosine(
         for batch in batches:
             rows, keys = [], []
             for i, q in enumerate(_unit(matrix(batch["embedding"]))):
-                for tree, leaf in forest.search_order(q, held, search_share * n):
+                for tree, leaf in forest.search_order(q, held, search_share * n, k):
                     for block in range(blocks[tree, leaf]):
                         rows.append(i)
                         keys.append((tree, leaf, block))

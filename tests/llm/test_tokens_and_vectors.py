@@ -116,3 +116,11 @@ def test_forest_finds_nine_of_ten(spark):
     hits = [abs(scores[50 * q, k + 1] - s) < 1e-9 for q, own in enumerate(expected) for k, s in enumerate(own)]
     assert len(rows) == 90 and np.mean(hits) >= 0.9
     assert nearest_by_cosine(table.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("n", [2, 3, 5, 6, 8, 10])
+def test_forest_answers_in_small_tables(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>").coalesce(1)
+    found = nearest_by_cosine(table, F.lit(True)).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(n), min(5, n - 1))
