@@ -2,8 +2,8 @@
 
 Pivots divide queries and data into cells. From each cell's radius follow bounds on every inner
 product between a group of queries and a cell of data. A cell is sent to a group only if its
-upper bound reaches what enough other rows are sure to score. Each pair of group and cell is
-solved on its own.
+upper bound reaches what enough other rows are sure to score. Small groups share one copy of the
+cells that they need. Each pair of such a bundle and a cell is solved on its own.
 """
 
 from __future__ import annotations
@@ -66,16 +66,26 @@ def needed_cells(queries: Cells, data: Cells, k: int) -> list[tuple[int, int]]:
     return needed
 
 
+def bundle_cells(queries: Cells) -> list[int]:
+    """The bundle of each query cell: cells that fill a block together, or one larger cell."""
+    bundles, current, room = [], -1, 0
+    for count in queries.count:
+        if current < 0 or count > room:
+            current, room = current + 1, BLOCK_ROWS
+        bundles.append(current)
+        room -= int(count)
+    return bundles
+
+
 def largest_inner_products(
-    vectors: DataFrame, is_query, k: int = 5, scale: int = 256, cells: int = 48, query_cells: int = 1, sample_rows: int = 20_000
+    vectors: DataFrame, is_query, k: int = 5, scale: int = 256, cells: int = 48, query_cells: int = 48, sample_rows: int = 20_000
 ) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row of ``vectors`` that is a query.
 
     Components x of ``embedding`` count as floor(scale * x). Returns query_id, rank, vec_id and
     the integer ``score``, largest first, ties to the smaller vec_id. ``is_query`` is a condition
     on vec_id. Pivots are drawn from a sample, which affects speed only. More ``query_cells``
-    give tighter bounds and more copies of data where the bounds exclude little. Vectors that
-    ``usable_vectors`` leaves out take no part.
+    give tighter bounds. Vectors that ``usable_vectors`` leaves out take no part.
     """
     spark = vectors.sparkSession
     whole = F.transform("embedding", lambda x: F.floor(x * scale).cast("double"))
@@ -103,12 +113,15 @@ def largest_inner_products(
     rows, data_summary = divide(vectors, data_pivots)
     pairs = needed_cells(query_summary, data_summary, k)
     asked = _targets(spark, [(i, j, data_summary.blocks(j)) for i, j in pairs], "to_cell", "to_block")
-    sent = _targets(spark, [(j, i, query_summary.blocks(i)) for i, j in pairs], "query_cell", "query_block")
+    bundles = bundle_cells(query_summary)
+    needs = sorted({(j, bundles[i], query_summary.blocks(i)) for i, j in pairs})
+    sent = _targets(spark, needs, "bundle", "query_block")
+    bundle = F.array(*[F.lit(b) for b in bundles])[F.col("cell")]
     queries = queries.join(asked, "cell").select(
-        "vec_id", "embedding", F.col("cell").alias("query_cell"), F.col("block").alias("query_block"),
+        "vec_id", "embedding", bundle.alias("bundle"), F.col("block").alias("query_block"),
         F.col("to_cell").alias("cell"), F.col("to_block").alias("block"),
     )
-    keys = ["query_cell", "query_block", "cell", "block"]
+    keys = ["bundle", "query_block", "cell", "block"]
     rows = rows.join(sent, "cell").select("vec_id", "embedding", *keys)
     return best_of(best_in_blocks(queries, rows, keys, k, inner_products, "bigint"), k)
 

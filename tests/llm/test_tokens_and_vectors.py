@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from tabular_insights.config import read_table
 from tabular_insights.llm.common import tokenizer_file
 from tabular_insights.llm.distinct_word_bpe import SPLIT_PATTERN, decode_documents, encode_documents, rank_encoding
+from tabular_insights.llm import voronoi_search
 from tabular_insights.llm.projection_forest import nearest_by_cosine
 from tabular_insights.llm.token_counts import count_tokens
 from tabular_insights.llm.token_files import FrameFile, read_token_files, write_token_files
@@ -106,6 +107,27 @@ def test_products_are_exact(spark):
     assert largest_inner_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_clustered_queries_skip_most_cells(spark, monkeypatch):
+    """Tight clusters whose mean is near zero: queries of one cluster need few cells of the others."""
+    compared = []
+
+    def recorded(queries, data, k, needed=voronoi_search.needed_cells):
+        pairs = needed(queries, data, k)
+        compared.append(sum(int(queries.count[i] * data.count[j]) for i, j in pairs))
+        return pairs
+
+    monkeypatch.setattr(voronoi_search, "needed_cells", recorded)
+    rng = np.random.default_rng(1)
+    centres = np.concatenate([np.eye(8), -np.eye(8)]) * 4
+    x = centres[np.arange(800) % 16] + rng.normal(size=(800, 8)) * 0.02
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    rows = largest_inner_products(table, F.col("vec_id") % 25 == 0).orderBy("query_id", "rank").collect()
+    whole = np.floor(256 * x).astype(int)
+    for i in range(0, 800, 25):
+        assert [r.vec_id for r in rows if r.query_id == i] == best(whole @ whole[i], i)
+    assert compared[0] < 0.5 * 32 * 800
+
+
 def test_forest_finds_nine_of_ten(spark):
     x, table = vectors(spark)
     table = table.unionByName(spark.createDataFrame([(2000, [0.0] * 8, 1)], table.schema))
