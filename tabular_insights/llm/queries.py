@@ -19,6 +19,7 @@ from tabular_insights.config import fresh_dir, read_table
 from tabular_insights.llm.common import tokenizer_file
 from tabular_insights.llm.distinct_word_bpe import encode_documents, join_by_id, token_bytes
 from tabular_insights.llm.language_id import fit_languages, identify_languages
+from tabular_insights.llm.line_index import add_documents, drop_repeated_lines
 from tabular_insights.llm.near_duplicates import near_duplicate_classes
 from tabular_insights.llm.private_data import KINDS, TERM, private_spans
 from tabular_insights.llm.projection_forest import nearest_by_cosine
@@ -129,3 +130,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, with weights 5, 2 and 1 in turn."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many of them an earlier document holds, and a digest of the others."""
+    docs = read_table(spark, tables_dir, "documents")
+    kept = drop_repeated_lines(docs, add_documents(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
