@@ -24,6 +24,7 @@ from tabular_insights.llm.near_duplicates import near_duplicate_classes
 from tabular_insights.llm.private_data import KINDS, TERM, private_spans
 from tabular_insights.llm.projection_forest import nearest_by_cosine
 from tabular_insights.llm.quality import score_quality
+from tabular_insights.llm.source_divergence import audit_sources
 from tabular_insights.llm.source_mix import mix_sources
 from tabular_insights.llm.token_counts import count_tokens
 from tabular_insights.llm.token_files import read_token_files, write_token_files
@@ -137,3 +138,8 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     kept = drop_repeated_lines(docs, add_documents(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabulary of each source is from its language and from the language's other sources."""
+    return audit_sources(read_table(spark, tables_dir, "documents"))
