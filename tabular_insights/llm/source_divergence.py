@@ -42,7 +42,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
         for batch in batches:
             numbers: dict[tuple[str, str], int] = {}
             group = np.array([numbers.setdefault(g, len(numbers)) for g in zip(batch["lang"].to_pylist(), batch["source"].to_pylist())])
-            names = list(numbers)
+            found = []
             for run in text_runs(batch["text"]):
                 starts, ends, hashes = piece_hashes(run.data, SEPARATOR)
                 doc = run.first + np.searchsorted(run.begins, starts, side="right") - 1
@@ -50,20 +50,35 @@ def count_terms(docs: DataFrame) -> DataFrame:
                 keys = mix(hashes ^ mix(group[doc].astype(np.uint64)))
                 order = np.argsort(keys, kind="stable")
                 keys, doc = keys[order], doc[order]
-                new_term = np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)]
-                new_doc = new_term | np.concatenate(([True], doc[1:] != doc[:-1]))[: len(keys)]
-                at = np.flatnonzero(new_term)
-                one, text = order[at], run.data.tobytes()
-                of = [names[g] for g in group[doc[at]]]
-                yield pa.record_batch({
-                    "lang": pa.array([lang for lang, _ in of], pa.string()), "source": pa.array([source for _, source in of], pa.string()),
-                    "term": pa.array([text[a:b].lower() for a, b in zip(starts[one].tolist(), ends[one].tolist())], pa.binary()).cast(pa.string()),
-                    "n": pa.array(np.diff(np.append(at, len(keys)))),
-                    "n_docs": pa.array(np.add.reduceat(new_doc.astype(np.int64), at) if len(at) else at),
-                })
+                at = _changes(keys)
+                new_doc = np.zeros(len(keys), dtype=np.int64)
+                new_doc[at] = new_doc[_changes(doc)] = 1
+                text, one = run.data.tobytes(), order[at]
+                terms = pa.array([text[a:b].lower() for a, b in zip(starts[one].tolist(), ends[one].tolist())], pa.large_binary())
+                found.append((keys[at], group[doc[at]], np.diff(np.append(at, len(keys))), _sums(new_doc, at), terms))
+            keys, of, n, n_docs = (np.concatenate(x) for x in list(zip(*found))[:4])
+            order = np.argsort(keys, kind="stable")
+            at = _changes(keys[order])
+            of, names = pa.array(of[order[at]]), list(numbers)
+            yield pa.record_batch({
+                "lang": pa.array([lang for lang, _ in names], pa.string()).take(of),
+                "source": pa.array([source for _, source in names], pa.string()).take(of),
+                "term": pa.concat_arrays([x[4] for x in found]).take(pa.array(order[at])).cast(pa.large_string()).cast(pa.string()),
+                "n": pa.array(_sums(n[order], at)), "n_docs": pa.array(_sums(n_docs[order], at)),
+            })
 
     found = _named(docs, "text").mapInArrow(count, "lang string, source string, term string, n bigint, n_docs bigint")
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    # Dealt by term alone, so that sums over all sources need no further shuffle.
+    return found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a new value begins."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[: len(values)])
+
+
+def _sums(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, begins) if len(begins) else values
 
 
 def _named(docs: DataFrame, *more: str) -> DataFrame:
@@ -189,11 +204,10 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top_terms: int = 10) -> D
     each other source, summed over terms; those of part ``term`` the ``top_terms`` terms that the
     source uses more than its language and the distance of their shares. Nulls count as ''. Sources without terms count too.
     """
-    counts = reliable_checkpoint(count_terms(docs))
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs"))
-    kept = kept.where(F.col("n_docs") >= min_docs).drop("n_docs")
-    counts = reliable_checkpoint(counts.drop("n_docs").join(kept, ["lang", "term"]))
-    langs = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_n").alias("lang_total"))
+    everywhere = Window.partitionBy("lang", "term")
+    counts = count_terms(docs).withColumn("lang_n", F.sum("n").over(everywhere)).withColumn("n_docs", F.sum("n_docs").over(everywhere))
+    counts = reliable_checkpoint(counts.where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    langs = counts.groupBy("lang").agg(F.count_distinct("term").alias("n_terms"), F.sum("n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = _named(docs).distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     groups = groups.fillna(0, ["total", "n_terms", "lang_total"])
