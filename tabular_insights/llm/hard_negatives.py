@@ -46,14 +46,13 @@ class SortedLists:
             met[fresh] = True
             scores[fresh] = self.x[fresh] @ anchor
             ends = np.where(falling, self.values[:, depth - 1], self.values[:, n - depth])
-            threshold = int(ends @ anchor) if depth < n else None
-            if threshold is None or all(threshold < high for _, high in windows):
-                rows = np.flatnonzero(met & allowed)
+            done, threshold = bool(met.all()), int(ends @ anchor)
+            rows = np.flatnonzero(met & allowed)
+            top = scores[rows].max(initial=_LOWEST)
+            if done or all(threshold < min(top, high) for _, high in windows):
                 rows = rows[np.argsort(-scores[rows], kind="stable")]
                 found = [self._window(rows, -scores[rows], low, high, k) for low, high in windows]
-                if threshold is None or all(
-                    threshold < (own[1][-1] if len(own[1]) == k else low) for own, (low, _) in zip(found, windows)
-                ):
+                if done or all(threshold < (own[1][-1] if len(own[1]) == k else low) for own, (low, _) in zip(found, windows)):
                     return found
             read, depth = depth, min(4 * depth, n)
 
