@@ -46,14 +46,18 @@ def ordered_labels(dictionary: DataFrame, label: str = "label") -> list[str]:
     return [r[label] for r in dictionary.orderBy("label_index").select(label).collect()]
 
 
-def keyed_split_flag(key: str = "line_id", seed: int = 42, train_percent: int = 80) -> F.Column:
-    """True for training rows: MD5 of ``'<seed>:<key>'``, first 8 hex digits, mod 100 below the share.
+def keyed_hash(key: str = "line_id", seed: int = 42) -> F.Column:
+    """A whole number from 0 for each key: the first 8 hex digits of the MD5 of ``'<seed>:<key>'``.
 
     Depends only on the key, so it is the same for any row order or partitioning.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100
-    return bucket < train_percent
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+
+
+def keyed_split_flag(key: str = "line_id", seed: int = 42, train_percent: int = 80) -> F.Column:
+    """True for training rows: :func:`keyed_hash` mod 100 below the share."""
+    return keyed_hash(key, seed) % 100 < train_percent
 
 
 def keyed_split(df: DataFrame, key: str = "line_id", seed: int = 42, train_percent: int = 80) -> DataFrame:

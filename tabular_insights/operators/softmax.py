@@ -313,7 +313,7 @@ def fit_many(
     Each pass over the rows serves every model that isn't done yet, so their number costs no
     further passes. ``fold_col`` holds the integer folds that ``Fit.without_fold`` leaves out.
     """
-    index = F.create_map(*[x for i, name in enumerate(labels) for x in (F.lit(name), F.lit(i))])
+    index = F.create_map(*[x for i, name in enumerate(labels) for x in (F.lit(name), F.lit(i))]).cast("map<string,int>")
     fold = F.lit(0) if fold_col is None else F.col(fold_col).cast("int")
     rows = df.select(*[F.col(c).cast("double") for c in features], index[F.col(label_col)].alias("label_index"), fold.alias("fold"))
     # The rows are read once per iteration, so spread them over all cores once, then keep them.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabular_insights.config import fresh_dir, read_table
 from tabular_insights.operators import listings as ops
 from tabular_insights.operators import profiling
+from tabular_insights.operators.price_model import estimate_prices
 from tabular_insights.plans.listing_report import ListingOutputs, listing_report
 from tabular_insights.plans.sql_parts import CAPACITY_CTE, DISTINCT_LISTINGS_CTE
 from tabular_insights.sinks import read_csv_back, write_csv
@@ -188,3 +189,8 @@ AREA_PRICES_SQL = """SELECT trim(lower(neighbourhood), ' ') AS area, room_type,
   CAST(count(price) AS BIGINT) AS n_priced, quantile_cont(price, 0.25) AS price_q1,
   quantile_cont(price, 0.5) AS price_median, quantile_cont(price, 0.75) AS price_q3
 FROM (SELECT DISTINCT ON (listing_id) * FROM listings) GROUP BY ALL"""
+
+
+def price_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each listing should cost by its size, room type and area."""
+    return estimate_prices(_listings(spark, tables_dir))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tabular_insights.config import fresh_dir, read_table
 from tabular_insights.operators import classify, profiling
 from tabular_insights.operators import samples as ops
+from tabular_insights.operators.drift import monthly_drift
 from tabular_insights.operators.softmax import SoftmaxModel
+from tabular_insights.plans.classifier_tuning import tune_classifier
 from tabular_insights.plans.flower_classifier import flower_classifier, prototype_classifier
 from tabular_insights.plans.sql_parts import SAMPLES_CTE
 from tabular_insights.sinks import read_csv_back, write_csv
@@ -223,3 +225,29 @@ NEW_SAMPLE_NULL_PROFILE_SQL = "SELECT " + ", ".join(
     f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS {c}"
     for c in ["sample_id"] + MEASURES + ["submitted_at"]
 ) + " FROM new_samples"
+
+
+def penalty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each L1 penalty does in five-fold cross-validation; the best one's model is saved."""
+    return tune_classifier(_labelled(spark, tables_dir), fresh_dir(spark, "tuned_classifier"))
+
+
+def sample_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's new samples are from the labelled ones, per measure."""
+    return monthly_drift(_labelled(spark, tables_dir), _new_samples(spark, tables_dir))
+
+
+_MEASURE_NAMES = ", ".join(MEASURES)
+NEW_SAMPLE_DRIFT_SQL = f"""WITH {SAMPLES_CTE},
+known AS (UNPIVOT (SELECT {_MEASURE_NAMES} FROM usable) ON {_MEASURE_NAMES} INTO NAME measure VALUE v),
+new AS (
+  SELECT month, measure, v
+  FROM (SELECT CAST(date_trunc('month', timezone('UTC', submitted_at)) AS DATE) AS month, {_MEASURE_NAMES} FROM new_samples)
+  UNPIVOT INCLUDE NULLS (v FOR measure IN ({_MEASURE_NAMES}))
+),
+points AS (SELECT DISTINCT measure, v AS x FROM (SELECT measure, v FROM known UNION ALL SELECT measure, v FROM new) WHERE v IS NOT NULL AND NOT isnan(v)),
+known_share AS (SELECT measure, x, avg(CAST(v <= x AS INTEGER)) AS share FROM points JOIN known USING (measure) GROUP BY ALL),
+new_share AS (SELECT month, measure, x, avg(CAST(v <= x AS INTEGER)) AS share FROM points JOIN new USING (measure) WHERE v IS NOT NULL GROUP BY ALL),
+distances AS (SELECT month, measure, max(abs(k.share - n.share)) AS distance FROM known_share k JOIN new_share n USING (measure, x) GROUP BY ALL)
+SELECT month, measure, CAST(count(v) AS BIGINT) AS n_new, any_value(distance) AS distance
+FROM new LEFT JOIN distances USING (month, measure) GROUP BY month, measure"""

@@ -58,6 +58,7 @@ CASES = [
     (sq.label_index, sq.INDEX_LABELS_SQL),
     (sq.keyed_split_rows, sq.KEYED_SPLIT_SQL),
     (sq.keyed_split_sizes, sq.SPLIT_SIZES_SQL),
+    (sq.sample_drift, sq.NEW_SAMPLE_DRIFT_SQL),
     (sq.new_sample_nulls, sq.NEW_SAMPLE_NULL_PROFILE_SQL),
 ]
 TABLES = ["basket_lines", "listings", "sample_lines", "new_samples"]
