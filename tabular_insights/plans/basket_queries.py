@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_insights.config import fresh_dir, read_table
+from tabular_insights.config import fresh_dir, read_table, reliable_checkpoint
 from tabular_insights.operators import baskets as ops
 from tabular_insights.operators import sketches
+from tabular_insights.operators.association import association_rules, basket_sets, suggest_products
 from tabular_insights.plans.basket_report import BasketOutputs, basket_report
 from tabular_insights.plans.sql_parts import BASKETS_CTE, FREQUENCY_CTE, ITEMS_CTE, strip_cr_sql
 from tabular_insights.sinks import read_lines_back, write_lines, write_ranked, write_scalar
@@ -245,3 +246,14 @@ SELECT store_code, CAST(count(*) AS BIGINT) AS n_baskets,
   CAST(count(*) FILTER (WHERE delay >= 24) AS DOUBLE) / count(*) AS late_share,
   max(delay) AS max_delay_hours
 FROM d GROUP BY store_code"""
+
+
+def product_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products are bought together, as rules."""
+    return association_rules(basket_sets(_lines(spark, tables_dir)))
+
+
+def basket_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one further product that each basket's buyer most likely wants."""
+    baskets = reliable_checkpoint(basket_sets(_lines(spark, tables_dir)))
+    return suggest_products(baskets, association_rules(baskets))

@@ -33,6 +33,11 @@ QUERIES = {
     "late_line_report": basket_queries.late_lines,
     "merged_product_spellings": basket_queries.product_spellings,
     "area_price_report": listing_queries.prices_by_area,
+    "listing_price_estimates": listing_queries.price_estimates,
+    "product_association_rules": basket_queries.product_rules,
+    "basket_suggestions": basket_queries.basket_offers,
+    "tune_classifier": sample_queries.penalty_report,
+    "new_sample_drift": sample_queries.sample_drift,
     "evaluate_classifier": sample_queries.holdout_metrics,
     "read_sample_csv": sample_queries.read_samples,
     "read_sample_csv_inferred": sample_queries.read_samples_inferred,
