@@ -202,11 +202,16 @@ def _batch_sums(raw: np.ndarray, y: np.ndarray, fold: np.ndarray, point: Point)
 
 
 def _l1_step(theta, grad, hess, penalised, l1, sweeps=500, tol=1e-15):
-    """Minimise the local quadratic model plus the L1 penalty by coordinate descent."""
+    """Minimise the local quadratic model plus the L1 penalty by coordinate descent.
+
+    Once the sweeps have found which coordinates are zero, a linear system gives the others.
+    """
     u = theta.copy()
     delta = np.zeros_like(theta)
     hd = np.zeros_like(theta)
-    for _ in range(sweeps):
+    for sweep in range(1, sweeps + 1):
+        if sweep % 10 == 0 and (exact := _on_support(theta, u, grad, hess, penalised, l1)) is not None:
+            return exact
         biggest = 0.0
         for j in range(len(theta)):
             h = hess[j, j]
@@ -229,6 +234,18 @@ def _l1_step(theta, grad, hess, penalised, l1, sweeps=500, tol=1e-15):
     return delta
 
 
+def _on_support(theta, u, grad, hess, penalised, l1):
+    """The exact minimiser if its zeros and signs are those of ``u``, else None."""
+    signs = np.where(penalised, np.sign(u), 0.0)
+    zero = penalised & (u == 0)
+    delta = np.where(zero, -theta, 0.0)
+    right = -(grad + l1 * signs + hess @ delta)[~zero]
+    delta[~zero] = np.linalg.lstsq(hess[np.ix_(~zero, ~zero)], right, rcond=None)[0]
+    slope = grad + hess @ delta
+    kept = np.all(np.where(penalised & ~zero, np.sign(theta + delta), 0.0) == signs)
+    return delta if kept and np.all(np.abs(slope[zero]) <= l1 * (1 + 1e-9)) else None
+
+
 def _start(fit: Fit, labels: list[str], features: list[str], moments: Moments, classes: np.ndarray) -> np.ndarray:
     """Initial standardised parameters: zero weights and class log-priors, or the fit's start."""
     theta = np.zeros((len(classes), len(features) + 1))
