@@ -27,6 +27,8 @@ KINDS = list(PATTERNS)
 TERM = "term"
 #: A text without these has no match.
 _SIGNS = {"email": "@", "ip": ".", "phone": "+"}
+#: Terms occur with an entity up to so many code points from it.
+CONTEXT = 50
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _GAP = r"[^\p{L}\p{N}]+"
 
@@ -96,52 +98,62 @@ def _entity(span: Column) -> Column:
 def find_private_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_id`` (a hash of the text) and the array ``base`` of spans found by pattern.
 
-    One row for every row of ``docs`` (doc_id, text); a null text is empty.
+    One row for every row of ``docs`` (doc_id, text); a null text is empty. ``text`` is kept where
+    there are spans, so that later steps needn't move all texts to look at these.
     """
     rows = docs.select("doc_id", whole_text().alias("text"))
-    return reliable_checkpoint(rows.select("doc_id", F.xxhash64("text").alias("text_id"), base_spans(F.col("text")).alias("base")))
+    found = rows.select("doc_id", F.xxhash64("text").alias("text_id"), base_spans(F.col("text")).alias("base"), "text")
+    return reliable_checkpoint(found.withColumn("text", F.when(F.size("base") > 0, F.col("text"))))
+
+
+def _around(text: Column, span: Column) -> Column:
+    """What stands within ``CONTEXT`` code points of a span, without words that this cuts in two."""
+    before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
+    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
+    before = F.when(span["start"] > CONTEXT, F.regexp_replace(before, r"^[\p{L}\p{N}]+", "")).otherwise(before)
+    after = F.when(F.length(text) > span["end"] + CONTEXT, F.regexp_replace(after, r"[\p{L}\p{N}]+$", "")).otherwise(after)
+    return F.concat_ws(" ", before, after)
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, generalise: float = 0.75, remove: float = 0.95) -> DataFrame:
     """Terms that reveal an entity of their document: doc_id, text_id, term and ``removed``.
 
-    ``found`` comes from ``find_private_data(docs)``. Every entity takes part. A term that ``t``
-    different texts share with it counts for 1 / t² nats less: one text alone is weak evidence,
-    and from about five on the discount hardly matters. Counts cover every document. Terms are
-    runs of letters and digits in lower case.
+    ``found`` comes from ``find_private_data(docs)``. Every entity takes part. A term occurs with an
+    entity where it stands within ``CONTEXT`` code points of it; what a text says elsewhere doesn't
+    count, so a rare word is no reason by itself to hide it. A term that ``t`` different texts have
+    beside an entity counts for 1 / t² nats less: one text alone is weak evidence, and from about
+    five on the discount hardly matters. Counts cover every document. Terms are runs of letters
+    and digits in lower case. Null texts, and rows without personal data, have no such terms.
     """
     holding = found.where(F.size("base") > 0)
     # Copies of a text have the same terms and entities, so one of them stands for all.
-    texts = holding.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("base").alias("base"))
-    entities = texts.select("doc_id", "text_id", "copies", F.explode(F.array_distinct(F.transform("base", _entity))).alias("entity"))
-    # Entities of the same texts are revealed by the same terms, and are taken as one.
-    known = entities.groupBy("entity").agg(
-        F.sum("copies").alias("entity_docs"), F.sum(F.col("text_id").cast("decimal(20,0)")).alias("group")
-    )
-    holders = reliable_checkpoint(entities.join(known, "entity").select("doc_id", "text_id", "copies", "group", "entity_docs").distinct())
-    rows = docs.select("doc_id", whole_text().alias("text")).withColumn("terms", F.array_distinct(F.split(F.lower("text"), _GAP)))
-    own = (
-        rows.join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select("doc_id", F.xxhash64("text").alias("text_id"), "terms").distinct()
-        .select("doc_id", "text_id", F.explode("terms").alias("term")).where("term != ''")
-    )
-    together = own.join(holders, ["doc_id", "text_id"])
-    joint = together.groupBy("group", "entity_docs", "term").agg(F.sum("copies").alias("joint"), F.count("*").alias("n_texts"))
-    spread = rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
+    texts = holding.groupBy("text_id").agg(F.count("*").alias("copies"), F.first(F.struct("base", "text")).alias("one"))
+    beside = F.transform("one.base", lambda s: F.struct(_entity(s).alias("entity"), F.lower(_around(F.col("one.text"), s)).alias("around")))
+    entities = reliable_checkpoint(texts.select("text_id", "copies", F.explode(beside).alias("held")).select("text_id", "copies", "held.*"))
+    known = entities.select("text_id", "copies", "entity").distinct().groupBy("entity").agg(F.sum("copies").alias("entity_docs"))
+    together = entities.select("text_id", "copies", "entity", F.explode(F.split("around", _GAP)).alias("term")).where("term != ''").distinct()
+    joint = together.groupBy("entity", "term").agg(F.sum("copies").alias("joint"), F.count("*").alias("n_texts"))
+    terms = docs.select(F.explode(F.array_distinct(F.split(F.lower(whole_text()), _GAP))).alias("term"))
+    spread = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
     n = F.lit(found.count())
     shared = F.log(n * F.col("joint") / (F.col("entity_docs") * F.col("term_docs"))) - 1 / (F.col("n_texts") * F.col("n_texts"))
     # Nothing reveals an entity that all documents hold: its information content is zero.
     shown = F.try_divide(shared, F.log(n / F.col("entity_docs")))
-    revealing = joint.join(spread, "term").withColumn("shown", shown).where(F.col("shown") >= generalise).select("group", "term", "shown")
-    by_text = together.join(revealing, ["group", "term"]).groupBy("text_id", "term").agg((F.max("shown") >= remove).alias("removed"))
+    revealing = joint.join(known, "entity").join(spread, "term").withColumn("shown", shown)
+    revealing = revealing.where(F.col("shown") >= generalise).select("entity", "term", "shown")
+    by_text = together.join(revealing, ["entity", "term"]).groupBy("text_id", "term").agg((F.max("shown") >= remove).alias("removed"))
     return holding.select("doc_id", "text_id").distinct().join(by_text, "text_id").select("doc_id", "text_id", "term", "removed")
 
 
-def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where the revealing terms stand: doc_id, text_id and an array of (start, end)."""
-    rows = docs.select("doc_id", whole_text().alias("text")).join(terms.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+def term_spans(found: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where the revealing terms stand in the texts that ``find_private_data`` kept.
+
+    Returns doc_id, text_id and an array of (start, end). Rows without terms are left out.
+    """
+    rows = found.where("text is not null").select("doc_id", "text_id", "text")
+    rows = rows.join(terms.select("doc_id", "text_id").distinct(), ["doc_id", "text_id"], "left_semi").distinct()
     pieces = F.arrays_zip(F.split("text", _GAP, -1).alias("word"), F.regexp_extract_all("text", F.lit(_GAP), F.lit(0)).alias("gap"))
-    words = rows.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(pieces).alias("position", "piece"))
+    words = rows.select("doc_id", "text_id", F.posexplode(pieces).alias("position", "piece"))
     length = F.length("piece.word") + F.coalesce(F.length("piece.gap"), F.lit(0))
     before = Window.partitionBy("doc_id", "text_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     words = words.select("doc_id", "text_id", F.col("piece.word").alias("word"), (F.sum(length).over(before) - length).cast("int").alias("start"))
@@ -158,7 +170,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
     with a null doc_id get base spans only. Other columns are ignored.
     """
     found = find_private_data(docs)
-    terms = term_spans(docs, reliable_checkpoint(revealing_terms(docs, found)))
+    terms = term_spans(found, reliable_checkpoint(revealing_terms(docs, found)))
     outside = F.filter("terms", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     none = F.array().cast("array<struct<start:int,end:int>>")
     return found.join(terms, ["doc_id", "text_id"], "left").select("doc_id", "base", F.coalesce(outside, none).alias("terms"))
@@ -171,14 +183,18 @@ def sanitise(docs: DataFrame) -> DataFrame:
     or nothing if it says as much as the entity itself. A null text stays null.
     """
     terms = revealing_terms(docs, find_private_data(docs))
-    word = F.struct("term", "removed")
-    by_doc = terms.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_id").alias("of_text")).agg(F.collect_list(word).alias("hidden_terms"))
-    hidden = (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text"))
+    # Names that no column of docs has.
+    ending = "_" * (1 + max(map(len, docs.columns)))
+    of_doc, of_text, hidden, spans, pieces = (name + ending for name in ("doc", "text", "hidden", "spans", "pieces"))
+    by_doc = terms.groupBy(F.col("doc_id").alias(of_doc), F.col("text_id").alias(of_text)).agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "removed"))).alias(hidden)
+    )
     # One step after the other, so that no step's expression is repeated inside the next.
-    result = docs.join(by_doc, hidden, "left").withColumn("base_spans", base_spans(F.col("text")))
-    result = result.withColumn("text_pieces", _pieces(F.col("text"), F.col("base_spans")))
-    clean = F.transform("text_pieces", lambda p: F.concat(_without_terms(p["before"]), p["mark"]))
-    changed = (F.size("base_spans") > 0) | F.col("hidden_terms").isNotNull()
+    result = docs.join(by_doc, (F.col("doc_id") == F.col(of_doc)) & (F.xxhash64("text") == F.col(of_text)), "left")
+    result = result.withColumn(spans, base_spans(F.col("text")))
+    result = result.withColumn(pieces, _pieces(F.col("text"), F.col(spans)))
+    clean = F.transform(pieces, lambda p: F.concat(_without_terms(p["before"], F.col(hidden)), p["mark"]))
+    changed = (F.size(spans) > 0) | F.col(hidden).isNotNull()
     return result.withColumn("text", F.when(changed, F.array_join(clean, "")).otherwise(F.col("text"))).select(docs.columns)
 
 
@@ -204,13 +220,12 @@ def _pieces(text: Column, spans: Column) -> Column:
     return F.aggregate(spans, F.struct(F.lit(0).alias("at"), none.alias("pieces")), add, close)
 
 
-def _without_terms(text: Column) -> Column:
-    """The text without the words in the column ``hidden_terms``, if that isn't null."""
-    hidden = F.map_from_entries("hidden_terms")
+def _without_terms(text: Column, hidden: Column) -> Column:
+    """The text without the words that are keys of ``hidden``, if that isn't null."""
 
     def rejoin(word: Column, gap: Column) -> Column:
         removed = hidden[F.lower(word)]
         return F.concat(F.when(removed.isNull(), word).when(removed, "").otherwise(f"[{TERM.upper()}]"), F.coalesce(gap, F.lit("")))
 
     around, gaps = _cut(text, _GAP)
-    return F.when(F.col("hidden_terms").isNull(), text).otherwise(F.array_join(F.zip_with(around, gaps, rejoin), ""))
+    return F.when(hidden.isNull(), text).otherwise(F.array_join(F.zip_with(around, gaps, rejoin), ""))

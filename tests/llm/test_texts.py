@@ -123,6 +123,24 @@ def test_terms_that_reveal_an_entity_of_few_texts(spark):
     assert [r.terms for r in private_spans(documents(spark, "Anselma a@mail.example")).collect()] == [[]]
 
 
+def test_rare_words_far_from_an_entity_stay(spark):
+    # Made-up names: one beside the address, one elsewhere in the same text.
+    text = "Adelgund, a@mail.example, wrote. " + "word " * 40 + "Of Walburga nothing more is said."
+    docs = documents(spark, text, *["word wrote of more nothing"] * 300)
+    assert [text[t.start : t.end] for t in private_spans(docs).where("doc_id = 0").first().terms] == ["Adelgund"]
+
+
+def test_sanitising_keeps_any_column(spark):
+    names = ["doc_id", "text", "base_spans", "of_doc", "of_text", "hidden_terms", "text_pieces", "doc_", "spans", "term", "base"]
+    # Long, with many rare words near made-up addresses.
+    long = " ".join(f"rare{i} r{i}@mail.example" if i % 100 == 0 else f"rare{i}" for i in range(100_000))
+    rows = [(1, "é at a@mail.example", *names[2:]), (2, None, *names[2:]), (1, "é at a@mail.example", *names[2:]), (3, long, *names[2:])]
+    clean = sanitise(spark.createDataFrame(rows, "doc_id bigint, " + ", ".join(f"{n} string" for n in names[1:]))).collect()
+    assert len(clean) == 4 and all(tuple(r)[2:] == tuple(names[2:]) for r in clean)
+    texts = {r.doc_id: r.text for r in clean}
+    assert texts[2] is None and "@" not in texts[1] + texts[3] and texts[3].count("[EMAIL]") == 1000
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = read_table(spark, f"{data_dir}/sf0.01", "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
