@@ -28,7 +28,7 @@ FIRST_TREES = 3
 #: Large nodes branch twice at every step, which keeps at least 0.89 of such pairs together.
 BRANCHES = 2
 #: Nodes are compared exhaustively up to so many sets and shingles, but always up to FEW_SETS.
-NODE_SETS, NODE_SHINGLES, FEW_SETS = 256, 4_000_000, 8
+NODE_SETS, NODE_SHINGLES, FEW_SETS = 256, 1_000_000, 8
 #: So many sets outside of a node's largest component are compared with each of its parts.
 OUTSIDE_SETS = 1024
 _FACTORS = mix(np.arange(2 * TREES, dtype=np.uint64)) | np.uint64(1)
