@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabular_insights.config import fresh_dir, read_table
 from tabular_insights.llm.common import tokenizer_file
-from tabular_insights.llm.distinct_word_bpe import decode_documents, encode_documents
+from tabular_insights.llm.distinct_word_bpe import DECODED, decoder, encode_documents
 from tabular_insights.llm.language_id import fit_languages, keep_identified
 from tabular_insights.llm.near_duplicates import drop_near_duplicates
 from tabular_insights.llm.private_data import sanitise
@@ -46,7 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the texts by byte-level BPE: doc_id, n_tokens, ids and the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return decode_documents(encode_documents(docs, ranks, BLOCK_CHARS), ranks)
+    return encode_documents(docs, ranks, BLOCK_CHARS, decoder(ranks), DECODED)
 
 
 STAGES = [

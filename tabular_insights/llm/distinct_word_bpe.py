@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -93,7 +93,9 @@ def _numbers(planes: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(np.asarray(planes).reshape(4, -1).T).view("<u4").ravel()
 
 
-def encode_documents(docs: DataFrame, ranks: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, ranks: str, block_chars: int = BLOCK_CHARS, then: Callable | None = None, schema: str = "doc_id bigint, ids binary"
+) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) for every row of ``docs``.
 
     Ids are those of the tiktoken library for the rank file. A null text is empty and has no ids.
@@ -101,11 +103,14 @@ def encode_documents(docs: DataFrame, ranks: str, block_chars: int = BLOCK_CHARS
     ignored. Smaller blocks need less memory in a task and shuffle more, as each block asks for its
     own distinct words.
 
+    ``then`` turns an iterator of Arrow batches of these columns into another, with ``schema``.
+    It runs where documents are put together, which saves every task a second Python process.
+
     ``docs`` should come from stored files or a checkpoint: a task that runs again after a lost
     executor must see the same rows in the same order, because blocks are numbered by them.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = "block bigint, part int, payload binary"
+    packets = "block bigint, part int, payload binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
@@ -174,16 +179,23 @@ def encode_documents(docs: DataFrame, ranks: str, block_chars: int = BLOCK_CHARS
         out = []
         for own in np.split(words, ends[:-1]):
             out.append(ids[_ranges(starts[own], sizes[own])].tobytes())
-        return pa.table({"doc_id": doc_ids, "ids": pa.array(out, pa.binary())})
+        done = pa.table({"doc_id": doc_ids, "ids": pa.array(out, pa.binary())})
+        return pa.Table.from_batches(then(done.to_batches(max_chunksize=1000))) if then else done
 
     # Documents pass through the words' shuffle, so that texts are cut once and nothing is stored.
-    cut_up = docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, schema)
-    answers = cut_up.repartition(parts, "part").mapInArrow(encode, schema)
-    return answers.groupBy("block").applyInArrow(assemble, "doc_id bigint, ids binary")
+    cut_up = docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, packets)
+    answers = cut_up.repartition(parts, "part").mapInArrow(encode, packets)
+    return answers.groupBy("block").applyInArrow(assemble, schema)
 
 
-def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
-    """Add ``n_tokens`` and the decoded ``text`` to the rows that ``encode_documents`` returns."""
+DECODED = "doc_id bigint, n_tokens bigint, ids binary, text string"
+
+
+def decoder(ranks: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds ``n_tokens`` and the decoded ``text`` to batches of doc_id and ids, with the schema ``DECODED``.
+
+    Documents without ids have the empty text; null and repeated doc_ids stay as they are.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(first, 1000) for b in batches for first in range(0, len(b), 1000)):
@@ -192,7 +204,12 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
             counts = pa.array([len(x) for x in ids], pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts, "ids": batch["ids"], "text": texts})
 
-    return encoded.mapInArrow(decode, "doc_id bigint, n_tokens bigint, ids binary, text string")
+    return decode
+
+
+def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
+    """Add ``n_tokens`` and the decoded ``text`` to stored rows of ``encode_documents``, as ``decoder`` does."""
+    return encoded.select("doc_id", "ids").mapInArrow(decoder(ranks), DECODED)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[tuple[list, list[np.ndarray], dict[str, int]]]:

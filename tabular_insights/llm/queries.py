@@ -79,8 +79,8 @@ def _decimals(n: int) -> pa.Array:
     return pa.array([b"%d " % i for i in range(n)], pa.binary())
 
 
-def token_digests(encoded: DataFrame, ranks: str) -> DataFrame:
-    """Token count, digest of the ids and digest of the decoded bytes of encoded documents."""
+def _token_digests(ranks: str):
+    """Turns batches of ids into token counts and digests of the ids and of the bytes decoded from them."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(ranks)
@@ -93,13 +93,14 @@ def token_digests(encoded: DataFrame, ranks: str) -> DataFrame:
                 "decoded_sha256": pa.array([hashlib.sha256(join_by_id(x, table)).hexdigest() for x in ids], pa.string()),
             })
 
-    return encoded.mapInArrow(digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return digest
 
 
 def document_byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return token_digests(encode_documents(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return encode_documents(read_table(spark, tables_dir, "documents"), ranks, then=_token_digests(ranks), schema=schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
