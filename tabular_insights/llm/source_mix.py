@@ -1,9 +1,8 @@
 """Mix documents of several sources to target weights.
 
 Each source has a target size in words. Its documents are dealt to shards and put in line there
-by a seeded hash. A source's target is counted in blocks of equally many words; the Sainte-Laguë
-method deals them to the source's shards, and the last block is cut so that the target is met to
-the word. What a shard gives is taken from the front of its line, starting again at its end.
+by a seeded hash. The mix is counted in blocks of equally many words. The Sainte-Laguë method deals
+them to all sources and their shards, and last blocks are cut so that targets are met to the word. What a shard gives is taken from the front of its line, starting again at its end.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tabular_insights.config import reliable_checkpoint
 from tabular_insights.llm.common import WORD, whole_text
 
-#: A source's target is divided into about this many blocks for each of its shards.
+#: The mix is divided into about this many blocks for each shard.
 SHARD_BLOCKS = 100
 #: A shard holds about this many words, and there are about ``MAX_SHARDS`` shards at most.
 SHARD_WORDS, MAX_SHARDS = 200_000, 4096
@@ -63,20 +62,28 @@ def sainte_lague(votes: list[float], seats: int, limits: list[int]) -> list[int]
     return held
 
 
-def shard_quotas(target: int, sizes: list[int], max_repeats: int) -> list[int]:
-    """Share a source's target among its shards by size: whole blocks, and the exact rest.
+def block_quotas(targets: dict, shards: dict, max_repeats: int) -> dict:
+    """Words that each shard of each source gives: ``targets`` has whole words per source, ``shards`` their sizes.
 
-    No shard gives more than ``max_repeats`` times its size; the target must not ask for more.
+    Blocks of equally many words go one by one to the source and shard with the highest quotient.
+    Then each shard's last block may grow or shrink by one at most, so that every source, however
+    small, meets its target. No shard gives more than ``max_repeats`` times its size.
     """
-    block = max(1, target // (SHARD_BLOCKS * max(1, len(sizes))))
-    limits = [max_repeats * size for size in sizes]
-    held = sainte_lague(sizes, target // block, [-(-limit // block) for limit in limits])
-    quotas = [min(blocks * block, limit) for blocks, limit in zip(held, limits)]
-    rest = target - sum(quotas)
-    for i, limit in enumerate(limits):
-        more = min(rest, limit - quotas[i])
-        quotas[i] += more
-        rest -= more
+    owners = [(source, size) for source, sizes in shards.items() for size in sizes]
+    total = sum(targets.values())
+    block = max(1, total // (SHARD_BLOCKS * max(1, len(owners))))
+    votes = [targets[source] * size / max(1, sum(shards[source])) for source, size in owners]
+    held = iter(sainte_lague(votes, total // block, [-(-max_repeats * size // block) for _, size in owners]))
+    quotas: dict = {}
+    for source, sizes in shards.items():
+        own = quotas[source] = [min(next(held) * block, max_repeats * size) for size in sizes]
+        rest = targets[source] - sum(own)
+        for i, size in enumerate(sizes):
+            change = max(-own[i], -block, min(rest, block, max_repeats * size - own[i]))
+            own[i] += change
+            rest -= change
+            if not rest:
+                break
     return quotas
 
 
@@ -111,11 +118,10 @@ def mix_sources(
     shards: dict = {s: [] for s in sizes}
     for r in dealt.groupBy("source", "shard").agg(F.sum("size").alias("size")).collect():
         shards[r["source"]].append((r["shard"], r["size"]))
-    quotas = []
-    for source, own in shards.items():
+    for own in shards.values():
         own.sort()
-        shares = shard_quotas(round(targets[source]), [size for _, size in own], max_repeats)
-        quotas += [(source, shard, size, quota) for (shard, size), quota in zip(own, shares)]
+    dealt_words = block_quotas({s: round(t) for s, t in targets.items()}, {s: [n for _, n in own] for s, own in shards.items()}, max_repeats)
+    quotas = [(s, shard, size, quota) for s, own in shards.items() for (shard, size), quota in zip(own, dealt_words[s])]
     takes = spark.createDataFrame(quotas, "of_source string, of_shard int, shard_size bigint, quota bigint")
     line = Window.partitionBy("source", "shard").orderBy("place", "doc_id", "size")
     begin = F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

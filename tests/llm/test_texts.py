@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from tabular_insights.config import read_table
 from tabular_insights.llm.language_id import fit_languages, identify_languages, keep_identified
+from tabular_insights.llm import source_mix
 from tabular_insights.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tabular_insights.llm.private_data import private_spans, sanitise
 from tabular_insights.llm.quality import score_quality
-from tabular_insights.llm.source_mix import mix_sources, sainte_lague, shard_quotas, take_mix, target_sizes
+from tabular_insights.llm.source_mix import block_quotas, mix_sources, sainte_lague, take_mix, target_sizes
 
 DOCS = "doc_id bigint, text string, source string, component_id int, nodes string"
 
@@ -189,8 +190,17 @@ def test_mix_of_odd_rows(spark):
 
 
 def test_apportionment():
-    assert shard_quotas(1_000_003, [400_000, 100_000], 3) == [800_003, 200_000]
-    assert shard_quotas(14, [4, 1, 0], 3) == [11, 3, 0] and shard_quotas(0, [4], 3) == [0]
+    assert block_quotas({"a": 1_000_003}, {"a": [400_000, 100_000]}, 3) == {"a": [800_003, 200_000]}
+    assert block_quotas({"a": 14}, {"a": [4, 1, 0]}, 3) == {"a": [11, 3, 0]} and block_quotas({"a": 0}, {"a": [4]}, 3) == {"a": [0]}
     assert sainte_lague([53, 24, 23], 7, [9, 9, 9]) == [3, 2, 2]
     assert sainte_lague([53, 24, 23], 7, [1, 9, 9]) == [1, 3, 3]
     assert target_sizes({"a": 10, "b": 100}, {"a": 5, "b": 1}, 110, 3) == {"a": 30.0, "b": 80.0}
+
+
+def test_blocks_are_dealt_between_sources(monkeypatch):
+    """One shard per source: without the apportionment, no source comes near its target."""
+    targets = {"large": 700_001, "middle": 250_000, "tiny": 3, None: 40}
+    shards = {"large": [900_000], "middle": [100_000], "tiny": [1], None: [400]}
+    assert block_quotas(targets, shards, 3) == {s: [t] for s, t in targets.items()}
+    monkeypatch.setattr(source_mix, "sainte_lague", lambda votes, seats, limits: [0] * len(votes))
+    assert block_quotas(targets, shards, 3)["large"][0] < 10_000
