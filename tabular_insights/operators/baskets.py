@@ -161,9 +161,10 @@ def late_line_report(lines: DataFrame, late_after_hours: float = 24.0) -> DataFr
 def preview_baskets(lines: DataFrame, n: int = 5) -> DataFrame:
     """Up to ``n`` different parsed baskets, in no stated order.
 
-    Only the ``n`` lines shown are parsed.
+    Ids are chosen first, so that only the text of the lines shown is moved and parsed.
     """
-    return parsed_items(distinct_baskets(lines.select("line_id", "line")).limit(n)).select("line_id", "items")
+    shown = F.broadcast(lines.select("line_id").distinct().limit(n))
+    return parsed_items(distinct_baskets(lines.select("line_id", "line").join(shown, "line_id", "left_semi"))).select("line_id", "items")
 
 
 @F.pandas_udf(StringType())
