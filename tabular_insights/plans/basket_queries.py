@@ -10,6 +10,7 @@ from tabular_insights.config import fresh_dir, read_table, reliable_checkpoint
 from tabular_insights.operators import baskets as ops
 from tabular_insights.operators import sketches
 from tabular_insights.operators.association import association_rules, basket_sets, suggest_products
+from tabular_insights.operators.demand import forecast_demand
 from tabular_insights.plans.basket_report import BasketOutputs, basket_report
 from tabular_insights.plans.sql_parts import BASKETS_CTE, FREQUENCY_CTE, ITEMS_CTE, strip_cr_sql
 from tabular_insights.sinks import read_lines_back, write_lines, write_ranked, write_scalar
@@ -257,3 +258,8 @@ def basket_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one further product that each basket's buyer most likely wants."""
     baskets = reliable_checkpoint(basket_sets(_lines(spark, tables_dir)))
     return suggest_products(baskets, association_rules(baskets))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every store will sell of each product in the coming week."""
+    return forecast_demand(_lines(spark, tables_dir))

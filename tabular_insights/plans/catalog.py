@@ -36,6 +36,9 @@ QUERIES = {
     "listing_price_estimates": listing_queries.price_estimates,
     "product_association_rules": basket_queries.product_rules,
     "basket_suggestions": basket_queries.basket_offers,
+    "store_demand_forecast": basket_queries.demand_forecast,
+    "best_value_listings": listing_queries.best_offers,
+    "check_sample_labels": sample_queries.doubtful_labels,
     "tune_classifier": sample_queries.penalty_report,
     "new_sample_drift": sample_queries.sample_drift,
     "evaluate_classifier": sample_queries.holdout_metrics,

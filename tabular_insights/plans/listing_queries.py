@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabular_insights.config import fresh_dir, read_table
 from tabular_insights.operators import listings as ops
 from tabular_insights.operators import profiling
+from tabular_insights.operators.best_value import best_value
 from tabular_insights.operators.price_model import estimate_prices
 from tabular_insights.plans.listing_report import ListingOutputs, listing_report
 from tabular_insights.plans.sql_parts import CAPACITY_CTE, DISTINCT_LISTINGS_CTE
@@ -194,3 +195,20 @@ FROM (SELECT DISTINCT ON (listing_id) * FROM listings) GROUP BY ALL"""
 def price_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each listing should cost by its size, room type and area."""
     return estimate_prices(_listings(spark, tables_dir))
+
+
+def best_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that no other one of their area and room type beats on price, size and rating."""
+    return best_value(_listings(spark, tables_dir))
+
+
+BEST_OFFERS_SQL = """WITH offers AS (
+  SELECT DISTINCT ON (listing_id) listing_id, trim(lower(neighbourhood), ' ') AS area, room_type, price, accommodates, review_scores_rating
+  FROM listings WHERE NOT isnan(price) AND NOT isnan(accommodates) AND NOT isnan(review_scores_rating)
+)
+SELECT * FROM offers a WHERE NOT EXISTS (
+  SELECT 1 FROM offers b
+  WHERE b.area IS NOT DISTINCT FROM a.area AND b.room_type IS NOT DISTINCT FROM a.room_type
+    AND b.price <= a.price AND b.accommodates >= a.accommodates AND b.review_scores_rating >= a.review_scores_rating
+    AND (b.price < a.price OR b.accommodates > a.accommodates OR b.review_scores_rating > a.review_scores_rating)
+)"""

@@ -13,6 +13,7 @@ from tabular_insights.operators import classify, profiling
 from tabular_insights.operators import samples as ops
 from tabular_insights.operators.drift import monthly_drift
 from tabular_insights.operators.softmax import SoftmaxModel
+from tabular_insights.operators.tuning import judge_labels
 from tabular_insights.plans.classifier_tuning import tune_classifier
 from tabular_insights.plans.flower_classifier import flower_classifier, prototype_classifier
 from tabular_insights.plans.sql_parts import SAMPLES_CTE
@@ -232,6 +233,12 @@ def penalty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tune_classifier(_labelled(spark, tables_dir), fresh_dir(spark, "tuned_classifier"))
 
 
+def doubtful_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each sample's label is to a model that never saw it, and the label it suggests."""
+    rows = _labelled(spark, tables_dir)
+    return judge_labels(rows, ops.ordered_labels(ops.label_dictionary(rows)))
+
+
 def sample_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each month's new samples are from the labelled ones, per measure."""
     return monthly_drift(_labelled(spark, tables_dir), _new_samples(spark, tables_dir))

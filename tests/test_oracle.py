@@ -48,6 +48,7 @@ CASES = [
     (lq.premium_averages_file, lq.PREMIUM_AVERAGES_SQL),
     (lq.capacity_file, lq.CAPACITY_FILE_SQL),
     (lq.prices_by_area, lq.AREA_PRICES_SQL),
+    (lq.best_offers, lq.BEST_OFFERS_SQL),
     (lq.capacity_columns, lq.SELECT_CAPACITY_COLUMNS_SQL),
     (sq.read_samples, sq.READ_SAMPLE_CSV_SQL),
     (sq.count_samples, sq.SAMPLE_COUNT_SQL),

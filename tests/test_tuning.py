@@ -10,7 +10,7 @@ from tabular_insights.operators import softmax
 from tabular_insights.operators.classify import fit_l1
 from tabular_insights.operators.softmax import SoftmaxModel
 from tabular_insights.plans.classifier_tuning import tune_classifier
-from tabular_insights.operators.tuning import cross_validate
+from tabular_insights.operators.tuning import cross_validate, judge_labels
 from tabular_insights.sources.samples import MEASURES
 
 
@@ -52,6 +52,27 @@ def test_scores_of_unseen_rows(spark, rows, out_dir, monkeypatch):
     assert saved.labels == labels and np.allclose(saved.weights, again.weights, atol=1e-8)
 
 
+def test_labels_judged_by_models_that_never_saw_them(spark, rows):
+    labels = ops.ordered_labels(ops.label_dictionary(rows))
+    judged = {r.line_id: r for r in judge_labels(rows, labels).collect()}
+    held = rows.toPandas()
+    fold = np.array([int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 5 for i in held["line_id"]])
+    for f in range(5):
+        model = fit_l1(spark.createDataFrame(held[fold != f]), labels)
+        z = held[MEASURES][fold == f].to_numpy() @ model.weights.T + model.intercepts
+        p = np.exp(z - np.logaddexp.reduce(z, axis=1)[:, None])
+        for i, name, own in zip(held["line_id"][fold == f], held["label"][fold == f], p):
+            assert judged[i].label == name and judged[i].suggested_label == labels[own.argmax()]
+            assert judged[i].own_probability == pytest.approx(own[labels.index(name)], abs=1e-7)
+    assert len(judged) == 401 and judged[400].own_probability == 0
+
+
+def test_labels_without_other_rows(rows):
+    one = rows.where("line_id = 7")
+    assert [(r.own_probability, r.suggested_label) for r in judge_labels(one, ops.ordered_labels(ops.label_dictionary(one))).collect()] == [(None, None)]
+    assert judge_labels(rows.limit(0), []).isEmpty()
+
+
 def test_no_rows(rows, out_dir):
     assert cross_validate(rows.limit(0), []).isEmpty()
     assert [(r.accuracy, r.is_best) for r in tune_classifier(rows.limit(0), out_dir).collect()] == [(None, False)] * 4
