@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabular_insights.config import fresh_dir, read_table, table_path
 from tabular_insights.plans.sample_queries import fit_sample_model
 from tabular_insights.streaming import baskets, listings, samples
-from tabular_insights.streaming.runner import read_landing, read_snapshot
+from tabular_insights.streaming.runner import latest_version, read_landing, read_snapshot
 
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_basket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top five of the basket report that is refreshed after every batch."""
     root = fresh_dir(spark, "stream")
     baskets.basket_report(table_stream(spark, tables_dir, "basket_lines"), f"{root}/out", f"{root}/checkpoint")
-    return read_snapshot(spark, f"{root}/out/top_products").select("product", "n")
+    return spark.read.parquet(f"{latest_version(spark, f'{root}/out')}/top_products").select("product", "n")
 
 
 def stream_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

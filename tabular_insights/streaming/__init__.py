@@ -5,6 +5,6 @@ number of files per micro-batch). Every query keeps its progress and state in a
 folder, so a restarted query resumes where it stopped without counting a line twice.
 """
 
-from tabular_insights.streaming.runner import drain, read_landing, read_snapshot
+from tabular_insights.streaming.runner import drain, latest_version, read_landing, read_snapshot
 
-__all__ = ["drain", "read_landing", "read_snapshot"]
+__all__ = ["drain", "latest_version", "read_landing", "read_snapshot"]

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tabular_insights.functions import with_csv_fields
 from tabular_insights.operators.baskets import by_frequency
 from tabular_insights.operators.ranking import top_k
-from tabular_insights.sinks import write_lines
-from tabular_insights.streaming.runner import drain, snapshot_publisher
+from tabular_insights.sinks import write_lines, write_scalar
+from tabular_insights.streaming.runner import drain, publisher, snapshot_publisher
 
 def distinct_lines(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Drop re-delivered copies of a line: exactly, or within ``lateness`` of arrival time."""
@@ -136,21 +136,19 @@ def basket_report(
 ):
     """The basket report refreshed after every batch: product list, count and top ``k``.
 
-    Each batch replaces ``products.txt``, ``product_count.txt`` and ``top_products`` under
-    ``out_dir`` with the state after that batch. Unlike the batch job, the count output is
-    replaced on every refresh, since a running report must move forward.
+    Each batch publishes a new version of the report, a folder with ``products.txt``,
+    ``product_count.txt`` and ``top_products`` as they are after that batch. The three always
+    belong together; :func:`~tabular_insights.streaming.runner.latest_version` finds the newest.
     """
 
-    def publish(counts: DataFrame, batch_id: int) -> None:
+    def write(counts: DataFrame, folder: str) -> None:
         counts.persist()
         try:
-            write_lines(counts, "product", f"{out_dir}/products.txt")
-            counts.agg(F.count(F.lit(1)).alias("n_products")).select(
-                F.concat(F.lit("Count:\n"), F.col("n_products").cast("string")).alias("value")
-            ).coalesce(1).write.mode("overwrite").text(f"{out_dir}/product_count.txt")
-            top_k(counts, by_frequency(), k).write.mode("overwrite").parquet(f"{out_dir}/top_products")
+            write_lines(counts, "product", f"{folder}/products.txt")
+            write_scalar(counts.agg(F.count(F.lit(1)).alias("n_products")), "n_products", f"{folder}/product_count.txt")
+            top_k(counts, by_frequency(), k).write.parquet(f"{folder}/top_products")
         finally:
             counts.unpersist()
 
-    writer = running_frequency(stream, lateness).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = running_frequency(stream, lateness).writeStream.outputMode("complete").foreachBatch(publisher(out_dir, write))
     return drain(writer, checkpoint_dir)

@@ -8,7 +8,8 @@ import pytest
 
 from tabular_insights.streaming import baskets as sb
 from tabular_insights.streaming import listings as sl
-from tabular_insights.streaming import read_landing, read_snapshot
+from tabular_insights.streaming import latest_version, read_landing, read_snapshot
+from tabular_insights.streaming.runner import KEPT_VERSIONS, snapshot_publisher
 
 SCHEMA = "line_id long, store_code string, bought_at timestamp, received_at timestamp, line string"
 
@@ -147,6 +148,7 @@ def test_stream_basket_report_outputs(spark, landing, tmp_path):
     land(spark, landing, BATCHES)
     out = str(tmp_path / "report")
     sb.basket_report(files_stream(spark, landing), out, str(tmp_path / "ckpt"), k=2)
+    out = latest_version(spark, out)
     products = sorted(r.value for r in spark.read.text(f"{out}/products.txt").collect())
     assert products == sorted(["a", "b", "b,c", "", "c", "d"])
     assert [r.value for r in spark.read.text(f"{out}/product_count.txt").collect()] == ["Count:", "6"]
@@ -195,3 +197,25 @@ def test_listing_summary_resumes_without_recounting(spark, tmp_path):
     sl.price_summary(read_landing(spark, folder + "/*", schema, files_per_batch=1), out, ckpt)
     row = read_snapshot(spark, out).first()
     assert (row.min_price, row.max_price, row.row_count) == (10.0, 30.0, 2)
+
+
+def test_readers_keep_the_last_report_while_a_new_one_fails(spark, tmp_path):
+    out = str(tmp_path / "report")
+    publish = snapshot_publisher(out)
+    publish(spark.range(3), 0)
+    before = read_snapshot(spark, out)
+    failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('made up'), id) AS id")
+    with pytest.raises(Exception, match="made up"):
+        publish(failing, 1)
+    # A version that a crash left half written.
+    spark.range(9).write.parquet(f"{out}/version-{time.time_ns():020d}")
+    assert read_snapshot(spark, out).count() == 3
+    for n in range(4, 4 + KEPT_VERSIONS - 1):
+        publish(spark.range(n), n)
+        assert read_snapshot(spark, out).count() == n
+    assert before.count() == 3
+    mine = latest_version(spark, out)
+    snapshot_publisher(out)(spark.range(1), 0)
+    assert read_snapshot(spark, out).count() == 1 and os.path.exists(mine)
+    publish(spark.range(2), 9)
+    assert len([v for v in os.listdir(out) if os.path.exists(f"{out}/{v}/_PUBLISHED")]) == KEPT_VERSIONS + 1
