@@ -39,6 +39,7 @@ QUERIES = {
     "store_demand_forecast": basket_queries.demand_forecast,
     "best_value_listings": listing_queries.best_offers,
     "check_sample_labels": sample_queries.doubtful_labels,
+    "closest_known_samples": sample_queries.closest_samples,
     "tune_classifier": sample_queries.penalty_report,
     "new_sample_drift": sample_queries.sample_drift,
     "evaluate_classifier": sample_queries.holdout_metrics,

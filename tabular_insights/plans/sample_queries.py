@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabular_insights.config import fresh_dir, read_table
 from tabular_insights.operators import classify, profiling
 from tabular_insights.operators import samples as ops
+from tabular_insights.operators.closest import closest_known
 from tabular_insights.operators.drift import monthly_drift
 from tabular_insights.operators.softmax import SoftmaxModel
 from tabular_insights.operators.tuning import judge_labels
@@ -244,7 +245,24 @@ def sample_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_drift(_labelled(spark, tables_dir), _new_samples(spark, tables_dir))
 
 
+def closest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close the most similar labelled samples are to each new one, and what they are."""
+    return closest_known(_labelled(spark, tables_dir), _new_samples(spark, tables_dir))
+
+
 _MEASURE_NAMES = ", ".join(MEASURES)
+_SQUARES = " + ".join(f"(n.{c} - k.{c}) * (n.{c} - k.{c})" for c in MEASURES)
+CLOSEST_SAMPLES_SQL = f"""WITH {SAMPLES_CTE},
+pairs AS (
+  SELECT sample_id, class, sqrt({_SQUARES}) AS d FROM new_samples n CROSS JOIN (SELECT DISTINCT {_MEASURE_NAMES}, class FROM usable) k
+  WHERE {" AND ".join(f"isfinite(n.{c})" for c in MEASURES)}
+),
+closest AS (SELECT sample_id, min(d) AS distance FROM pairs GROUP BY sample_id),
+found AS (
+  SELECT sample_id, any_value(distance) AS distance, list_sort(list(DISTINCT class)) AS labels
+  FROM pairs JOIN closest USING (sample_id) WHERE d <= distance + 1e-9 GROUP BY sample_id
+)
+SELECT sample_id, distance, labels FROM new_samples LEFT JOIN found USING (sample_id)"""
 NEW_SAMPLE_DRIFT_SQL = f"""WITH {SAMPLES_CTE},
 known AS (UNPIVOT (SELECT {_MEASURE_NAMES} FROM usable) ON {_MEASURE_NAMES} INTO NAME measure VALUE v),
 new AS (

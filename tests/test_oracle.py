@@ -59,6 +59,7 @@ CASES = [
     (sq.label_index, sq.INDEX_LABELS_SQL),
     (sq.keyed_split_rows, sq.KEYED_SPLIT_SQL),
     (sq.keyed_split_sizes, sq.SPLIT_SIZES_SQL),
+    (sq.closest_samples, sq.CLOSEST_SAMPLES_SQL),
     (sq.sample_drift, sq.NEW_SAMPLE_DRIFT_SQL),
     (sq.new_sample_nulls, sq.NEW_SAMPLE_NULL_PROFILE_SQL),
 ]
