@@ -31,11 +31,11 @@ def _number(column: str) -> Column:
     return F.when(F.abs(column) < float("inf"), F.col(column))
 
 
-def priced_listings(listings: DataFrame) -> DataFrame:
-    """One row per listing: its id, price, sizes, room type and area (without case and outer spaces)."""
-    rows = distinct_listings(listings.select("listing_id", "price", *SIZES, "room_type", "neighbourhood"))
+def priced_listings(listings: DataFrame, *others: str) -> DataFrame:
+    """One row per listing: its id, price, sizes, room type, area (without case and outer spaces) and ``others``."""
+    rows = distinct_listings(listings.select("listing_id", "price", *SIZES, "room_type", "neighbourhood", *others))
     numbers = [_number(c).cast("double").alias(c) for c in ("price", *SIZES)]
-    return rows.select("listing_id", *numbers, "room_type", F.trim(F.lower("neighbourhood")).alias("area"))
+    return rows.select("listing_id", *numbers, "room_type", F.trim(F.lower("neighbourhood")).alias("area"), *others)
 
 
 def fit_prices(rows: DataFrame) -> PriceModel:

@@ -40,6 +40,7 @@ QUERIES = {
     "best_value_listings": listing_queries.best_offers,
     "check_sample_labels": sample_queries.doubtful_labels,
     "closest_known_samples": sample_queries.closest_samples,
+    "amenity_price_effects": listing_queries.amenity_prices,
     "tune_classifier": sample_queries.penalty_report,
     "new_sample_drift": sample_queries.sample_drift,
     "evaluate_classifier": sample_queries.holdout_metrics,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabular_insights.config import fresh_dir, read_table
 from tabular_insights.operators import listings as ops
 from tabular_insights.operators import profiling
+from tabular_insights.operators.amenities import amenity_effects
 from tabular_insights.operators.best_value import best_value
 from tabular_insights.operators.price_model import estimate_prices
 from tabular_insights.plans.listing_report import ListingOutputs, listing_report
@@ -197,6 +198,11 @@ def price_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimate_prices(_listings(spark, tables_dir))
 
 
+def amenity_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more a listing costs with each amenity than an equal one without it."""
+    return amenity_effects(_listings(spark, tables_dir))
+
+
 def best_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings that no other one of their area and room type beats on price, size and rating."""
     return best_value(_listings(spark, tables_dir))
