@@ -23,28 +23,44 @@ BLOCK_CHARS = 4_000_000
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose language is clear."""
+    """Keep the documents whose language is clear.
+
+    Null texts and texts without a letter go. Repeated rows are each judged.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates.
+
+    Null and empty texts are like no other and stay. Of several rows with one doc_id, one stays;
+    rows with a null doc_id all do.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take personal data, and the terms that reveal it, out of the texts."""
+    """Take personal data, and the terms that reveal it, out of the texts.
+
+    Every row stays, and null texts stay null. Rows with a null doc_id lose personal data only.
+    """
     clean = sanitise(docs)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take documents as often as their source's weight asks for."""
+    """Take documents as often as their source's weight asks for.
+
+    Documents without words, and rows with a null doc_id, are never taken. A null source is a source.
+    """
     return take_mix(docs, mix_sources(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the texts by byte-level BPE: doc_id, n_tokens, ids and the text decoded from them."""
+    """Encode the texts by byte-level BPE: doc_id, n_tokens, ids and the text decoded from them.
+
+    Each row gets its own, repeated rows too. Null and empty texts have no ids.
+    """
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     return encode_documents(docs, ranks, BLOCK_CHARS, decoder(ranks), DECODED)
 
