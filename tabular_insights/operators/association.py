@@ -13,13 +13,28 @@ import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tabular_insights.sources.baskets import parse_basket_lines
+from tabular_insights.sources.baskets import distinct_baskets, parsed_items
+
+
+def product_sets(lines: DataFrame) -> DataFrame:
+    """``line_id`` and ``products``, each distinct product once, of every line, copies included."""
+    return parsed_items(lines).select("line_id", F.array_distinct("items").alias("products"))
 
 
 def basket_sets(lines: DataFrame) -> DataFrame:
     """``line_id`` and ``products``, each distinct product once, of every distinct basket."""
-    return parse_basket_lines(lines).select("line_id", F.array_distinct("items").alias("products"))
+    return product_sets(distinct_baskets(lines))
+
+
+def _held_bits(baskets: pa.ListArray, wanted: pa.Array) -> np.ndarray:
+    """One row of packed bits per product of ``wanted``: which of ``baskets`` hold it."""
+    products = pc.index_in(baskets.flatten(), wanted)
+    held = products.is_valid()
+    grid = np.zeros((len(wanted), len(baskets)), dtype=bool)
+    grid[products.filter(held).to_numpy(), pc.list_parent_indices(baskets).filter(held).to_numpy()] = True
+    return np.packbits(grid, axis=1)
 
 
 def _bitmaps(baskets: DataFrame, names: list[str]) -> DataFrame:
@@ -28,11 +43,7 @@ def _bitmaps(baskets: DataFrame, names: list[str]) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            products = pc.index_in(batch["products"].flatten(), wanted)
-            held = products.is_valid()
-            grid = np.zeros((len(names), len(batch)), dtype=bool)
-            grid[products.filter(held).to_numpy(), pc.list_parent_indices(batch["products"]).filter(held).to_numpy()] = True
-            yield pa.record_batch({"bits": pa.array([np.packbits(grid, axis=1).tobytes()], pa.binary())})
+            yield pa.record_batch({"bits": pa.array([_held_bits(batch["products"], wanted).tobytes()], pa.binary())})
 
     return baskets.mapInArrow(pack, "bits binary")
 
@@ -125,14 +136,29 @@ def suggest_products(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     It is the consequent of the most confident rule whose antecedent the basket holds and whose
     consequent it doesn't, ties to the first in code-point order; null if there is no such rule.
 
-    A rule meets only baskets that hold one certain product of its antecedent: the one that the fewest
-    rules' antecedents share.
+    Rules are tried from the best one on, each on a whole batch of baskets at once, where the baskets
+    lie: only ``line_id`` and the number of its best rule are shuffled, so that lines delivered twice
+    give one row. The rules pass through the driver, as the frequent sets do that they come from.
     """
-    shared = rules.select(F.explode("antecedent").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
-    parts = rules.select("antecedent", "consequent", "confidence", F.explode("antecedent").alias("product")).join(shared, "product")
-    keyed = parts.groupBy("antecedent", "consequent", "confidence").agg(F.min_by("product", F.struct("n", "product")).alias("product"))
-    items = baskets.select("line_id", "products", F.explode_outer("products").alias("product"))
-    fits = F.forall("antecedent", lambda x: F.array_contains("products", x)) & ~F.array_contains("products", F.col("consequent"))
-    offer = F.when(fits, F.struct((-F.col("confidence")).alias("least"), "consequent"))
-    best = items.join(keyed, "product", "left").groupBy("line_id").agg(F.min(offer).alias("best"))
-    return best.select("line_id", F.col("best.consequent").alias("suggestion"), (-F.col("best.least")).alias("confidence"))
+    ranked = rules.orderBy(F.desc("confidence"), "consequent").select("antecedent", "consequent", "confidence").collect()
+    names = sorted({product for r in ranked for product in (*r.antecedent, r.consequent)})
+    wanted, number = pa.array(names, pa.string()), {name: i for i, name in enumerate(names)}
+    numbered = [([number[product] for product in r.antecedent], number[r.consequent]) for r in ranked]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = _held_bits(batch["products"], wanted)
+            best = np.full(len(batch), len(numbered), dtype=np.int32)
+            without = np.packbits(np.ones(len(batch), dtype=bool))
+            for rule, (antecedent, consequent) in enumerate(numbered):
+                fits = np.bitwise_and.reduce(bits[antecedent]) & ~bits[consequent] & without
+                if fits.any():
+                    best[np.unpackbits(fits, count=len(batch)).view(bool)] = rule
+                    without ^= fits
+            yield pa.record_batch({"line_id": batch["line_id"], "rule": pa.array(best)})
+
+    chosen = baskets.select("line_id", "products").mapInArrow(choose, StructType([baskets.schema["line_id"]]).add("rule", "integer"))
+    offers = [(rule, r.consequent, r.confidence) for rule, r in enumerate(ranked)]
+    offers = baskets.sparkSession.createDataFrame(offers, "rule int, suggestion string, confidence double")
+    best = chosen.groupBy("line_id").agg(F.min("rule").alias("rule"))
+    return best.join(F.broadcast(offers), "rule", "left").select("line_id", "suggestion", "confidence")

@@ -1,6 +1,7 @@
 """Association rules and suggestions against a count of all sets of products."""
 
 import itertools
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -61,3 +62,17 @@ def test_rules_at_the_bounds(spark):
     assert (("a",), "b") in found and (("c",), "d") not in found and (("e", "f", "g"), "h") in found
     assert association_rules(basket_sets(table.limit(0))).isEmpty()
     assert suggest_products(basket_sets(table), association_rules(basket_sets(table), 0.99)).where("suggestion is null").count() == 700
+
+
+def test_suggestions_shuffle_no_baskets(spark, capsys):
+    """Only line ids and rule numbers cross the network, however many products a basket holds."""
+    rows = [(i, [*"ab"[: 1 + i % 3], *map(str, range(i, i + 200))]) for i in range(60)]
+    baskets = spark.createDataFrame([*rows, *rows[:5], (60, []), (61, None)], "line_id bigint, products array<string>")
+    rules = spark.createDataFrame([(["a"], "b", 0.5), (["a", "b"], "c", 0.4), (["b"], "a", 0.9)], "antecedent array<string>, consequent string, confidence double")
+    offers = suggest_products(baskets, rules)
+    expected = {i: ("b", 0.5) if i % 3 == 0 else ("c", 0.4) for i in range(60)} | {60: (None, None), 61: (None, None)}
+    assert sorted(map(tuple, offers.collect())) == [(i, *offer) for i, offer in sorted(expected.items())]
+    capsys.readouterr()
+    offers.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("products" in columns for columns in shuffled)
