@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from itertools import combinations
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+from tabular_insights.config import reliable_checkpoint
 from tabular_insights.sources.baskets import distinct_baskets, parsed_items
 
 
@@ -38,14 +40,50 @@ def _held_bits(baskets: pa.ListArray, wanted: pa.Array) -> np.ndarray:
 
 
 def _bitmaps(baskets: DataFrame, names: list[str]) -> DataFrame:
-    """For every batch of baskets, one row of bits per product of ``names``: which baskets hold it."""
+    """One row for every batch of baskets: ``bits``, with a row of bits per product of ``names`` that tells
+    which baskets hold it, and every other column of theirs as a list."""
     wanted = pa.array(names, pa.string())
+    others = [field for field in baskets.schema if field.name != "products"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"bits": pa.array([_held_bits(batch["products"], wanted).tobytes()], pa.binary())})
+            lists = {field.name: pa.ListArray.from_arrays([0, len(batch)], batch[field.name]) for field in others}
+            yield pa.record_batch(lists | {"bits": pa.array([_held_bits(batch["products"], wanted).tobytes()], pa.binary())})
 
-    return baskets.mapInArrow(pack, "bits binary")
+    return baskets.mapInArrow(pack, StructType([StructField(f.name, ArrayType(f.dataType)) for f in others]).add("bits", "binary"))
+
+
+class PackedBaskets(NamedTuple):
+    """Baskets, one per line, by those of their products that many of them hold; the others are left out.
+
+    ``counts`` tells how many of all ``total`` baskets hold each product, in the order of their names,
+    and ``batches`` has the ``_bitmaps`` of these products, in a few bytes per basket.
+    """
+
+    total: int
+    counts: dict[str, int]
+    batches: DataFrame
+
+
+def pack_baskets(baskets: DataFrame, min_support: float = 0.01) -> PackedBaskets:
+    """``basket_sets`` as needed for rules of at least this support and for suggestions by them.
+
+    Baskets are read and parsed once for both. There are at most as many products to keep as a basket
+    has on average, divided by ``min_support``. They pass through the driver.
+    """
+    held = baskets.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = held.count()
+        products = held.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+        counts = dict(sorted(map(tuple, products.where(F.col("n") >= _least(min_support, total)).collect())))
+        return PackedBaskets(total, counts, reliable_checkpoint(_bitmaps(held, list(counts))))
+    finally:
+        held.unpersist()
+
+
+def _least(min_support: float, total: int) -> int:
+    """The fewest baskets with this support, in whole numbers, so that rounding loses no set at the bound."""
+    return max(1, ceil(Fraction(str(min_support)) * total))
 
 
 def _count_sets(bitmaps: DataFrame, n_products: int, sets: np.ndarray, min_count: int) -> dict[tuple[int, ...], int]:
@@ -65,7 +103,7 @@ def _count_sets(bitmaps: DataFrame, n_products: int, sets: np.ndarray, min_count
         found = np.flatnonzero(total)
         yield pa.record_batch({"number": pa.array(found), "n": pa.array(total[found])})
 
-    counts = bitmaps.mapInArrow(count, "number bigint, n bigint").groupBy("number").agg(F.sum("n").alias("n"))
+    counts = bitmaps.select("bits").mapInArrow(count, "number bigint, n bigint").groupBy("number").agg(F.sum("n").alias("n"))
     return {tuple(sets[r["number"]].tolist()): r["n"] for r in counts.where(F.col("n") >= min_count).collect()}
 
 
@@ -78,47 +116,35 @@ def _wider_sets(sets: dict[tuple[int, ...], int]) -> np.ndarray:
     return np.array([w for w in wider if all(part in sets for part in combinations(w, len(w) - 1))], dtype=np.int64)
 
 
-def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
+def frequent_sets(baskets: PackedBaskets, min_count: int) -> DataFrame:
     """Every set of products that at least ``min_count`` baskets hold, of any size: ``items``
     (sorted) and ``n_baskets``.
 
-    Sets grow by one product at a time. Baskets are kept as bitmaps, one bit for each frequent
-    product, so that a candidate is counted by a few operations per batch of baskets. There are at
-    most as many frequent products as all baskets have products, divided by ``min_count``. They
-    and the frequent sets pass through the driver; both depend on the share asked for, not on the
-    number of baskets.
+    Sets grow by one product at a time. A candidate is counted by a few operations per batch of
+    baskets. The frequent sets pass through the driver; how many there are depends on the share
+    asked for, not on the number of baskets.
     """
-    spark = baskets.sparkSession
-    products = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
-    counts = {r["product"]: r["n"] for r in products.where(F.col("n") >= min_count).collect()}
-    names = sorted(counts)
-    level = {(i,): counts[name] for i, name in enumerate(names)}
+    names = list(baskets.counts)
+    level = {(i,): n for i, n in enumerate(baskets.counts.values()) if n >= min_count}
     found = dict(level)
-    bitmaps = _bitmaps(baskets, names).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        while len(sets := _wider_sets(level)):
-            level = _count_sets(bitmaps, len(names), sets, min_count)
-            found |= level
-    finally:
-        bitmaps.unpersist()
+    while len(sets := _wider_sets(level)):
+        level = _count_sets(baskets.batches, len(names), sets, min_count)
+        found |= level
     rows = [([names[i] for i in own], n) for own, n in found.items()]
-    return spark.createDataFrame(rows, "items array<string>, n_baskets bigint")
+    return baskets.batches.sparkSession.createDataFrame(rows, "items array<string>, n_baskets bigint")
 
 
-def association_rules(baskets: DataFrame, min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
-    """Rules "who buys all of ``antecedent`` also buys ``consequent``" over ``basket_sets``.
+def association_rules(baskets: DataFrame | PackedBaskets, min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
+    """Rules "who buys all of ``antecedent`` also buys ``consequent``" over ``basket_sets``, packed or not.
 
     ``n_baskets`` hold all of a rule's products; ``support`` is their share of all baskets, empty
     ones included, ``confidence`` their share of those with the antecedent, and ``lift`` that
     divided by the share of all baskets with the consequent. Rules at a bound are kept.
     """
-    held = baskets.select("products").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = held.count()
-        # In whole numbers, so that rounding loses no set at the bound.
-        found = frequent_sets(held, max(1, ceil(Fraction(str(min_support)) * total)))
-    finally:
-        held.unpersist()
+    if not isinstance(baskets, PackedBaskets):
+        baskets = pack_baskets(baskets.select("products"), min_support)
+    total = baskets.total
+    found = frequent_sets(baskets, _least(min_support, total))
     rules = found.where(F.size("items") > 1).select("n_baskets", "items", F.explode("items").alias("consequent"))
     rules = rules.withColumn("antecedent", F.array_remove("items", F.col("consequent"))).drop("items")
     antecedents = found.select(F.col("items").alias("antecedent"), F.col("n_baskets").alias("n_antecedent"))
@@ -130,35 +156,42 @@ def association_rules(baskets: DataFrame, min_support: float = 0.01, min_confide
     )
 
 
-def suggest_products(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+def suggest_products(baskets: DataFrame | PackedBaskets, rules: DataFrame) -> DataFrame:
     """``line_id``, ``suggestion`` and ``confidence``: the product that each basket most likely lacks.
 
     It is the consequent of the most confident rule whose antecedent the basket holds and whose
     consequent it doesn't, ties to the first in code-point order; null if there is no such rule.
 
     Rules are tried from the best one on, each on a whole batch of baskets at once, where the baskets
-    lie: only ``line_id`` and the number of its best rule are shuffled, so that lines delivered twice
-    give one row. The rules pass through the driver, as the frequent sets do that they come from.
+    lie. Packed baskets, whose products must include those of the rules, are not shuffled at all. Of
+    others, only ``line_id`` and the number of its best rule are, so that lines delivered twice give
+    one row. The rules pass through the driver, as the frequent sets do that they come from.
     """
     ranked = rules.orderBy(F.desc("confidence"), "consequent").select("antecedent", "consequent", "confidence").collect()
-    names = sorted({product for r in ranked for product in (*r.antecedent, r.consequent)})
-    wanted, number = pa.array(names, pa.string()), {name: i for i, name in enumerate(names)}
+    packed = isinstance(baskets, PackedBaskets)
+    names = list(baskets.counts) if packed else sorted({product for r in ranked for product in (*r.antecedent, r.consequent)})
+    batches = baskets.batches if packed else _bitmaps(baskets.select("line_id", "products"), names)
+    number = {name: i for i, name in enumerate(names)}
     numbered = [([number[product] for product in r.antecedent], number[r.consequent]) for r in ranked]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = _held_bits(batch["products"], wanted)
-            best = np.full(len(batch), len(numbered), dtype=np.int32)
-            without = np.packbits(np.ones(len(batch), dtype=bool))
-            for rule, (antecedent, consequent) in enumerate(numbered):
-                fits = np.bitwise_and.reduce(bits[antecedent]) & ~bits[consequent] & without
-                if fits.any():
-                    best[np.unpackbits(fits, count=len(batch)).view(bool)] = rule
-                    without ^= fits
-            yield pa.record_batch({"line_id": batch["line_id"], "rule": pa.array(best)})
-
-    chosen = baskets.select("line_id", "products").mapInArrow(choose, StructType([baskets.schema["line_id"]]).add("rule", "integer"))
+            for line_ids, bits in zip(batch["line_id"], batch["bits"]):
+                n = len(line_ids)
+                grid = np.frombuffer(bits.as_buffer(), np.uint8).reshape(len(names), -(-n // 8))
+                best = np.full(n, len(numbered), dtype=np.int32)
+                without = np.packbits(np.ones(n, dtype=bool))
+                for rule, (antecedent, consequent) in enumerate(numbered):
+                    fits = np.bitwise_and.reduce(grid[antecedent]) & ~grid[consequent] & without
+                    if fits.any():
+                        best[np.unpackbits(fits, count=n).view(bool)] = rule
+                        without ^= fits
+                yield pa.record_batch({"line_id": line_ids.values, "rule": pa.array(best)})
+
+    line_id = StructField("line_id", batches.schema["line_id"].dataType.elementType)
+    best = batches.select("line_id", "bits").mapInArrow(choose, StructType([line_id]).add("rule", "integer"))
+    if not packed:
+        best = best.groupBy("line_id").agg(F.min("rule").alias("rule"))
     offers = [(rule, r.consequent, r.confidence) for rule, r in enumerate(ranked)]
-    offers = baskets.sparkSession.createDataFrame(offers, "rule int, suggestion string, confidence double")
-    best = chosen.groupBy("line_id").agg(F.min("rule").alias("rule"))
+    offers = rules.sparkSession.createDataFrame(offers, "rule int, suggestion string, confidence double")
     return best.join(F.broadcast(offers), "rule", "left").select("line_id", "suggestion", "confidence")

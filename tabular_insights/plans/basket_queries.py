@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabular_insights.config import fresh_dir, read_table
 from tabular_insights.operators import baskets as ops
 from tabular_insights.operators import sketches
-from tabular_insights.operators.association import association_rules, basket_sets, product_sets, suggest_products
+from tabular_insights.operators.association import association_rules, basket_sets, pack_baskets, suggest_products
 from tabular_insights.operators.demand import forecast_demand
 from tabular_insights.plans.basket_report import BasketOutputs, basket_report
 from tabular_insights.plans.sql_parts import BASKETS_CTE, FREQUENCY_CTE, ITEMS_CTE, strip_cr_sql
@@ -256,8 +256,8 @@ def product_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def basket_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one further product that each basket's buyer most likely wants."""
-    lines = _lines(spark, tables_dir)
-    return suggest_products(product_sets(lines), association_rules(basket_sets(lines)))
+    baskets = pack_baskets(basket_sets(_lines(spark, tables_dir)))
+    return suggest_products(baskets, association_rules(baskets))
 
 
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

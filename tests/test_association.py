@@ -8,7 +8,8 @@ from fractions import Fraction
 import pytest
 
 from tabular_insights.config import read_table
-from tabular_insights.operators.association import association_rules, basket_sets, suggest_products
+from tabular_insights.operators.association import association_rules, basket_sets, product_sets, suggest_products
+from tabular_insights.plans.basket_queries import basket_offers
 
 
 def expected_rules(baskets, support, confidence):
@@ -76,3 +77,19 @@ def test_suggestions_shuffle_no_baskets(spark, capsys):
     offers.explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     assert shuffled and not any("products" in columns for columns in shuffled)
+
+
+def test_offers_read_the_lines_once(spark, tmp_path):
+    """One pass over the lines serves rules and offers, also with copies, blank and missing lines and ids."""
+    texts = ["a,b"] * 6 + ["a", "a,a", "b,x", "x,,a", "", None]
+    rows = [(i, "s", None, None, text) for i, text in enumerate(texts)] + [(None, "s", None, None, "b")] * 2
+    table = spark.createDataFrame(rows + rows[4:9], "line_id bigint, store_code string, bought_at timestamp, received_at timestamp, line string")
+    table.write.parquet(f"{tmp_path}/basket_lines.parquet")
+    offers = basket_offers(spark, str(tmp_path))
+    assert not offers.inputFiles()
+    found = {r.line_id: r.suggestion for r in offers.collect()}
+    assert offers.count() == len(found) == 13
+    assert [found[i] for i in (6, 7, 10, 11, None)] == ["b", "b", None, None, "a"]
+    lines = read_table(spark, str(tmp_path), "basket_lines")
+    apart = suggest_products(product_sets(lines), association_rules(basket_sets(lines)))
+    assert {tuple(r) for r in offers.collect()} == {tuple(r) for r in apart.collect()}
