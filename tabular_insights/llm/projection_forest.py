op3_nearest_vectors: compute exact cosines only for likely neighbours

Symptom: The search took about 1,050 CPU seconds per GB, most of it in Python.
Evidence: The stage that compares vectors took 31.8 of about 50 task seconds on 51,282 vectors, adding up every pair component by component and then sorting each query's scores on its own.
Fix: A matrix product tells which rows may be among a query's best; only these are added up exactly, so that equal vectors still tie. The best rows are picked for all queries of a block at once, in the search for inner products too.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 383 -> 398 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 4653 -> 1359 s, shuffle 4.16 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 84 -> 20 s, peak JVM execution memory of a task 224 -> 224 MB; with hot keys, at 0.6 GB of input CPU 343 -> 335 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -82,14 +83,36 @@ def grow_forest(sample: np.ndarray, trees: int, depth: int, seed: int = 3) -> Fo
     return Forest(direction, threshold)
 
 
-def cosines(q: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Cosines of all pairs, added up in the same order for each, so that equal vectors tie."""
-    total, q_norm, x_norm = np.zeros((len(q), len(x))), np.zeros(len(q)), np.zeros(len(x))
+def _inner(q: np.ndarray, x: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Inner products of the rows ``i`` of ``q`` and ``j`` of ``x``, added up in the same order for each pair."""
+    total = np.zeros(np.broadcast_shapes(i.shape, j.shape))
     for a, b in zip(q.T, x.T):
-        total += a[:, None] * b[None, :]
-        q_norm += a * a
-        x_norm += b * b
-    return total / (np.sqrt(q_norm)[:, None] * np.sqrt(x_norm)[None, :])
+        total += a[i] * b[j]
+    return total
+
+
+def cosines(q: np.ndarray, x: np.ndarray, k: int) -> np.ndarray:
+    """Cosines of all pairs, where equal vectors tie if they are among the ``k`` best of a query.
+
+    A matrix product rounds otherwise from place to place. So it only tells which rows of ``x`` may be
+    among a query's ``k`` best, besides the query itself, and these are computed again, all in the same way.
+    """
+    every, other = np.ogrid[: len(q), : len(x)]
+    q_norm, x_norm = np.sqrt(_inner(q, q, every, every)), np.sqrt(_inner(x, x, other, other))
+    found = q @ x.T
+    found /= q_norm
+    found /= x_norm
+    # The product errs by far less than 1e-9, unless squares leave the range of normal numbers.
+    normal = min(q_norm.min(), x_norm.min()) > 1e-100 and max(q_norm.max(), x_norm.max()) < 1e100
+    if normal and len(x) > k + 1:
+        close = found >= np.partition(found, -k - 1, axis=1)[:, [-k - 1]] - 1e-9
+        if close.mean() < 0.25:
+            every, other = np.nonzero(close)
+            q_norm, x_norm = q_norm[every, 0], x_norm[0, other]
+    exact = _inner(q, x, every, other)
+    exact /= q_norm * x_norm
+    found[every, other] = exact
+    return found
 
 
 def nearest_by_cosine(
@@ -148,7 +171,7 @@ def nearest_by_cosine(
 
     queries = vectors.where(is_query).mapInArrow(route, "vec_id bigint, embedding array<double>, tree int, leaf int, block int")
     rows = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), counts[F.col("tree")][F.col("leaf")]).cast("int"))
-    return best_of(best_in_blocks(queries, rows, ["tree", "leaf", "block"], k, cosines, "double"), k)
+    return best_of(best_in_blocks(queries, rows, ["tree", "leaf", "block"], k, partial(cosines, k=k), "double"), k)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:

@@ -50,17 +50,21 @@ def best_in_blocks(queries: DataFrame, rows: DataFrame, keys: list[str], k: int,
         for first in range(0, len(own) if len(ids) else 0, 256):
             some = own[first : first + 256]
             scores = score(q[first : first + 256], x)
-            allowed = some[:, None] != ids[None, :]
-            for i in range(len(some)):
-                mine = np.flatnonzero(allowed[i])
-                values = scores[i, mine]
-                if len(mine) > k:
-                    # Everything as good as the k-th stays until ties are settled by vec_id.
-                    mine = mine[values >= np.partition(values, len(values) - k)[len(values) - k]]
-                mine = mine[np.argsort(-scores[i, mine], kind="stable")][:k]
-                found[0].append(np.full(len(mine), some[i]))
-                found[1].append(ids[mine])
-                found[2].append(scores[i, mine])
+            others = some[:, None] != ids[None, :]
+            scores[~others] = -np.inf if scores.dtype.kind == "f" else np.iinfo(scores.dtype).min
+            if len(ids) > k:
+                # Of rows that tie with the k-th, the first k by vec_id are enough.
+                last = np.partition(scores, -k, axis=1)[:, [-k]]
+                ties = scores == last
+                ties &= np.cumsum(ties, axis=1, dtype=np.int32) <= k
+                others &= (scores > last) | ties | (others.sum(axis=1) <= k)[:, None]
+            query, row = np.nonzero(others)
+            order = np.lexsort((-scores[query, row], query))
+            query, row = query[order], row[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < k
+            query, row = query[best], row[best]
+            for column, values in zip(found, (some[query], ids[row], scores[query, row])):
+                column.append(values)
         empty = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64 if kind == "bigint" else float)]
         return pa.table({n: np.concatenate([e, *f]).astype(e.dtype) for n, e, f in zip(("query_id", "vec_id", "score"), empty, found)})
 

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tabular_insights.config import read_table
 from tabular_insights.llm.common import tokenizer_file
 from tabular_insights.llm.distinct_word_bpe import SPLIT_PATTERN, decode_documents, encode_documents, rank_encoding
-from tabular_insights.llm import voronoi_search
+from tabular_insights.llm import projection_forest, voronoi_search
 from tabular_insights.llm.projection_forest import nearest_by_cosine
 from tabular_insights.llm.token_counts import count_tokens
 from tabular_insights.llm.token_files import FrameFile, read_token_files, write_token_files
@@ -140,6 +140,31 @@ def test_forest_finds_nine_of_ten(spark):
     assert nearest_by_cosine(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("scale", [1, 1e200, 1e-170])
+def test_cosines_recompute_only_what_may_be_best(monkeypatch, scale):
+    """The best rows get the same scores as by plain sums, also if squares leave the range of numbers."""
+    compared = []
+
+    def recorded(q, x, i, j, inner=projection_forest._inner):
+        compared.append(np.broadcast(i, j).size)
+        return inner(q, x, i, j)
+
+    monkeypatch.setattr(projection_forest, "_inner", recorded)
+    x = np.random.default_rng(2).normal(size=(400, 16))
+    x[50:54] = x[50]
+    x[7] *= scale
+    q = x[:60]
+    with np.errstate(all="ignore"):
+        found = projection_forest.cosines(q, x, 5)
+        expected = sum(a[:, None] * b for a, b in zip(q.T, x.T))
+        expected /= np.sqrt(sum(a * a for a in q.T))[:, None] * np.sqrt(sum(b * b for b in x.T))
+    for own, right in zip(found, expected):
+        order = np.lexsort((np.arange(400), -right))[:6]
+        assert np.lexsort((np.arange(400), -own))[:6].tolist() == order.tolist()
+        assert np.array_equal(own[order], right[order], equal_nan=True)
+    assert (sum(compared) < 0.1 * found.size) == (scale == 1)
+
+
 @pytest.mark.parametrize("n", [2, 3, 5, 6, 8, 10])
 def test_forest_answers_in_small_tables(spark, n):
     x = np.random.default_rng(n).normal(size=(n, 8))
