op3_nearest_vectors: sort each query's leaves instead of queueing them

Symptom: Choosing the leaves to search took 4.2 task seconds for 1,026 queries, about a sixth of the whole query.
Evidence: A profile showed a Python queue that took every tree node of every query one by one.
Fix: The worst split on the way to each leaf is worked out for all leaves at once; sorting by it gives the same leaves in the same order.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 383 -> 398 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 4653 -> 1359 s, shuffle 4.16 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 84 -> 20 s, peak JVM execution memory of a task 224 -> 224 MB; with hot keys, at 0.6 GB of input CPU 343 -> 335 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -7,7 +7,6 @@ hold a given share of all rows and enough different ones; these are then compare
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -40,27 +39,27 @@ class Forest(NamedTuple):
             out[:, t] = node - inner
         return out
 
-    def search_order(self, q: np.ndarray, held: np.ndarray, budget: float, k: int) -> list[tuple[int, int]]:
-        """Leaves to open for one query: the best of all trees first, until they hold the budget.
+    def search_order(self, q: np.ndarray, held: np.ndarray, budget: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Trees and leaves to open for one query: the best of all trees first, until they hold the budget.
 
-        A leaf is as good as the worst margin on the way to it, and one queue serves all trees.
+        A leaf is as good as the worst margin on the way to it, and all trees share one order.
         Whatever the budget, one tree's leaves hold more than ``k`` rows in the end, if there are
         as many: a tree has each row once, so these are ``k`` others than the query.
         """
         trees, inner, _ = self.direction.shape
         margins = self.direction @ q - self.threshold
-        queue, opened, rows = [(-np.inf, t, 0) for t in range(trees)], [], np.zeros(trees, dtype=np.int64)
-        while queue and (rows.sum() < budget or rows.max() <= k):
-            cost, t, node = heapq.heappop(queue)
-            if node >= inner:
-                if held[t, node - inner]:
-                    opened.append((t, node - inner))
-                    rows[t] += held[t, node - inner]
-                continue
-            margin = margins[t, node]
-            heapq.heappush(queue, (max(cost, margin), t, 2 * node + 1))
-            heapq.heappush(queue, (max(cost, -margin), t, 2 * node + 2))
-        return opened
+        cost, first = np.full((trees, 1), -np.inf), 0
+        while first < inner:
+            own = margins[:, first : 2 * first + 1]
+            cost = np.stack([np.maximum(cost, own), np.maximum(cost, -own)], axis=2).reshape(trees, -1)
+            first = 2 * first + 1
+        order = np.argsort(cost, axis=None, kind="stable")
+        order = order[held.flat[order] > 0]
+        tree, leaf = np.divmod(order, inner + 1)
+        rows = held[tree, leaf]
+        of_one_tree = np.cumsum(np.where(tree == np.arange(trees)[:, None], rows, 0), axis=1).max(axis=0)
+        needed = 1 + np.count_nonzero((np.cumsum(rows) < budget) | (of_one_tree <= k))
+        return tree[:needed], leaf[:needed]
 
 
 def grow_forest(sample: np.ndarray, trees: int, depth: int, seed: int = 3) -> Forest:
@@ -157,16 +156,14 @@ def nearest_by_cosine(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys = [], []
-            for i, q in enumerate(_unit(matrix(batch["embedding"]))):
-                for tree, leaf in forest.search_order(q, held, search_share * n, k):
-                    for block in range(blocks[tree, leaf]):
-                        rows.append(i)
-                        keys.append((tree, leaf, block))
-            key = np.array(keys, dtype=np.int32).reshape(-1, 3)
-            asked = batch.take(pa.array(rows, pa.int64()))
-            for name, column in zip(("tree", "leaf", "block"), key.T):
-                asked = asked.append_column(name, pa.array(column))
+            opened = [forest.search_order(q, held, search_share * n, k) for q in _unit(matrix(batch["embedding"]))]
+            row = np.repeat(np.arange(len(opened)), [len(tree) for tree, _ in opened])
+            tree, leaf = np.concatenate([np.zeros((2, 0), dtype=np.int64), *opened], axis=1)
+            parts = blocks[tree, leaf]
+            block = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            asked = batch.take(pa.array(np.repeat(row, parts)))
+            for name, column in (("tree", np.repeat(tree, parts)), ("leaf", np.repeat(leaf, parts)), ("block", block)):
+                asked = asked.append_column(name, pa.array(column.astype(np.int32)))
             yield asked
 
     queries = vectors.where(is_query).mapInArrow(route, "vec_id bigint, embedding array<double>, tree int, leaf int, block int")

@@ -165,6 +165,29 @@ def test_cosines_recompute_only_what_may_be_best(monkeypatch, scale):
     assert (sum(compared) < 0.1 * found.size) == (scale == 1)
 
 
+@pytest.mark.parametrize("budget, k", [(1, 1), (60, 5), (500, 150), (10_000, 5)])
+def test_leaves_open_from_the_nearest_on(budget, k):
+    """No more leaves than needed, each by the worst split on its way, and none that is empty."""
+    x = np.random.default_rng(4).normal(size=(200, 6))
+    forest = projection_forest.grow_forest(x, trees=3, depth=4)
+    held = np.stack([np.bincount(own, minlength=16) for own in forest.leaves(x[:150]).T])
+    tree, leaf = forest.search_order(x[0], held, budget, k)
+    margins = forest.direction @ x[0] - forest.threshold
+
+    def cost(t, node):
+        above = (node - 1) // 2
+        return -np.inf if node == 0 else max(cost(t, above), margins[t, above] if node % 2 else -margins[t, above])
+
+    order = sorted((cost(t, 15 + i), t, i) for t in range(3) for i in range(16) if held[t, i])
+    assert [(t, i) for _, t, i in order[: len(tree)]] == list(zip(tree, leaf))
+
+    def enough(n):
+        rows = [sum(held[t, i] for t, i in zip(tree[:n], leaf[:n]) if t == own) for own in range(3)]
+        return sum(rows) >= budget and max(rows) > k
+
+    assert not enough(len(tree) - 1) and (enough(len(tree)) or len(tree) == len(order))
+
+
 @pytest.mark.parametrize("n", [2, 3, 5, 6, 8, 10])
 def test_forest_answers_in_small_tables(spark, n):
     x = np.random.default_rng(n).normal(size=(n, 8))
