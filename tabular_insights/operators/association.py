@@ -65,18 +65,27 @@ class PackedBaskets(NamedTuple):
     batches: DataFrame
 
 
+def _pack(held: DataFrame, min_support: float) -> PackedBaskets:
+    """``held`` baskets with the products that at least this share of them holds, packed whenever they are read.
+
+    There are at most as many such products as a basket has on average, divided by ``min_support``.
+    They pass through the driver.
+    """
+    total = held.count()
+    products = held.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    counts = dict(sorted(map(tuple, products.where(F.col("n") >= _least(min_support, total)).collect())))
+    return PackedBaskets(total, counts, _bitmaps(held, list(counts)))
+
+
 def pack_baskets(baskets: DataFrame, min_support: float = 0.01) -> PackedBaskets:
     """``basket_sets`` as needed for rules of at least this support and for suggestions by them.
 
-    Baskets are read and parsed once for both. There are at most as many products to keep as a basket
-    has on average, divided by ``min_support``. They pass through the driver.
+    Baskets are read and parsed once for both.
     """
     held = baskets.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        total = held.count()
-        products = held.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
-        counts = dict(sorted(map(tuple, products.where(F.col("n") >= _least(min_support, total)).collect())))
-        return PackedBaskets(total, counts, reliable_checkpoint(_bitmaps(held, list(counts))))
+        packed = _pack(held, min_support)
+        return packed._replace(batches=reliable_checkpoint(packed.batches))
     finally:
         held.unpersist()
 
@@ -103,7 +112,7 @@ def _count_sets(bitmaps: DataFrame, n_products: int, sets: np.ndarray, min_count
         found = np.flatnonzero(total)
         yield pa.record_batch({"number": pa.array(found), "n": pa.array(total[found])})
 
-    counts = bitmaps.select("bits").mapInArrow(count, "number bigint, n bigint").groupBy("number").agg(F.sum("n").alias("n"))
+    counts = bitmaps.mapInArrow(count, "number bigint, n bigint").groupBy("number").agg(F.sum("n").alias("n"))
     return {tuple(sets[r["number"]].tolist()): r["n"] for r in counts.where(F.col("n") >= min_count).collect()}
 
 
@@ -116,9 +125,8 @@ def _wider_sets(sets: dict[tuple[int, ...], int]) -> np.ndarray:
     return np.array([w for w in wider if all(part in sets for part in combinations(w, len(w) - 1))], dtype=np.int64)
 
 
-def frequent_sets(baskets: PackedBaskets, min_count: int) -> DataFrame:
-    """Every set of products that at least ``min_count`` baskets hold, of any size: ``items``
-    (sorted) and ``n_baskets``.
+def frequent_sets(baskets: PackedBaskets, min_count: int) -> dict[tuple[str, ...], int]:
+    """Every set of products that at least ``min_count`` baskets hold, of any size and sorted, and how many do.
 
     Sets grow by one product at a time. A candidate is counted by a few operations per batch of
     baskets. The frequent sets pass through the driver; how many there are depends on the share
@@ -127,11 +135,14 @@ def frequent_sets(baskets: PackedBaskets, min_count: int) -> DataFrame:
     names = list(baskets.counts)
     level = {(i,): n for i, n in enumerate(baskets.counts.values()) if n >= min_count}
     found = dict(level)
-    while len(sets := _wider_sets(level)):
-        level = _count_sets(baskets.batches, len(names), sets, min_count)
-        found |= level
-    rows = [([names[i] for i in own], n) for own, n in found.items()]
-    return baskets.batches.sparkSession.createDataFrame(rows, "items array<string>, n_baskets bigint")
+    bitmaps = baskets.batches.select("bits").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        while len(sets := _wider_sets(level)):
+            level = _count_sets(bitmaps, len(names), sets, min_count)
+            found |= level
+    finally:
+        bitmaps.unpersist()
+    return {tuple(names[i] for i in own): n for own, n in found.items()}
 
 
 def association_rules(baskets: DataFrame | PackedBaskets, min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
@@ -142,18 +153,22 @@ def association_rules(baskets: DataFrame | PackedBaskets, min_support: float = 0
     divided by the share of all baskets with the consequent. Rules at a bound are kept.
     """
     if not isinstance(baskets, PackedBaskets):
-        baskets = pack_baskets(baskets.select("products"), min_support)
+        held = baskets.select("products").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return association_rules(_pack(held, min_support), min_support, min_confidence)
+        finally:
+            held.unpersist()
     total = baskets.total
     found = frequent_sets(baskets, _least(min_support, total))
-    rules = found.where(F.size("items") > 1).select("n_baskets", "items", F.explode("items").alias("consequent"))
-    rules = rules.withColumn("antecedent", F.array_remove("items", F.col("consequent"))).drop("items")
-    antecedents = found.select(F.col("items").alias("antecedent"), F.col("n_baskets").alias("n_antecedent"))
-    consequents = found.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("n_baskets").alias("n_consequent"))
-    confidence = F.col("n_baskets") / F.col("n_antecedent")
-    return rules.join(antecedents, "antecedent").join(consequents, "consequent").where(confidence >= min_confidence).select(
-        "antecedent", "consequent", "n_baskets", (F.col("n_baskets") / F.lit(total)).alias("support"),
-        confidence.alias("confidence"), (confidence / (F.col("n_consequent") / F.lit(total))).alias("lift"),
-    )
+    rules = []
+    for items, n in found.items():
+        for i, consequent in enumerate(items if len(items) > 1 else ()):
+            antecedent = items[:i] + items[i + 1 :]
+            confidence = n / found[antecedent]
+            if confidence >= min_confidence:
+                rules.append((antecedent, consequent, n, n / total, confidence, confidence / (found[consequent,] / total)))
+    schema = "antecedent array<string>, consequent string, n_baskets bigint, support double, confidence double, lift double"
+    return baskets.batches.sparkSession.createDataFrame(rules, schema)
 
 
 def suggest_products(baskets: DataFrame | PackedBaskets, rules: DataFrame) -> DataFrame:
@@ -167,7 +182,8 @@ def suggest_products(baskets: DataFrame | PackedBaskets, rules: DataFrame) -> Da
     others, only ``line_id`` and the number of its best rule are, so that lines delivered twice give
     one row. The rules pass through the driver, as the frequent sets do that they come from.
     """
-    ranked = rules.orderBy(F.desc("confidence"), "consequent").select("antecedent", "consequent", "confidence").collect()
+    ranked = rules.select("antecedent", "consequent", "confidence").coalesce(1)
+    ranked = ranked.sortWithinPartitions(F.desc("confidence"), "consequent").collect()
     packed = isinstance(baskets, PackedBaskets)
     names = list(baskets.counts) if packed else sorted({product for r in ranked for product in (*r.antecedent, r.consequent)})
     batches = baskets.batches if packed else _bitmaps(baskets.select("line_id", "products"), names)

@@ -65,6 +65,16 @@ def test_rules_at_the_bounds(spark):
     assert suggest_products(basket_sets(table), association_rules(basket_sets(table), 0.99)).where("suggestion is null").count() == 700
 
 
+def test_rules_are_read_without_a_join(spark, capsys):
+    """Frequent sets are few and at hand when rules are made of them, so nothing is shuffled again."""
+    table = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a", "b"]), (3, []), (4, None)], "line_id bigint, products array<string>")
+    rules = association_rules(table, 0.5, 0.6)
+    assert sorted(map(tuple, rules.collect())) == [(["a"], "b", 2, 0.5, 1.0, 2.0), (["b"], "a", 2, 0.5, 1.0, 2.0)]
+    capsys.readouterr()
+    rules.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_suggestions_shuffle_no_baskets(spark, capsys):
     """Only line ids and rule numbers cross the network, however many products a basket holds."""
     rows = [(i, [*"ab"[: 1 + i % 3], *map(str, range(i, i + 200))]) for i in range(60)]
